@@ -121,5 +121,6 @@ def trip_duration_facts(spark: SparkSession, root: str, out: str | None = None)
     table = read_table(spark, root, "trips").groupBy("bikeid").agg(
         F.max("tripduration").alias("max_tripduration"),
         F.min("tripduration").alias("min_tripduration"),
-        F.avg("tripduration").cast("double").alias("average_tripduration"))
+        # Exact decimal sum, one division in double: avg() on decimals would round to 6 places.
+        (F.sum("tripduration").cast("double") / F.count("tripduration")).alias("average_tripduration"))
     return replace_table(spark, table, f"{out}/trip_duration_facts")

@@ -119,3 +119,66 @@ def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01,
     return (estimate.join(exact, "day", "left")
             .select("day", F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
                     .alias("approx_listeners")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PLAYS_BY_HOUR_SQL = """
+SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, count(*) AS plays
+FROM play_log WHERE page = 'NextSong' GROUP BY 1 ORDER BY 1
+"""
+
+DOWNGRADE_PHASES_SQL = """
+SELECT userId AS user_id, ts, page, level,
+       sum(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END) OVER (
+         PARTITION BY userId ORDER BY ts DESC
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
+FROM play_log WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND userId <> ''
+"""
+
+PLAYS_BETWEEN_HOME_VISITS_SQL = """
+WITH r AS (
+  SELECT userId, page,
+         sum(CASE WHEN page = 'Home' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY userId ORDER BY ts DESC
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+  FROM play_log WHERE page IN ('NextSong', 'Home')
+), g AS (SELECT userId, period, count(*) AS n FROM r WHERE page = 'NextSong' GROUP BY 1, 2)
+SELECT avg(n) AS avg_plays FROM g
+"""
+
+TOP_ARTIST_SQL = """
+WITH c AS (SELECT artist, count(*) AS plays FROM play_log WHERE artist IS NOT NULL GROUP BY artist)
+SELECT artist, plays FROM c WHERE plays = (SELECT max(plays) FROM c)
+"""
+
+LISTENERS_BY_GENDER_SQL = """
+SELECT gender, count(DISTINCT uid) AS users
+FROM (SELECT gender, TRY_CAST(trim(userId) AS BIGINT) AS uid FROM play_log)
+WHERE uid IS NOT NULL GROUP BY gender
+"""
+
+PAGES_UNSEEN_BY_GUESTS_SQL = """
+SELECT DISTINCT page FROM play_log p
+WHERE page IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM play_log g WHERE g.userId = '' AND g.page = p.page)
+"""
+
+LENGTH_PROFILE_SQL = """
+SELECT count(*) AS n, avg(length) AS mean, stddev_samp(length) AS stddev,
+       min(length) AS min, max(length) AS max
+FROM play_log WHERE length IS NOT NULL
+"""
+
+SONG_PLAY_FREQUENCY_SQL = """
+SELECT song, count(*) AS plays FROM play_log
+WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY song
+"""
+
+# Exact distinct counts: equal to the estimates on days small enough to be counted exactly.
+APPROX_DAILY_LISTENERS_SQL = """
+SELECT day, CAST(count(DISTINCT uid) AS DOUBLE) AS approx_listeners FROM (
+  SELECT CAST(epoch_ms(ts) AS DATE) AS day, TRY_CAST(trim(userId) AS BIGINT) AS uid
+  FROM play_log WHERE page = 'NextSong')
+WHERE uid IS NOT NULL GROUP BY day
+"""

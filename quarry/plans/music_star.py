@@ -252,3 +252,49 @@ def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> Da
     plays = read_back(spark, f"{out}/songplays", fact)
     _write_lake_table(spark, time_rows(plays), f"{out}/time", ("year", "month"))
     return plays
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL over the input tables, used to test the
+# plans above. Jobs whose rows carry generated ids have none.
+
+USER_ID_SQL = "TRY_CAST(trim(userId) AS BIGINT)"
+
+USER_DIMENSION_SQL = f"""
+SELECT DISTINCT {USER_ID_SQL} AS user_id, firstName AS first_name, lastName AS last_name,
+       gender, level
+FROM play_log WHERE page = 'NextSong' AND {USER_ID_SQL} IS NOT NULL
+"""
+
+SONG_DIMENSION_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_meta WHERE song_id IS NOT NULL
+"""
+
+ARTIST_DIMENSION_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_meta WHERE artist_id IS NOT NULL
+"""
+
+TIME_DIMENSION_SQL = """
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT epoch_ms(ts) AS start_time FROM play_log WHERE page = 'NextSong')
+"""
+
+PLAY_MATCH_RATE_SQL = """
+WITH lookup AS (
+  SELECT title, artist_name, duration, arg_min(artist_id, song_id) AS artist_id
+  FROM song_meta
+  WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+  GROUP BY title, artist_name, duration
+), plays AS (
+  SELECT l.artist_id FROM play_log p
+  LEFT JOIN lookup l ON p.song = l.title AND p.artist = l.artist_name AND p.length = l.duration
+  WHERE p.page = 'NextSong'
+)
+SELECT count(*) AS plays, count(artist_id) AS matched,
+       CASE WHEN count(*) > 0 THEN count(artist_id) / count(*) END AS match_rate
+FROM plays
+"""

@@ -161,3 +161,59 @@ def user_first_seen(spark: SparkSession, root: str, out: str | None = None) -> D
     fresh = users_to_append(None, user_play_rows(read_table(spark, root, "play_log")))
     write_parquet(fresh, f"{out}/users", mode="append")
     return read_back(spark, f"{out}/users", fresh).select("user_id", *USER_VALUES)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LAST_WRITE = ("ts DESC, file_path DESC, userId DESC, song DESC NULLS LAST, "
+               "artist DESC NULLS LAST, length DESC NULLS LAST")
+
+SESSION_ITEM_TABLE_SQL = f"""
+SELECT session_id, item_in_session, artist, song_title, song_length FROM (
+  SELECT sessionId AS session_id, itemInSession AS item_in_session, artist,
+         song AS song_title, length AS song_length,
+         row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY {_LAST_WRITE}) AS rn
+  FROM play_log WHERE artist IS NOT NULL AND artist <> '')
+WHERE rn = 1
+"""
+
+USER_SESSION_PLAYLIST_SQL = f"""
+SELECT user_id, session_id, item_in_session, artist, song, first_name, last_name FROM (
+  SELECT TRY_CAST(trim(userId) AS BIGINT) AS user_id, sessionId AS session_id,
+         itemInSession AS item_in_session, artist, song, firstName AS first_name,
+         lastName AS last_name,
+         row_number() OVER (PARTITION BY TRY_CAST(trim(userId) AS BIGINT), sessionId, itemInSession
+                            ORDER BY {_LAST_WRITE}) AS rn
+  FROM play_log
+  WHERE artist IS NOT NULL AND artist <> '' AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
+WHERE rn = 1
+"""
+
+SONG_LISTENER_TABLE_SQL = f"""
+SELECT song, user_id, first_name, last_name FROM (
+  SELECT song, TRY_CAST(trim(userId) AS BIGINT) AS user_id, firstName AS first_name,
+         lastName AS last_name,
+         row_number() OVER (PARTITION BY song, TRY_CAST(trim(userId) AS BIGINT)
+                            ORDER BY {_LAST_WRITE}) AS rn
+  FROM play_log
+  WHERE artist IS NOT NULL AND artist <> '' AND song IS NOT NULL
+    AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+def _users_sql(direction: str) -> str:
+    return f"""
+SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT TRY_CAST(trim(userId) AS BIGINT) AS user_id, firstName AS first_name,
+         lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY TRY_CAST(trim(userId) AS BIGINT)
+                            ORDER BY ts {direction}, itemInSession {direction},
+                                     sessionId {direction}, level {direction}) AS rn
+  FROM play_log WHERE page = 'NextSong' AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+USER_LATEST_LEVEL_SQL = _users_sql("DESC NULLS LAST")
+USER_FIRST_SEEN_SQL = _users_sql("ASC NULLS FIRST")
