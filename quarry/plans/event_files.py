@@ -11,7 +11,7 @@ from quarry.functions.time import from_epoch_ms
 from quarry.plans.music_star import song_plays
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import read_back, replace_table, write_parquet
-from quarry.sources.tables import read_table, schema
+from quarry.sources.tables import read_table
 
 DEFAULT_WIDTH = 256
 
@@ -45,7 +45,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -60,7 +59,25 @@ def event_csv_consolidate(spark: SparkSession, root: str, out: str | None = None
     events = read_table(spark, root, "play_log").where(not_blank("artist")).select(*CSV_COLUMNS)
     path = f"{out}/event_datafile_new"
     events.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return spark.read.options(**CSV_OPTIONS).schema(events.schema).csv(path)
+    return read_csv_keeping_empty(spark, path, events.schema)
+
+
+# Stands for a quoted empty field while reading; no text column holds it.
+_EMPTY_MARK = "\u0000"
+
+
+def read_csv_keeping_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written with :data:`CSV_OPTIONS`: empty field is null, ``""`` is empty text.
+
+    Spark's reader would turn both into null, since a quoted empty field is
+    compared with the null marker; reading it as a marker keeps them apart.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def capped_partition_export(spark: SparkSession, root: str, out: str | None = None,
@@ -83,7 +100,8 @@ def input_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per input file: rows, time range, and rows that arrived after their own day."""
     prepare(spark)
     events = read_table(spark, root, "play_log").where(F.col("file_path").isNotNull())
-    file_day = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1), "yyyy-MM-dd")
+    written = F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
+    file_day = F.when(written != "", F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"))
     ts = from_epoch_ms("ts")
     return (events.select("file_path", ts.alias("_t"), file_day.alias("_file_day"))
             .groupBy("file_path")

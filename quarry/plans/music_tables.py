@@ -44,7 +44,10 @@ def load_query_table(target: DataFrame | None, batch: DataFrame, key: Sequence[s
     rows = _with_write_order(batch).select(*[F.col(k) for k in key], *values, *WRITE_ORDER)
     if target is not None:
         rows = target.unionByName(rows)
-    return upsert_latest(None, rows, key, WRITE_ORDER)
+    # Rows tied on the write order are told apart by their values (nulls lowest),
+    # so the winner never depends on the order rows arrive in.
+    value_names = [c for c in rows.columns if c not in key and c not in WRITE_ORDER]
+    return upsert_latest(None, rows, key, WRITE_ORDER + value_names)
 
 
 def write_query_table(spark: SparkSession, table: DataFrame, path: str,
@@ -117,7 +120,6 @@ def song_listener_table(spark: SparkSession, root: str, out: str | None = None)
 # ---------------------------------------------------------------- users tables
 
 USER_VALUES = ["first_name", "last_name", "gender", "level"]
-USER_ORDER = ["ts", "itemInSession", "sessionId", "level"]
 
 
 def user_play_rows(events: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def upsert_users(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select("user_id", *USER_VALUES, F.col("ts").alias("_ts"),
                         F.col("itemInSession").alias("_item"), F.col("sessionId").alias("_session"),
                         F.col("level").alias("_level"))
-    return upsert_latest(target, rows, ["user_id"], ["_ts", "_item", "_session", "_level"])
+    return upsert_latest(target, rows, ["user_id"], ["_ts", "_item", "_session", "_level", *USER_VALUES])
 
 
 def users_to_append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def users_to_append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select("user_id", *USER_VALUES, F.col("ts").alias("_ts"),
                         F.col("itemInSession").alias("_item"), F.col("sessionId").alias("_session"),
                         F.col("level").alias("_level"))
-    return insert_if_absent(target, rows, ["user_id"], ["_ts", "_item", "_session", "_level"])
+    return insert_if_absent(target, rows, ["user_id"], ["_ts", "_item", "_session", "_level", *USER_VALUES])
 
 
 def user_latest_level(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -183,7 +185,8 @@ SELECT user_id, session_id, item_in_session, artist, song, first_name, last_name
          itemInSession AS item_in_session, artist, song, firstName AS first_name,
          lastName AS last_name,
          row_number() OVER (PARTITION BY TRY_CAST(trim(userId) AS BIGINT), sessionId, itemInSession
-                            ORDER BY {_LAST_WRITE}) AS rn
+                            ORDER BY {_LAST_WRITE}, firstName DESC NULLS LAST,
+                                     lastName DESC NULLS LAST) AS rn
   FROM play_log
   WHERE artist IS NOT NULL AND artist <> '' AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
 WHERE rn = 1
@@ -194,7 +197,8 @@ SELECT song, user_id, first_name, last_name FROM (
   SELECT song, TRY_CAST(trim(userId) AS BIGINT) AS user_id, firstName AS first_name,
          lastName AS last_name,
          row_number() OVER (PARTITION BY song, TRY_CAST(trim(userId) AS BIGINT)
-                            ORDER BY {_LAST_WRITE}) AS rn
+                            ORDER BY {_LAST_WRITE}, firstName DESC NULLS LAST,
+                                     lastName DESC NULLS LAST) AS rn
   FROM play_log
   WHERE artist IS NOT NULL AND artist <> '' AND song IS NOT NULL
     AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
@@ -209,7 +213,9 @@ SELECT user_id, first_name, last_name, gender, level FROM (
          lastName AS last_name, gender, level,
          row_number() OVER (PARTITION BY TRY_CAST(trim(userId) AS BIGINT)
                             ORDER BY ts {direction}, itemInSession {direction},
-                                     sessionId {direction}, level {direction}) AS rn
+                                     sessionId {direction}, level {direction},
+                                     firstName {direction}, lastName {direction},
+                                     gender {direction}) AS rn
   FROM play_log WHERE page = 'NextSong' AND TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL)
 WHERE rn = 1
 """
