@@ -106,7 +106,11 @@ def sensitive(name: str, df: DataFrame, columns: Sequence[tuple[str, Column]],
     for ci, (label, expr) in enumerate(columns):
         for pi, (pname, regex) in enumerate(patterns):
             alias = f"n{ci}_{pi}"
-            counts.append(F.count_if(expr.isNotNull() & expr.rlike(regex)).alias(alias))
+            hit = expr.isNotNull() & expr.rlike(regex)
+            if "@" in regex:
+                # A literal the pattern needs: testing it first skips the regex for most values.
+                hit = expr.contains("@") & hit
+            counts.append(F.count_if(hit).alias(alias))
             specs.append((f"sensitive {pname}", name, label, F.col(alias), F.col("observed") == 0))
     return _rows(df.agg(*counts), specs)
 

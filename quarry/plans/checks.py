@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quarry.operators import quality as q
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import replace_table
-from quarry.sources.tables import PROJECT_TABLES, read_table
+from quarry.sources.tables import PROJECT_TABLES, read_table, spread
 
 
 def _finish(spark: SparkSession, checks: DataFrame, job: str, out: str | None,
@@ -163,7 +163,7 @@ def sensitive_data_scan(spark: SparkSession, root: str,
     prepare(spark)
     checks = []
     for t in tables:
-        df = read_table(spark, root, t)
+        df = spread(read_table(spark, root, t))
         checks.append(q.sensitive(t, df, text_columns(df), patterns))
     return _finish(spark, q.union_checks(checks), "sensitive_data_scan", out, raise_on_failure)
 

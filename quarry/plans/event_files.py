@@ -11,7 +11,7 @@ from quarry.functions.time import from_epoch_ms
 from quarry.plans.music_star import song_plays
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import read_back, replace_table, write_parquet
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 DEFAULT_WIDTH = 256
 
@@ -32,7 +32,7 @@ def stage_play_events(spark: SparkSession, root: str, out: str | None = None,
     """Typed staging copy of the event log, replaced on every run."""
     prepare(spark)
     out = out or run_folder(spark, "stage_play_events")
-    staged = clean_strings(read_table(spark, root, "play_log"), widths)
+    staged = clean_strings(spread(read_table(spark, root, "play_log")), widths)
     return replace_table(spark, staged, f"{out}/staging_events")
 
 

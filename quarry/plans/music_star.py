@@ -225,9 +225,14 @@ def lake_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def _write_lake_table(spark: SparkSession, df: DataFrame, path: str,
                       partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one lake folder; partitioned folders are clustered first so each gets few files."""
+    """Write one lake folder; partitioned folders are clustered first so each gets few files.
+
+    The partition count is given explicitly (the cluster's parallelism) so
+    adaptive execution does not merge a small table into one writer task that
+    would then create every folder by itself.
+    """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.repartition(spark.sparkContext.defaultParallelism, *partition_by)
     write_parquet(df, path, partition_by=partition_by)
     return read_back(spark, path, df)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import prepare
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 WHITE_SPACE = r"(?U)\s+"
 
@@ -25,7 +25,7 @@ def tokens(text: Column) -> Column:
 def post_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every exact token (case, accents and punctuation kept)."""
     prepare(spark)
-    docs = read_table(spark, root, "documents")
+    docs = spread(read_table(spark, root, "documents"))
     return (docs.select(F.explode(tokens(F.col("text"))).alias("word"))
             .where(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
@@ -76,7 +76,7 @@ def tag_words(docs: DataFrame, text: str = "text") -> DataFrame:
 def proper_noun_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each proper noun (NNP or NNPS) across all documents."""
     prepare(spark)
-    docs = read_table(spark, root, "documents")
+    docs = spread(read_table(spark, root, "documents"))
     tagged = tag_words(docs)
     return (tagged.where(F.col("tag").isNotNull() & (F.col("word") != ""))
             .groupBy("word", "tag").agg(F.count(F.lit(1)).alias("occurrences")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.weblog import access_log_columns, is_access_log_line
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import read_back, write_parquet
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,14 +29,14 @@ def access_log_parse(spark: SparkSession, root: str, out: str | None = None) ->
     """Typed access-log rows; lines that do not parse go unchanged to a reject table."""
     prepare(spark)
     out = out or run_folder(spark, "access_log_parse")
-    parsed, rejected = parse_access_log(read_table(spark, root, "access_log"))
+    parsed, rejected = parse_access_log(spread(read_table(spark, root, "access_log")))
     write_parquet(rejected, f"{out}/rejected")
     write_parquet(parsed, f"{out}/parsed")
     return read_back(spark, f"{out}/parsed", parsed)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return parse_access_log(read_table(spark, root, "access_log"))[0]
+    return parse_access_log(spread(read_table(spark, root, "access_log")))[0]
 
 
 def top_hosts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -112,3 +112,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from data-set folder ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Ensure at least one partition per core before CPU-heavy per-row work.
+
+    A small table stored as one file is read by one task; regular-expression
+    work over it would then use one core. Large inputs already arrive in many
+    splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
