@@ -1,17 +1,19 @@
-"""Per-key running counts that stay parallel when one key holds most rows.
+"""Per-key running sums that stay parallel when one key holds most rows.
 
 ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one
 task; a user with a third of all events would then be sorted by a single
-task. :func:`suffix_count` computes the same RANGE-frame count in two levels:
+task. :func:`suffix_sum` computes the same newest-first running sum in two
+levels:
 
 1. rows are cut into (key, time bucket) slices; inside a slice a windowed
-   count gives each row the matching rows at or after its time;
+   sum gives each row the total of the rows at or after it;
 2. a small table with one row per (key, bucket) holds each slice's total;
-   a running sum over it gives, for every slice, the matches in all later
+   a running sum over it gives, for every slice, the total of all later
    buckets of the same key.
 
-The result is the sum of both parts. Rows sharing a timestamp always share a
-bucket, so ties share one value exactly as with a RANGE frame. The bucket
+The result is the sum of both parts. With the RANGE frame (default), rows
+sharing a timestamp always share a bucket and so share one value. With the
+ROWS frame, ties advance one by one in ``tie_breaker`` order. The bucket
 width bounds the largest slice; the second level has one row per non-empty
 slice, far fewer than the rows.
 """
@@ -26,29 +28,44 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_MS = 3_600_000  # one hour of epoch milliseconds
 
 
-def suffix_count(df: DataFrame, key: Sequence[str], ts: str, flag: Column, name: str,
-                 bucket: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Add ``name``: per key, the number of rows with ``flag`` true and ``ts`` >= this row's ``ts``.
+def suffix_sum(df: DataFrame, key: Sequence[str], ts: str, value: Column, name: str,
+               bucket: int = DEFAULT_BUCKET_MS, frame: str = "range",
+               tie_breaker: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: per key, the sum of ``value`` over rows at or after this row's ``ts``.
 
-    ``ts`` must be an integral column (for example epoch milliseconds);
-    ``bucket`` is the slice width in the same unit.
+    ``ts`` must be integral (for example epoch milliseconds) and ``bucket``
+    is the slice width in the same unit. ``frame="rows"`` counts tied rows
+    one by one, ordered by ``tie_breaker`` (newest first, like ``ts``).
     """
     key = list(key)
-    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    sliced = df.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket))).withColumn("_hit", hit)
-    in_slice = Window.partitionBy(*key, "_bucket").orderBy(F.col(ts).desc()).rangeBetween(
-        Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_local", F.sum("_hit").over(in_slice))
-    totals = sliced.groupBy(*key, "_bucket").agg(F.sum("_hit").alias("_slice_hits"))
+    sliced = (df.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket)))
+              .withColumn("_v", F.coalesce(value, F.lit(0))))
+    if frame == "rows":
+        order = [F.col(ts).desc(), *[F.col(c).desc() for c in tie_breaker]]
+        in_slice = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, 0)
+    else:
+        in_slice = Window.partitionBy(*key, "_bucket").orderBy(F.col(ts).desc()).rangeBetween(
+            Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local", F.sum("_v").over(in_slice))
+    totals = sliced.groupBy(*key, "_bucket").agg(F.sum("_v").alias("_slice_total"))
     later = Window.partitionBy(*key).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     renamed = [f"_key{i}" for i in range(len(key))]
     carried = totals.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)],
                             F.col("_bucket").alias("_cbucket"),
-                            F.coalesce(F.sum("_slice_hits").over(later), F.lit(0)).alias("_later"))
+                            F.coalesce(F.sum("_slice_total").over(later), F.lit(0)).alias("_later"))
     # Null-safe equality keeps rows whose key is null, which form a group of their own.
     cond = [local[k].eqNullSafe(carried[r]) for k, r in zip(key, renamed)]
     cond.append(local["_bucket"].eqNullSafe(carried["_cbucket"]))
     return (local.join(carried, on=cond, how="inner")
-            .withColumn(name, (F.col("_local") + F.col("_later")).cast("bigint"))
-            .drop("_bucket", "_cbucket", "_hit", "_local", "_later", *renamed))
+            .withColumn(name, F.col("_local") + F.col("_later"))
+            .drop("_bucket", "_cbucket", "_v", "_local", "_later", *renamed))
+
+
+def suffix_count(df: DataFrame, key: Sequence[str], ts: str, flag: Column, name: str,
+                 bucket: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``name``: per key, the number of rows with ``flag`` true and ``ts`` >= this row's ``ts``."""
+    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    out = suffix_sum(df, key, ts, hit, name, bucket=bucket)
+    return out.withColumn(name, F.col(name).cast("bigint"))
