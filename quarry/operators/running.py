@@ -24,10 +24,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_MS = 3_600_000  # one hour of epoch milliseconds
 
 
+def _null_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null stand-ins (value or default, plus an is-null flag) for ``cols``.
+
+    Grouping, windowing and joining on the stand-ins treats null as a value
+    of its own with plain equality, so every step partitions the rows by the
+    same columns and the final join reuses the window's shuffle.
+    """
+    names = []
+    for i, c in enumerate(cols):
+        kind = df.schema[c].dataType
+        default = F.lit("").cast(kind) if isinstance(kind, T.StringType) else F.lit(0).cast(kind)
+        df = (df.withColumn(f"_kv{i}", F.coalesce(F.col(c), default))
+              .withColumn(f"_kn{i}", F.col(c).isNull()))
+        names += [f"_kv{i}", f"_kn{i}"]
+    return df, names
+
+
 def suffix_sum(df: DataFrame, key: Sequence[str], ts: str, value: Column, name: str,
                bucket: int = DEFAULT_BUCKET_MS, frame: str = "range",
                tie_breaker: Sequence[str] = ()) -> DataFrame:
@@ -36,31 +54,29 @@ def suffix_sum(df: DataFrame, key: Sequence[str], ts: str, value: Column, name:
     ``ts`` must be integral (for example epoch milliseconds) and ``bucket``
     is the slice width in the same unit. ``frame="rows"`` counts tied rows
     one by one, ordered by ``tie_breaker`` (newest first, like ``ts``).
+    Null keys form a group of their own.
     """
-    key = list(key)
     sliced = (df.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket)))
               .withColumn("_v", F.coalesce(value, F.lit(0))))
+    sliced, keys = _null_safe_keys(sliced, [*key, "_bucket"])
+    slice_keys, user_keys = keys, keys[:-2]
     if frame == "rows":
         order = [F.col(ts).desc(), *[F.col(c).desc() for c in tie_breaker]]
-        in_slice = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(
+        in_slice = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, 0)
     else:
-        in_slice = Window.partitionBy(*key, "_bucket").orderBy(F.col(ts).desc()).rangeBetween(
+        in_slice = Window.partitionBy(*slice_keys).orderBy(F.col(ts).desc()).rangeBetween(
             Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local", F.sum("_v").over(in_slice))
-    totals = sliced.groupBy(*key, "_bucket").agg(F.sum("_v").alias("_slice_total"))
-    later = Window.partitionBy(*key).orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    renamed = [f"_key{i}" for i in range(len(key))]
-    carried = totals.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)],
-                            F.col("_bucket").alias("_cbucket"),
+    totals = sliced.groupBy(*slice_keys).agg(F.sum("_v").alias("_slice_total"))
+    # Newest bucket first and the null-time bucket last, as ORDER BY ts DESC NULLS LAST does.
+    later = Window.partitionBy(*user_keys).orderBy(F.col(keys[-1]).asc(), F.col(keys[-2]).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*slice_keys,
                             F.coalesce(F.sum("_slice_total").over(later), F.lit(0)).alias("_later"))
-    # Null-safe equality keeps rows whose key is null, which form a group of their own.
-    cond = [local[k].eqNullSafe(carried[r]) for k, r in zip(key, renamed)]
-    cond.append(local["_bucket"].eqNullSafe(carried["_cbucket"]))
-    return (local.join(carried, on=cond, how="inner")
+    return (local.join(carried, on=slice_keys, how="inner")
             .withColumn(name, F.col("_local") + F.col("_later"))
-            .drop("_bucket", "_cbucket", "_v", "_local", "_later", *renamed))
+            .drop("_bucket", "_v", "_local", "_later", *slice_keys))
 
 
 def suffix_count(df: DataFrame, key: Sequence[str], ts: str, flag: Column, name: str,

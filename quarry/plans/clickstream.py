@@ -112,7 +112,9 @@ def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01,
              .select(F.to_date(from_epoch_ms("ts")).alias("day"),
                      trimmed_bigint("userId").alias("user_id"))
              .where(F.col("user_id").isNotNull()))
-    estimate = plays.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
+    # One row per day: stored once so both uses below read it instead of re-scanning the log.
+    estimate = (plays.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
+                .checkpoint(eager=True))
     small_days = estimate.where(F.col("_est") < 2 * exact_below).select("day")
     exact = (plays.join(small_days, "day", "left_semi")
              .groupBy("day").agg(F.count_distinct("user_id").alias("_exact")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,18 +81,23 @@ def read_csv_keeping_empty(spark: SparkSession, path: str, schema: T.StructType)
 
 
 def capped_partition_export(spark: SparkSession, root: str, out: str | None = None,
-                            max_rows: int = 100_000) -> DataFrame:
+                            max_rows: int = 100_000, cluster: bool = True) -> DataFrame:
     """The event log in one folder per UTC day, at most ``max_rows`` rows per file.
 
-    No shuffle: each task writes the days it holds, and the writer starts a
-    new file whenever one reaches the cap.
+    With ``cluster`` the rows are first range-partitioned on (day, ts), so
+    each task writes one or two day folders and a busy day is spread over
+    several tasks; the file count then follows the data size instead of
+    tasks times days. Without it there is no shuffle, which suits input whose
+    splits already hold one day each. The writer starts a new file whenever
+    one reaches the cap.
     """
     prepare(spark)
     out = out or run_folder(spark, "capped_partition_export")
     events = read_table(spark, root, "play_log")
     with_day = events.withColumn("day", F.to_date(from_epoch_ms("ts")))
     path = f"{out}/events_by_day"
-    write_parquet(with_day, path, partition_by=("day",), max_records_per_file=max_rows)
+    laid = with_day.repartitionByRange("day", "ts") if cluster else with_day
+    write_parquet(laid, path, partition_by=("day",), max_records_per_file=max_rows)
     return read_back(spark, path, with_day)
 
 
@@ -141,25 +146,37 @@ def totals_view(totals: DataFrame) -> DataFrame:
                          (F.col("total_length") / F.col("timed_plays")).cast("double").alias("mean_length"))
 
 
-def merge_period_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge each file's per-user play counts into stored totals, one file at a time.
+def period_order(period: Column) -> Column:
+    """Sort key of a period named by its file: the date in the name, then the name."""
+    written = F.regexp_extract(period, r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
+    return F.struct(F.when(written != "", written), period)
+
 
-    Partials for every period are computed in one pass and stored partitioned
-    by period, so each merge reads only its own period. Each merge writes a
-    new version of the totals table; the last version is returned.
+def merge_period_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-user play totals after merging every period (input file), one period at a time.
+
+    All periods are merged in one pass: per (period, user) partials, then a
+    running sum per user over the periods in order. The window holds at most
+    one row per period for each user, so a user with most of the plays is no
+    larger than any other. The totals as they stood after each period are
+    stored as a change log partitioned by period (users whose totals changed
+    in it); the current table is each user's latest entry. A single new
+    period is merged into stored totals with :func:`merge_totals`.
     """
     prepare(spark)
     out = out or run_folder(spark, "merge_period_totals")
-    partials = period_partials(read_table(spark, root, "play_log"))
-    write_parquet(partials, f"{out}/partials", partition_by=("period",))
-    stored = spark.read.schema(partials.schema).parquet(f"{out}/partials")
-    periods = [r.period for r in stored.select("period").distinct().orderBy("period").collect()]
-    totals = None
-    for i, period in enumerate(periods):
-        merged = merge_totals(totals, stored.where(F.col("period") == period))
-        path = f"{out}/totals/version={i:06d}"
-        write_parquet(merged, path)
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(path)
-    if totals is None:
-        totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    return totals_view(totals)
+    partials = period_partials(read_table(spark, root, "play_log")).withColumn(
+        "_order", period_order(F.col("period")))
+    upto = Window.partitionBy("user_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+    running = partials.select(
+        "period", "user_id", "_order",
+        F.sum("plays").over(upto).alias("plays"),
+        F.sum("total_length").over(upto).alias("total_length"),
+        F.sum("timed_plays").over(upto).alias("timed_plays"))
+    path = f"{out}/totals_by_period"
+    write_parquet(running.repartition("period"), path, partition_by=("period",))
+    stored = spark.read.schema(running.schema).parquet(path)
+    current = (stored.groupBy("user_id")
+               .agg(F.max_by(F.struct("plays", "total_length", "timed_plays"), F.col("_order")).alias("_t"))
+               .select("user_id", "_t.plays", "_t.total_length", "_t.timed_plays"))
+    return totals_view(current)

@@ -108,11 +108,17 @@ def test_interval_counts_stream_equals_batch(spark, data_root, tmp_path):
 
 def test_period_merges_equal_whole_totals(spark, sf0001):
     got = event_files.merge_period_totals(spark, sf0001)
-    whole = event_files.totals_view(event_files.merge_totals(
-        None, event_files.period_partials(read_table(spark, sf0001, "play_log"))))
-    a = {r.user_id: (r.plays, round(r.total_length, 6)) for r in got.collect()}
-    b = {r.user_id: (r.plays, round(r.total_length, 6)) for r in whole.collect()}
-    assert a == b
+    partials = event_files.period_partials(read_table(spark, sf0001, "play_log"))
+    whole = event_files.totals_view(event_files.merge_totals(None, partials))
+    # The same totals merged one period at a time with the incremental step.
+    totals = None
+    for period in sorted(r.period for r in partials.select("period").distinct().collect()):
+        totals = event_files.merge_totals(totals, partials.where(F.col("period") == period)).checkpoint()
+    stepwise = event_files.totals_view(totals)
+
+    def view(df):
+        return {r.user_id: (r.plays, round(r.total_length or 0, 6)) for r in df.collect()}
+    assert view(got) == view(whole) == view(stepwise)
 
 
 def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
