@@ -100,16 +100,22 @@ def freshness(name: str, df: DataFrame, column: str, as_of: str, max_lag_seconds
 
 
 def sensitive(name: str, df: DataFrame, columns: Sequence[tuple[str, Column]],
-              patterns: Sequence[tuple[str, str]]) -> DataFrame:
-    """``columns`` holds (reported name, column expression) pairs of text to scan."""
+              patterns: Sequence[tuple]) -> DataFrame:
+    """``columns`` holds (reported name, column expression) pairs of text to scan.
+
+    ``patterns`` holds (name, regex) or (name, regex, prefilter): a prefilter
+    is a cheap test every match must pass (a required character, a minimum
+    length); it runs first so the regular expression only sees candidates.
+    """
     counts, specs = [], []
     for ci, (label, expr) in enumerate(columns):
-        for pi, (pname, regex) in enumerate(patterns):
+        for pi, pattern in enumerate(patterns):
+            pname, regex = pattern[0], pattern[1]
             alias = f"n{ci}_{pi}"
-            hit = expr.isNotNull() & expr.rlike(regex)
-            if "@" in regex:
-                # A literal the pattern needs: testing it first skips the regex for most values.
-                hit = expr.contains("@") & hit
+            hit = expr.isNotNull()
+            if len(pattern) > 2 and pattern[2] is not None:
+                hit = hit & pattern[2](expr)
+            hit = hit & expr.rlike(regex)
             counts.append(F.count_if(hit).alias(alias))
             specs.append((f"sensitive {pname}", name, label, F.col(alias), F.col("observed") == 0))
     return _rows(df.agg(*counts), specs)

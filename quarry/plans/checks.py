@@ -135,10 +135,11 @@ def freshness_check(spark: SparkSession, root: str, as_of: str = "2022-01-04 00:
     return _finish(spark, checks, "freshness_check", out, raise_on_failure)
 
 
-# Named patterns for personal or secret data: e-mail addresses and 40-digit hex digests.
+# Named patterns for personal or secret data: e-mail addresses and 40-digit hex digests,
+# each with a cheap test every match passes (an '@'; at least 40 characters).
 DEFAULT_PATTERNS = [
-    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
-    ("hex_secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{40}(?![0-9A-Fa-f])"),
+    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", lambda c: c.contains("@")),
+    ("hex_secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{40}(?![0-9A-Fa-f])", lambda c: F.length(c) >= 40),
 ]
 SENSITIVE_TABLES = ["renter", "staff", "play_log", "access_log"]
 
@@ -157,7 +158,7 @@ def text_columns(df: DataFrame) -> list[tuple[str, Column]]:
 
 
 def sensitive_data_scan(spark: SparkSession, root: str,
-                        patterns: Sequence[tuple[str, str]] = DEFAULT_PATTERNS,
+                        patterns: Sequence[tuple] = DEFAULT_PATTERNS,
                         tables: Sequence[str] = SENSITIVE_TABLES,
                         out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     prepare(spark)

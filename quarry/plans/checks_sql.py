@@ -116,7 +116,7 @@ SENSITIVE_DATA_SCAN_SQL = "\nUNION ALL\n".join(
     _ROW.format(check=f"sensitive {name}", table=t, column=_lit(col),
                 observed=_hits(t, col, _SQL_PATTERNS[name]),
                 passed=f"{_hits(t, col, _SQL_PATTERNS[name])} = 0")
-    for t in c.SENSITIVE_TABLES for col in _string_fields(SCHEMAS[t]) for name, _ in c.DEFAULT_PATTERNS)
+    for t in c.SENSITIVE_TABLES for col in _string_fields(SCHEMAS[t]) for name, *_ in c.DEFAULT_PATTERNS)
 
 EXPECTED_VALUE_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT {_lit(name)} AS name, CAST(({sql}) AS VARCHAR) AS observed, {_lit(str(expected))} AS expected, "

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import date_parts, from_epoch_ms
 from quarry.operators.keyed import first_per_key
-from quarry.operators.keys import dense_ids, unique_ids
+from quarry.operators.keys import unique_ids
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import read_back, replace_table, write_parquet
 from quarry.sources.tables import read_table
@@ -141,11 +141,21 @@ def warehouse_play_star(spark: SparkSession, root: str, out: str | None = None)
         "artists": replace_table(spark, artists_from_catalogue(songs), f"{out}/artists"),
         "time": replace_table(spark, time_rows(fact), f"{out}/time"),
     }
-    for name, df in tables.items():
-        log.info("warehouse_play_star: %s has %d rows", name, df.count())
+    for name, rows in row_counts(tables).items():
+        log.info("warehouse_play_star: %s has %d rows", name, rows)
     return fact
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job (one small row per table reaches the driver)."""
+    counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+               for name, df in tables.items()]
+    union = counted[0]
+    for part in counted[1:]:
+        union = union.unionByName(part)
+    return {r.table: r.rows for r in union.collect()}
+
+
 # ---------------------------------------------------------------- row lookups
 
 def exact_song_lookup(songs: DataFrame) -> DataFrame:
@@ -197,7 +207,9 @@ def row_play_star(spark: SparkSession, root: str, out: str | None = None,
     replace_table(spark, user_rows, f"{out}/users")
     replace_table(spark, time_rows(plays), f"{out}/time")
 
-    fact = dense_ids(plays.select(*FACT_COLUMNS[1:]), "songplay_id", start=first_id)
+    # Unique ids fixed by the write; first_id offsets them past ids an earlier run handed out.
+    fact = plays.select(*FACT_COLUMNS[1:]).withColumn(
+        "songplay_id", F.monotonically_increasing_id() + F.lit(first_id))
     return replace_table(spark, fact.select(*FACT_COLUMNS), f"{out}/songplays")
 
 
@@ -250,9 +262,10 @@ def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     fact = unique_ids(lake_fact(events, songs), "songplay_id").select(
         *FACT_COLUMNS, "year", "month")
-    # Range-cluster on time: each task writes one or two month folders, and a
-    # busy month is still spread over several tasks.
-    fact = fact.repartitionByRange("year", "month", "start_time")
+    # Cluster by day: each task writes into one or two month folders, and a busy
+    # month is still spread over as many tasks as it has days. Hashing needs no
+    # sampling pass, which for a range partitioning would run the join twice.
+    fact = fact.repartition("year", "month", F.dayofmonth("start_time"))
     write_parquet(fact, f"{out}/songplays", partition_by=("year", "month"))
     plays = read_back(spark, f"{out}/songplays", fact)
     _write_lake_table(spark, time_rows(plays), f"{out}/time", ("year", "month"))

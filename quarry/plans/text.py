@@ -50,7 +50,7 @@ AFTER_ARTICLE = r"(?iU)((?:^|\s)\u0001?the\s+)(?=\S)"
 
 
 def tag_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per token: (word, tag) with tag NNP, NNPS or null.
+    """One row per token holding an upper-case letter: (word, tag), tag NNP, NNPS or null.
 
     Sentence openings and tokens after "the" are marked by two regular
     expression passes over each whole text, so tagging needs no look at
@@ -61,7 +61,10 @@ def tag_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     marked = F.regexp_replace(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SENTENCE_START,
                                                "$1" + OPENS), AFTER_ARTICLE, "$1" + AFTER_THE)
-    toks = docs.select(F.explode(F.split(marked, WHITE_SPACE, -1)).alias("_tok"))
+    # Only tokens holding an upper-case letter can be proper nouns; dropping the
+    # rest first keeps the per-token patterns off most of the text.
+    toks = (docs.select(F.explode(F.split(marked, WHITE_SPACE, -1)).alias("_tok"))
+            .where(F.col("_tok").rlike(r"\p{Lu}")))
     word = F.regexp_replace(F.regexp_replace("_tok", "[\u0001\u0002]", ""), EDGE_PUNCTUATION, "")
     opens = F.col("_tok").contains(OPENS)
     after_the = F.col("_tok").contains(AFTER_THE)
