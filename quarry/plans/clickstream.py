@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import from_epoch_ms
-from quarry.operators.running import suffix_count
+from quarry.operators.running import suffix_count, suffix_sum
 from quarry.plans.music_star import song_plays
 from quarry.session import prepare
 from quarry.sources.tables import read_table
@@ -184,3 +184,27 @@ SELECT day, CAST(count(DISTINCT uid) AS DOUBLE) AS approx_listeners FROM (
   FROM play_log WHERE page = 'NextSong')
 WHERE uid IS NOT NULL GROUP BY day
 """
+
+
+def user_running_plays(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per user, each play with the number of that user's plays from it onwards (newest first).
+
+    Plays sharing a timestamp are counted one by one, in session and item
+    order (a ROWS frame); repeated rows count each time.
+    """
+    prepare(spark)
+    plays = song_plays(read_table(spark, root, "play_log")).select(
+        F.col("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
+        F.col("itemInSession").alias("item_in_session"))
+    counted = suffix_sum(plays, ["user_id"], "ts", F.lit(1), "plays_from_here", bucket=bucket_ms,
+                         frame="rows", tie_breaker=["session_id", "item_in_session"])
+    return counted.select("user_id", "ts", "session_id", "item_in_session",
+                          F.col("plays_from_here").cast("bigint").alias("plays_from_here"))
+
+
+USER_RUNNING_PLAYS_SQL = """
+SELECT userId AS user_id, ts, sessionId AS session_id, itemInSession AS item_in_session,
+       count(*) OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS plays_from_here
+FROM play_log WHERE page = 'NextSong'
+"""

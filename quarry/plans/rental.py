@@ -429,3 +429,30 @@ def apply_renter_changes(spark: SparkSession, renter: DataFrame, changes: DataFr
     updated = stamp_updates(renter, changes, ["customer_id"], ["email"], "last_update",
                             F.lit(as_of).cast("timestamp"))
     return replace_table(spark, updated, f"{out}/renter")
+
+
+# ---------------------------------------------------------------- read-optimised copy
+
+def denormalized_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sales pre-joined with film, store and renter attributes, written for repeated OLAP cuts.
+
+    Every distinct payment that finds its rental and copy is kept; film,
+    store and renter attributes are null where those rows are missing.
+    """
+    prepare(spark)
+    out = out or run_folder(spark, "denormalized_sales")
+    rows = sales(spark, root, film=False)
+    film = read_table(spark, root, "film").select("film_id", "title", "rating", "category")
+    store = read_table(spark, root, "store").select(
+        "store_id", F.col("address.city").alias("store_city"),
+        F.col("address.country").alias("store_country"))
+    renter = read_table(spark, root, "renter").select(
+        "customer_id", F.col("address.city").alias("customer_city"),
+        F.col("address.district").alias("customer_district"),
+        F.col("address.country").alias("customer_country"))
+    wide = (rows.join(film, "film_id", "left").join(store, "store_id", "left")
+            .join(renter, "customer_id", "left")
+            .select("payment_id", "payment_date", "amount", "customer_id", "film_id", "store_id",
+                    "title", "rating", "category", "store_city", "store_country",
+                    "customer_city", "customer_district", "customer_country"))
+    return replace_table(spark, wide, f"{out}/sales_wide")

@@ -246,3 +246,16 @@ SELECT film_id, title FROM film
 WHERE list_has_all(list_concat({_TERMS.format(c='title')}, {_TERMS.format(c='description')}),
                    ['must', 'lisk'])
 """
+
+DENORMALIZED_SALES_SQL = _SALES + """
+SELECT s.payment_id, s.payment_date, s.amount, s.customer_id, s.film_id, s.store_id,
+       f.title, f.rating, f.category,
+       struct_extract(st.address, 'city') AS store_city,
+       struct_extract(st.address, 'country') AS store_country,
+       struct_extract(c.address, 'city') AS customer_city,
+       struct_extract(c.address, 'district') AS customer_district,
+       struct_extract(c.address, 'country') AS customer_country
+FROM s LEFT JOIN film f ON s.film_id = f.film_id
+       LEFT JOIN store st ON s.store_id = st.store_id
+       LEFT JOIN renter c ON s.customer_id = c.customer_id
+"""

@@ -31,6 +31,8 @@ CASES = {
     "length_profile": (clickstream.length_profile, clickstream.LENGTH_PROFILE_SQL),
     "song_play_frequency": (clickstream.song_play_frequency, clickstream.SONG_PLAY_FREQUENCY_SQL),
     "approx_daily_listeners": (clickstream.approx_daily_listeners, clickstream.APPROX_DAILY_LISTENERS_SQL),
+    "user_running_plays": (clickstream.user_running_plays, clickstream.USER_RUNNING_PLAYS_SQL),
+    "denormalized_sales": (rental.denormalized_sales, rental_sql.DENORMALIZED_SALES_SQL),
     "revenue_cube_month_country": (rental.revenue_cube_month_country,
                                    rental_sql.REVENUE_CUBE_MONTH_COUNTRY_SQL),
     "revenue_top_day_rating_city": (rental.revenue_top_day_rating_city,
