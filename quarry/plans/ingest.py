@@ -10,12 +10,16 @@ in the staging job (blank to null, over-long text cut).
 
 from __future__ import annotations
 
+import datetime as _dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans.event_files import clean_strings
 from quarry.session import prepare, run_folder
 from quarry.sources.files import load_json_by_name, read_tree
-from quarry.sources.sinks import replace_table
+from quarry.sources.sinks import replace_table, write_parquet
 from quarry.sources.tables import SCHEMAS, spread
 
 
@@ -35,3 +39,66 @@ def ingest_song_json(spark: SparkSession, source: str, out: str | None = None,
     out = out or run_folder(spark, "ingest_song_json")
     songs = read_tree(spark, source, pattern, schema=SCHEMAS["song_meta"])
     return replace_table(spark, songs, f"{out}/staging_songs")
+
+
+# ---------------------------------------------------------------- dated slices
+
+def period_paths(template: str, first: _dt.date, last: _dt.date, grain: str = "month") -> list[str]:
+    """Source paths of every period from ``first`` to ``last``.
+
+    ``template`` is formatted with ``year``, ``month`` and ``day`` (integers),
+    so both unpadded (``{month}``) and padded (``{month:02d}``) layouts work.
+    """
+    paths, current = [], first.replace(day=1) if grain == "month" else first
+    while current <= last:
+        paths.append(template.format(year=current.year, month=current.month, day=current.day))
+        if grain == "month":
+            current = _dt.date(current.year + current.month // 12, current.month % 12 + 1, 1)
+        else:
+            current = current + _dt.timedelta(days=1)
+    return paths
+
+
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths (files, folders or globs) that exist; checked when each reader is created, no job runs."""
+    found = []
+    for path in paths:
+        try:
+            spark.read.format("binaryFile").load(path)
+        except AnalysisException:
+            continue
+        found.append(path)
+    return found
+
+
+def load_periods(spark: SparkSession, template: str, first: str, last: str, target: str,
+                 schema: str, time_column: str, grain: str = "month", fmt: str = "json",
+                 epoch_ms: bool = False) -> DataFrame:
+    """Load the dated source slices from ``first`` to ``last`` into a period-partitioned table.
+
+    All slices are read in one scan (missing slices are skipped); rows are
+    placed by the period of ``time_column`` and written with dynamic
+    partition overwrite, so a rerun or a backfill replaces exactly the
+    periods it loads and leaves the others alone. One period is a load with
+    ``first == last``.
+    """
+    prepare(spark)
+    keys = ["year", "month", "day"] if grain == "day" else ["year", "month"]
+    paths = existing_paths(spark, period_paths(template, _dt.date.fromisoformat(first),
+                                               _dt.date.fromisoformat(last), grain))
+    if paths:
+        if fmt == "json":
+            rows = load_json_by_name(spark, paths, schema)
+        else:
+            rows = spark.read.schema(schema).format(fmt).option("header", "true").load(paths)
+        ts = F.timestamp_millis(F.col(time_column)) if epoch_ms else F.col(time_column)
+        parts = {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)}
+        placed = rows.select("*", *[parts[k].cast("int").alias(k) for k in keys]).where(
+            F.col("year").isNotNull())
+        # Spread each period over its days so a busy month is written by several tasks.
+        write_parquet(placed.repartition(*keys, F.dayofmonth(ts)), target, partition_by=keys,
+                      dynamic_overwrite=True)
+    stored_schema = schema + "".join(f", {k} int" for k in keys)
+    if not existing_paths(spark, [target]):
+        return spark.createDataFrame([], stored_schema)
+    return spark.read.schema(stored_schema).parquet(target)

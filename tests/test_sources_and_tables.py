@@ -193,3 +193,27 @@ def test_running_sums_match_brute_force(spark, frame):
         else:
             want = sum(v for k2, t2, s2, v in rows if k2 == k and (t2 > ts or (t2 == ts and s2 >= seq)))
         assert got[seq] == want
+
+
+def test_period_loads_replace_only_their_periods(spark, tmp_path):
+    from quarry.plans.ingest import load_periods
+    # Made-up trips for the test in a dated tree with unpadded months; April is missing.
+    def write_month(month, rows):
+        d = tmp_path / "src" / "2019" / str(month)
+        d.mkdir(parents=True, exist_ok=True)
+        (d / "trips.json").write_text("\n".join(json.dumps(r) for r in rows))
+    write_month(1, [{"trip_id": 1, "start_time": "2019-01-05 10:00:00"}])
+    write_month(2, [{"trip_id": 2, "start_time": "2019-02-05 10:00:00"},
+                    {"trip_id": 3, "start_time": "2019-02-28 23:59:59"}])
+    write_month(3, [{"trip_id": 4, "start_time": "2019-03-01 00:00:00"}])
+    template = str(tmp_path / "src" / "{year}" / "{month}" / "trips.json")
+    target = str(tmp_path / "target")
+    schema = "trip_id bigint, start_time timestamp"
+    first = load_periods(spark, template, "2019-01-01", "2019-04-30", target, schema, "start_time")
+    assert sorted(r.trip_id for r in first.collect()) == [1, 2, 3, 4]
+    # February is re-delivered with one trip fewer; a rerun of February replaces only February.
+    write_month(2, [{"trip_id": 2, "start_time": "2019-02-05 10:00:00"}])
+    again = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema, "start_time")
+    assert sorted((r.trip_id, r.month) for r in again.collect()) == [(1, 1), (2, 2), (4, 3)]
+    twice = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema, "start_time")
+    assert sorted(r.trip_id for r in twice.collect()) == [1, 2, 4]
