@@ -70,31 +70,43 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
                      raise_on_empty: bool = True) -> DataFrame:
     """Append arriving plays to the fact, reload the dimensions, check no table is empty.
 
-    Run again with the same ``out`` to pick up files that arrived since.
+    Each micro-batch writes its fact rows plus its distinct user rows and
+    start times, each into a folder named by the batch id. The users and
+    time dimensions are then truncated and reloaded from those accumulated
+    rows rather than from the whole event log, so an hourly run reads what
+    arrived, not everything that ever arrived. Run again with the same
+    ``out`` to pick up files that arrived since.
     """
     prepare(spark)
     out = out or run_folder(spark, "hourly_play_load")
     songs = read_table(spark, root, "song_meta")
     stream = read_log_stream(spark, root, source, files_per_batch)
-    fact = hourly_fact(stream, songs)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/songplays/batch={batch_id}")
+    def load_batch(events: DataFrame, batch_id: int) -> None:
+        events = events.persist()
+        fact = hourly_fact(events, songs)
+        fact.write.mode("overwrite").parquet(f"{out}/songplays/batch={batch_id}")
+        users_from_plays(events).write.mode("overwrite").parquet(f"{out}/user_rows/batch={batch_id}")
+        (fact.select("start_time").where(F.col("start_time").isNotNull()).distinct()
+         .write.mode("overwrite").parquet(f"{out}/start_times/batch={batch_id}"))
+        events.unpersist()
 
-    query = (fact.writeStream.foreachBatch(append_batch)
+    query = (stream.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", f"{out}/_progress/songplays")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-    stored = spark.read.schema(fact.schema).parquet(f"{out}/songplays").select(*HOURLY_FACT_COLUMNS)
-    events = (spark.read.schema(SCHEMAS["play_log"]).parquet(source) if source
-              else read_table(spark, root, "play_log"))
+    fact_schema = hourly_fact(read_table(spark, root, "play_log").limit(0), songs).schema
+    stored = spark.read.schema(fact_schema).parquet(f"{out}/songplays").select(*HOURLY_FACT_COLUMNS)
+    user_rows = spark.read.schema(
+        "user_id bigint, first_name string, last_name string, gender string, level string").parquet(
+        f"{out}/user_rows").select("user_id", "first_name", "last_name", "gender", "level")
+    start_times = spark.read.schema("start_time timestamp").parquet(f"{out}/start_times").select("start_time")
     dims = {
-        "users": replace_table(spark, users_from_plays(events), f"{out}/users"),
+        "users": replace_table(spark, user_rows.distinct(), f"{out}/users"),
         "songs": replace_table(spark, songs_from_catalogue(songs), f"{out}/songs"),
         "artists": replace_table(spark, artists_from_catalogue(songs), f"{out}/artists"),
-        "time": replace_table(spark, time_rows(stored.where(F.col("start_time").isNotNull())),
-                              f"{out}/time"),
+        "time": replace_table(spark, time_rows(start_times), f"{out}/time"),
     }
     gates = q.union_checks([q.has_rows("songplays", stored)] +
                            [q.has_rows(name, df) for name, df in dims.items()])
