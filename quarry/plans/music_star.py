@@ -316,3 +316,36 @@ SELECT count(*) AS plays, count(artist_id) AS matched,
        CASE WHEN count(*) > 0 THEN count(artist_id) / count(*) END AS match_rate
 FROM plays
 """
+
+# Fact rows of the three stars without their generated ids.
+
+WAREHOUSE_PLAY_FACT_SQL = f"""
+SELECT DISTINCT epoch_ms(p.ts) AS start_time, TRY_CAST(trim(p.userId) AS BIGINT) AS user_id, p.level,
+       s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM play_log p JOIN song_meta s ON p.song = s.title AND p.artist = s.artist_name
+WHERE p.page = 'NextSong' AND {USER_ID_SQL.replace('userId', 'p.userId')} IS NOT NULL
+"""
+
+ROW_PLAY_FACT_SQL = """
+WITH lookup AS (
+  SELECT title, artist_name, duration, min(song_id) AS song_id, arg_min(artist_id, song_id) AS artist_id
+  FROM song_meta
+  WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+  GROUP BY title, artist_name, duration
+)
+SELECT epoch_ms(p.ts) AS start_time, TRY_CAST(trim(p.userId) AS BIGINT) AS user_id, p.level,
+       l.song_id, l.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM play_log p
+LEFT JOIN lookup l ON p.song = l.title AND p.artist = l.artist_name AND p.length = l.duration
+WHERE p.page = 'NextSong'
+"""
+
+LAKE_PLAY_FACT_SQL = """
+SELECT epoch_ms(p.ts) AS start_time, TRY_CAST(trim(p.userId) AS BIGINT) AS user_id, p.level,
+       s.song_id, a.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
+FROM play_log p
+JOIN song_meta s ON p.song = s.title
+JOIN (SELECT DISTINCT artist_id, artist_name FROM song_meta) a ON p.artist = a.artist_name
+WHERE p.page = 'NextSong' AND TRY_CAST(trim(p.userId) AS BIGINT) IS NOT NULL
+"""

@@ -259,3 +259,10 @@ FROM s LEFT JOIN film f ON s.film_id = f.film_id
        LEFT JOIN store st ON s.store_id = st.store_id
        LEFT JOIN renter c ON s.customer_id = c.customer_id
 """
+
+# The sales fact of the rental star without its generated key.
+SALES_FACT_SQL = _SALES + """
+SELECT CAST(strftime(payment_date, '%Y%m%d') AS INTEGER) AS date_key, customer_id AS customer_key,
+       film_id AS movie_key, store_id AS store_key, CAST(amount AS DECIMAL(18,2)) AS sales_amount
+FROM s
+"""

@@ -246,3 +246,22 @@ def test_bucketed_join_moves_no_data(spark, sf001, out):
 def test_no_python_in_the_plan(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_month_folders_are_pruned(spark, sf001, out):
+    loaded = bikeshare.monthly_trip_load(spark, sf001, out=out)
+    march = loaded.where((F.col("year") == 2019) & (F.col("month") == 3))
+    plan = _plan(march)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
+    assert march.count() == read_table(spark, sf001, "trips").where(
+        F.date_format("start_time", "yyyy-MM") == "2019-03").count()
+
+
+def test_key_lookup_reaches_the_scan(spark, sf001, out):
+    from quarry.plans.music_tables import lookup, session_item_table
+    table = session_item_table(spark, sf001, out=out)
+    some = table.select("session_id").first().session_id
+    found = lookup(table, ["item_in_session"], session_id=some)
+    assert "PushedFilters: [IsNotNull(session_id), EqualTo(session_id," in _plan(found)
+    items = [r.item_in_session for r in found.collect()]
+    assert items == sorted(items) and len(items) == len(set(items))
