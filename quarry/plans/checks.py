@@ -25,7 +25,7 @@ from quarry.sources.tables import PROJECT_TABLES, read_table, spread
 def _finish(spark: SparkSession, checks: DataFrame, job: str, out: str | None,
             raise_on_failure: bool) -> DataFrame:
     out = out or run_folder(spark, job)
-    stored = replace_table(spark, checks.coalesce(1), f"{out}/checks")
+    stored = replace_table(spark, checks.repartition(1), f"{out}/checks")
     if raise_on_failure:
         q.enforce(stored, job)
     return stored
@@ -190,7 +190,7 @@ def expected_value_check(spark: SparkSession, root: str,
     rows = q.union_checks(q.expected_value(name, spark.sql(sql), expected)
                           for name, sql, expected in checks)
     out = out or run_folder(spark, "expected_value_check")
-    stored = replace_table(spark, rows.coalesce(1), f"{out}/checks")
+    stored = replace_table(spark, rows.repartition(1), f"{out}/checks")
     if raise_on_failure:
         q.enforce(stored, "expected_value_check")
     return stored
