@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import read_back, replace_table, write_parquet
+from quarry.sources.sinks import read_back, replace_table, replace_tables, write_parquet
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -84,9 +84,11 @@ def rider_cohorts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     prepare(spark)
     out = out or run_folder(spark, "rider_cohorts")
     trips = read_table(spark, root, "trips")
-    older = replace_table(spark, trips.where((F.col("birthyear") > 0) & (F.col("birthyear") <= 1945)),
-                          f"{out}/older_riders")
-    younger = replace_table(spark, trips.where(F.col("birthyear") > 2000), f"{out}/younger_riders")
+    cohorts = replace_tables(spark, {
+        "older": (trips.where((F.col("birthyear") > 0) & (F.col("birthyear") <= 1945)), f"{out}/older_riders"),
+        "younger": (trips.where(F.col("birthyear") > 2000), f"{out}/younger_riders"),
+    })
+    older, younger = cohorts["older"], cohorts["younger"]
     extremes = (older.select(F.col("birthyear").alias("_old"), F.lit(None).cast("int").alias("_young"))
                 .unionByName(younger.select(F.lit(None).cast("int").alias("_old"),
                                             F.col("birthyear").alias("_young")))

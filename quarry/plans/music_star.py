@@ -27,7 +27,7 @@ from quarry.functions.time import date_parts, from_epoch_ms
 from quarry.operators.keyed import first_per_key
 from quarry.operators.keys import unique_ids
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import read_back, replace_table, write_parquet
+from quarry.sources.sinks import replace_table, replace_tables
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,20 +127,20 @@ def warehouse_play_star(spark: SparkSession, root: str, out: str | None = None)
     """Stage the log and catalogue, build the star, report every table's row count."""
     prepare(spark)
     out = out or run_folder(spark, "warehouse_play_star")
-    events = replace_table(spark, read_table(spark, root, "play_log"), f"{out}/staging_events")
-    songs = replace_table(spark, read_table(spark, root, "song_meta"), f"{out}/staging_songs")
+    staged = replace_tables(spark, {
+        "staging_events": (read_table(spark, root, "play_log"), f"{out}/staging_events"),
+        "staging_songs": (read_table(spark, root, "song_meta"), f"{out}/staging_songs"),
+    })
+    events, songs = staged["staging_events"], staged["staging_songs"]
 
     fact = unique_ids(warehouse_fact(events, songs), "songplay_id").select(*FACT_COLUMNS)
     fact = replace_table(spark, fact, f"{out}/songplays")
-    tables = {
-        "staging_events": events,
-        "staging_songs": songs,
-        "songplays": fact,
-        "users": replace_table(spark, users_from_plays(events), f"{out}/users"),
-        "songs": replace_table(spark, songs_from_catalogue(songs), f"{out}/songs"),
-        "artists": replace_table(spark, artists_from_catalogue(songs), f"{out}/artists"),
-        "time": replace_table(spark, time_rows(fact), f"{out}/time"),
-    }
+    tables = {**staged, "songplays": fact, **replace_tables(spark, {
+        "users": (users_from_plays(events), f"{out}/users"),
+        "songs": (songs_from_catalogue(songs), f"{out}/songs"),
+        "artists": (artists_from_catalogue(songs), f"{out}/artists"),
+        "time": (time_rows(fact), f"{out}/time"),
+    })}
     for name, rows in row_counts(tables).items():
         log.info("warehouse_play_star: %s has %d rows", name, rows)
     return fact
@@ -195,17 +195,18 @@ def row_play_star(spark: SparkSession, root: str, out: str | None = None,
                 F.col("artist_latitude").alias("latitude"),
                 F.col("artist_longitude").alias("longitude"), "song_id"),
         ["artist_id"], ["song_id"]).drop("song_id")
-    replace_table(spark, song_rows, f"{out}/songs")
-    replace_table(spark, artist_rows, f"{out}/artists")
-
     plays = looked_up_plays(events, songs)
     user_rows = first_per_key(
         plays.where(F.col("user_id").isNotNull())
         .select("user_id", F.col("firstName").alias("first_name"),
                 F.col("lastName").alias("last_name"), "gender", "level", "ts", "itemInSession"),
         ["user_id"], ["ts", "itemInSession"]).drop("ts", "itemInSession")
-    replace_table(spark, user_rows, f"{out}/users")
-    replace_table(spark, time_rows(plays), f"{out}/time")
+    replace_tables(spark, {
+        "songs": (song_rows, f"{out}/songs"),
+        "artists": (artist_rows, f"{out}/artists"),
+        "users": (user_rows, f"{out}/users"),
+        "time": (time_rows(plays), f"{out}/time"),
+    })
 
     # Unique ids fixed by the write; first_id offsets them past ids an earlier run handed out.
     fact = plays.select(*FACT_COLUMNS[1:]).withColumn(
@@ -235,20 +236,6 @@ def lake_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
                          F.year("start_time").alias("year"), F.month("start_time").alias("month"))
 
 
-def _write_lake_table(spark: SparkSession, df: DataFrame, path: str,
-                      partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one lake folder; partitioned folders are clustered first so each gets few files.
-
-    The partition count is given explicitly (the cluster's parallelism) so
-    adaptive execution does not merge a small table into one writer task that
-    would then create every folder by itself.
-    """
-    if partition_by:
-        df = df.repartition(spark.sparkContext.defaultParallelism, *partition_by)
-    write_parquet(df, path, partition_by=partition_by)
-    return read_back(spark, path, df)
-
-
 def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the star as a partitioned Parquet lake and return the plays read back."""
     prepare(spark)
@@ -256,19 +243,24 @@ def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> Da
     events = read_table(spark, root, "play_log")  # declared schemas, no inference
     songs = read_table(spark, root, "song_meta")
 
-    _write_lake_table(spark, songs_from_catalogue(songs), f"{out}/songs", ("year", "artist_id"))
-    _write_lake_table(spark, artists_from_catalogue(songs), f"{out}/artists")
-    _write_lake_table(spark, users_from_plays(events), f"{out}/users")
-
     fact = unique_ids(lake_fact(events, songs), "songplay_id").select(
         *FACT_COLUMNS, "year", "month")
     # Cluster by day: each task writes into one or two month folders, and a busy
     # month is still spread over as many tasks as it has days. Hashing needs no
     # sampling pass, which for a range partitioning would run the join twice.
     fact = fact.repartition("year", "month", F.dayofmonth("start_time"))
-    write_parquet(fact, f"{out}/songplays", partition_by=("year", "month"))
-    plays = read_back(spark, f"{out}/songplays", fact)
-    _write_lake_table(spark, time_rows(plays), f"{out}/time", ("year", "month"))
+    cores = spark.sparkContext.defaultParallelism
+    written = replace_tables(spark, {
+        # Explicit writer counts so adaptive execution does not merge a small
+        # table into one task that would then create every folder by itself.
+        "songs": (songs_from_catalogue(songs).repartition(cores, "year", "artist_id"), f"{out}/songs"),
+        "artists": (artists_from_catalogue(songs), f"{out}/artists"),
+        "users": (users_from_plays(events), f"{out}/users"),
+        "songplays": (fact, f"{out}/songplays"),
+    }, partition_by={"songs": ("year", "artist_id"), "songplays": ("year", "month")})
+    plays = written["songplays"]
+    time = time_rows(plays).repartition(cores, "year", "month")
+    replace_table(spark, time, f"{out}/time", ("year", "month"))
     return plays
 
 

@@ -21,7 +21,7 @@ from quarry.functions.text import full_name
 from quarry.functions.time import date_key, is_weekend
 from quarry.operators.keys import unique_ids
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import replace_table
+from quarry.sources.sinks import replace_table, replace_tables
 from quarry.sources.tables import read_table
 
 MONEY = "decimal(28,2)"
@@ -387,13 +387,16 @@ def rental_sales_star(spark: SparkSession, root: str, out: str | None = None,
                          "manager_first_name", "manager_last_name",
                          F.lit(valid_from).cast("date").alias("start_date"),
                          F.lit(valid_to).cast("date").alias("end_date")))
-    replace_table(spark, dim_date, f"{out}/dim_date")
-    replace_table(spark, dim_customer, f"{out}/dim_customer")
-    replace_table(spark, dim_movie, f"{out}/dim_movie")
-    replace_table(spark, dim_store, f"{out}/dim_store")
-    fact = unique_ids(sales_fact(spark, root), "sales_key")
-    return replace_table(spark, fact.select("sales_key", "date_key", "customer_key", "movie_key",
-                                            "store_key", "sales_amount"), f"{out}/fact_sales")
+    fact = unique_ids(sales_fact(spark, root), "sales_key").select(
+        "sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount")
+    written = replace_tables(spark, {
+        "dim_date": (dim_date, f"{out}/dim_date"),
+        "dim_customer": (dim_customer, f"{out}/dim_customer"),
+        "dim_movie": (dim_movie, f"{out}/dim_movie"),
+        "dim_store": (dim_store, f"{out}/dim_store"),
+        "fact_sales": (fact, f"{out}/fact_sales"),
+    })
+    return written["fact_sales"]
 
 
 def fact_total_tolerance(spark: SparkSession, root: str, margin: float = 0.05,

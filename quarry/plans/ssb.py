@@ -12,6 +12,7 @@ broadcast explicitly, the rest are left to adaptive execution.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,13 +93,20 @@ def ssb_city_revenue(spark: SparkSession, root: str, city_a: str = "NATION_1",
 def colocate_by_order_key(spark: SparkSession, root: str, out: str, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Write lineitem and orders bucketed by order key (same count), sorted by date."""
     tag = uuid.uuid4().hex[:12]
-    names = (f"quarry_lineorder_{tag}", f"quarry_orders_{tag}")
-    (read_table(spark, root, "lineitem").write.mode("overwrite")
-     .bucketBy(buckets, "l_orderkey").sortBy("l_shipdate")
-     .option("path", f"{out}/lineorder").saveAsTable(names[0]))
-    (read_table(spark, root, "orders").write.mode("overwrite")
-     .bucketBy(buckets, "o_orderkey").sortBy("o_orderdate")
-     .option("path", f"{out}/orders").saveAsTable(names[1]))
+    layouts = [
+        (read_table(spark, root, "lineitem"), "l_orderkey", "l_shipdate", f"quarry_lineorder_{tag}", "lineorder"),
+        (read_table(spark, root, "orders"), "o_orderkey", "o_orderdate", f"quarry_orders_{tag}", "orders"),
+    ]
+
+    def write(layout):
+        df, key, date, name, folder = layout
+        (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(date)
+         .option("path", f"{out}/{folder}").saveAsTable(name))
+        return name
+
+    # The two tables are independent: written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        names = list(pool.map(write, layouts))
     return spark.table(names[0]), spark.table(names[1])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblog import access_log_columns, is_access_log_line
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import read_back, write_parquet
+from quarry.sources.sinks import read_back, write_all
 from quarry.sources.tables import read_table, spread
 
 
@@ -30,8 +30,7 @@ def access_log_parse(spark: SparkSession, root: str, out: str | None = None) ->
     prepare(spark)
     out = out or run_folder(spark, "access_log_parse")
     parsed, rejected = parse_access_log(spread(read_table(spark, root, "access_log")))
-    write_parquet(rejected, f"{out}/rejected")
-    write_parquet(parsed, f"{out}/parsed")
+    write_all([(rejected, f"{out}/rejected"), (parsed, f"{out}/parsed")])
     return read_back(spark, f"{out}/parsed", parsed)
 
 

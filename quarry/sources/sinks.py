@@ -36,3 +36,33 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str,
     """Overwrite the table at ``path`` with ``df`` and return it read back."""
     write_parquet(df, path, "overwrite", partition_by, **options)
     return read_back(spark, path, df)
+
+
+def write_all(writes: Sequence[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Overwrite several independent Parquet outputs, submitted as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(writes)))) as pool:
+        list(pool.map(lambda w: write_parquet(w[0], w[1]), writes))
+
+
+def replace_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]],
+                   partition_by: dict[str, Sequence[str]] | None = None,
+                   parallel: int = 4) -> dict[str, DataFrame]:
+    """Overwrite several independent tables at once and return them read back.
+
+    ``tables`` maps a name to (DataFrame, path). Each write is its own Spark
+    job; submitting them together lets small writes share the cluster's
+    cores instead of each waiting for the previous one to finish. The
+    scheduler still runs every job's tasks in parallel as usual.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    partition_by = partition_by or {}
+
+    def one(item):
+        name, (df, path) = item
+        return name, replace_table(spark, df, path, partition_by.get(name, ()))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return dict(pool.map(one, tables.items()))

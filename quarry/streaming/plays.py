@@ -22,7 +22,7 @@ from quarry.operators.keyed import latest_per_key
 from quarry.plans.music_star import (artists_from_catalogue, songs_from_catalogue, time_rows,
                                      users_from_plays)
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import replace_table
+from quarry.sources.sinks import replace_tables, write_all
 from quarry.sources.tables import SCHEMAS, read_table, table_path
 
 HOURLY_FACT_COLUMNS = ["playid", "start_time", "userid", "level", "song_id", "artist_id",
@@ -85,10 +85,12 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
     def load_batch(events: DataFrame, batch_id: int) -> None:
         events = events.persist()
         fact = hourly_fact(events, songs)
-        fact.write.mode("overwrite").parquet(f"{out}/songplays/batch={batch_id}")
-        users_from_plays(events).write.mode("overwrite").parquet(f"{out}/user_rows/batch={batch_id}")
-        (fact.select("start_time").where(F.col("start_time").isNotNull()).distinct()
-         .write.mode("overwrite").parquet(f"{out}/start_times/batch={batch_id}"))
+        write_all([
+            (fact, f"{out}/songplays/batch={batch_id}"),
+            (users_from_plays(events), f"{out}/user_rows/batch={batch_id}"),
+            (fact.select("start_time").where(F.col("start_time").isNotNull()).distinct(),
+             f"{out}/start_times/batch={batch_id}"),
+        ])
         events.unpersist()
 
     query = (stream.writeStream.foreachBatch(load_batch)
@@ -102,12 +104,12 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
         "user_id bigint, first_name string, last_name string, gender string, level string").parquet(
         f"{out}/user_rows").select("user_id", "first_name", "last_name", "gender", "level")
     start_times = spark.read.schema("start_time timestamp").parquet(f"{out}/start_times").select("start_time")
-    dims = {
-        "users": replace_table(spark, user_rows.distinct(), f"{out}/users"),
-        "songs": replace_table(spark, songs_from_catalogue(songs), f"{out}/songs"),
-        "artists": replace_table(spark, artists_from_catalogue(songs), f"{out}/artists"),
-        "time": replace_table(spark, time_rows(start_times), f"{out}/time"),
-    }
+    dims = replace_tables(spark, {
+        "users": (user_rows.distinct(), f"{out}/users"),
+        "songs": (songs_from_catalogue(songs), f"{out}/songs"),
+        "artists": (artists_from_catalogue(songs), f"{out}/artists"),
+        "time": (time_rows(start_times), f"{out}/time"),
+    })
     gates = q.union_checks([q.has_rows("songplays", stored)] +
                            [q.has_rows(name, df) for name, df in dims.items()])
     if raise_on_empty:
