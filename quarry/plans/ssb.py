@@ -21,14 +21,21 @@ from quarry.session import prepare, run_folder
 from quarry.sources.tables import read_table
 
 
-def order_lines(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines with integer discount percent, price, order year and order date."""
+def order_lines(lineitem: DataFrame, orders: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Lines with integer discount percent, price, order year and order date.
+
+    ``extra`` names columns carried over from either side (for example
+    dimension attributes joined on before this join).
+    """
+    extra = extra or []
+    line_extra = [c for c in extra if c in lineitem.columns]
+    order_extra = [c for c in extra if c in orders.columns]
     lines = lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_quantity",
-                            "l_extendedprice", "l_discount")
-    heads = orders.select("o_orderkey", "o_custkey", "o_orderdate")
+                            "l_extendedprice", "l_discount", *line_extra)
+    heads = orders.select("o_orderkey", "o_custkey", "o_orderdate", *order_extra)
     joined = lines.join(heads, F.col("l_orderkey") == F.col("o_orderkey"))
     return joined.select(
-        "l_orderkey", "l_partkey", "l_suppkey", "o_custkey", "l_quantity",
+        *extra, "l_orderkey", "l_partkey", "l_suppkey", "o_custkey", "l_quantity",
         F.col("l_extendedprice").alias("price"),
         F.round(F.col("l_discount") * 100).cast("int").alias("discount"),
         F.year("o_orderdate").cast("int").alias("year"),
@@ -63,9 +70,13 @@ def ssb_brand_revenue(spark: SparkSession, root: str, category: str = "PROMO",
     supplier = (read_table(spark, root, "supplier").select("s_suppkey", "s_nationkey")
                 .join(F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey"))
                 .select("s_suppkey"))
-    lines = (_lines(spark, root)
-             .join(part, F.col("l_partkey") == F.col("p_partkey"))
-             .join(supplier, F.col("l_suppkey") == F.col("s_suppkey")))
+    # Dimension filters first: only lines of the chosen category and region reach
+    # the join with orders, the largest join of the query.
+    wanted = (read_table(spark, root, "lineitem")
+              .join(part, F.col("l_partkey") == F.col("p_partkey"))
+              .join(supplier, F.col("l_suppkey") == F.col("s_suppkey"))
+              .drop("p_partkey", "s_suppkey"))
+    lines = order_lines(wanted, read_table(spark, root, "orders"), extra=["brand"])
     return (lines.groupBy("year", "brand").agg(F.sum(_line_revenue()).cast("double").alias("revenue"))
             .orderBy("year", "brand"))
 
@@ -82,9 +93,13 @@ def ssb_city_revenue(spark: SparkSession, root: str, city_a: str = "NATION_1",
     supplier = (read_table(spark, root, "supplier").select("s_suppkey", "s_nationkey")
                 .join(F.broadcast(nation), F.col("s_nationkey") == F.col("n_nationkey"))
                 .select("s_suppkey", F.col("n_name").alias("supplier_city")))
-    lines = (_lines(spark, root).where(F.col("year") == year)
-             .join(customer, F.col("o_custkey") == F.col("c_custkey"))
-             .join(supplier, F.col("l_suppkey") == F.col("s_suppkey")))
+    # Both sides shrink before their join: lines from suppliers in the two
+    # cities, orders of that year from customers in the two cities.
+    wanted_lines = (read_table(spark, root, "lineitem")
+                    .join(supplier, F.col("l_suppkey") == F.col("s_suppkey")).drop("s_suppkey"))
+    wanted_orders = (read_table(spark, root, "orders").where(F.year("o_orderdate") == year)
+                     .join(customer, F.col("o_custkey") == F.col("c_custkey")).drop("c_custkey"))
+    lines = order_lines(wanted_lines, wanted_orders, extra=["customer_city", "supplier_city"])
     return (lines.groupBy("customer_city", "supplier_city", "year")
             .agg(F.sum(_line_revenue()).cast("double").alias("revenue"))
             .orderBy(F.col("year").asc(), F.col("revenue").desc()))
