@@ -49,16 +49,19 @@ def sales(spark: SparkSession, root: str, film: bool = True, store: bool = False
     """
     pay = distinct_payments(read_table(spark, root, "payment"), by_rental=True).select(
         "payment_id", "customer_id", "rental_id", "amount", "payment_date")
-    rent = read_table(spark, root, "rental").select("rental_id", "inventory_id")
-    inv = read_table(spark, root, "inventory").select("inventory_id", "film_id", "store_id")
-    rows = pay.join(rent, "rental_id").join(inv, "inventory_id")
+    # Rentals are enriched with their copy, film and store first, so filters on
+    # film or store attributes shrink the rental side before it meets payments.
+    rentals = (read_table(spark, root, "rental").select("rental_id", "inventory_id")
+               .join(read_table(spark, root, "inventory").select("inventory_id", "film_id", "store_id"),
+                     "inventory_id"))
     if film:
-        rows = rows.join(read_table(spark, root, "film").select("film_id", "rating", "title", "category"),
-                         "film_id")
+        rentals = rentals.join(
+            read_table(spark, root, "film").select("film_id", "rating", "title", "category"), "film_id")
     if store:
-        rows = rows.join(read_table(spark, root, "store").select(
+        rentals = rentals.join(read_table(spark, root, "store").select(
             "store_id", F.col("address.city").alias("store_city"),
             F.col("address.country").alias("store_country")), "store_id")
+    rows = pay.join(rentals, "rental_id")
     if renter:
         rows = rows.join(read_table(spark, root, "renter").select(
             "customer_id", F.col("address.city").alias("city"),
