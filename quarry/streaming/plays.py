@@ -36,13 +36,21 @@ def read_log_stream(spark: SparkSession, root: str, source: str | None = None,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     if source is None:
-        # A table stored as one file: stream its folder, admitting only that file.
         path = table_path(root, "play_log")
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        if _is_single_file(spark, path):
+            # A file stream reads folders: stream the parent, admitting only this file.
+            folder, name = path.rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(folder)
+        source = path
     return reader.parquet(source)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder (a listing; no file is read)."""
+    listed = [r.path for r in spark.read.format("binaryFile").load(path).select("path").limit(2).collect()]
+    return len(listed) == 1 and listed[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+
+
 def _whole_second_match(songs: DataFrame) -> DataFrame:
     return songs.select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),
                         F.round("duration", 0).alias("_seconds"), "song_id", "artist_id")

@@ -265,3 +265,12 @@ def test_key_lookup_reaches_the_scan(spark, sf001, out):
     assert "PushedFilters: [IsNotNull(session_id), EqualTo(session_id," in _plan(found)
     items = [r.item_in_session for r in found.collect()]
     assert items == sorted(items) and len(items) == len(set(items))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    root = tmp_path / "data"
+    events = read_table(spark, sf0001, "play_log")
+    events.repartition(3).write.parquet(str(root / "play_log.parquet"))
+    read_table(spark, sf0001, "song_meta").write.parquet(str(root / "song_meta.parquet"))
+    got = streaming.play_interval_counts(spark, str(root), out=str(tmp_path / "o"))
+    assert got.agg(F.sum("plays")).first()[0] == events.where(F.col("page") == "NextSong").count()
