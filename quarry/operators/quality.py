@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.time import whole_seconds_between
+
 CHECK_COLUMNS = ["check", "table_name", "column_name", "observed", "passed"]
 
 
@@ -92,8 +94,7 @@ def freshness(name: str, df: DataFrame, column: str, as_of: str, max_lag_seconds
               epoch_ms: bool = False) -> DataFrame:
     c = F.timestamp_millis(F.col(column)) if epoch_ms else F.col(column).cast("timestamp")
     agg = df.agg(F.max(c).alias("latest"))
-    micros = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("latest"))
-    lag = F.when(micros >= 0, F.floor(micros / 1_000_000)).otherwise(F.ceil(micros / 1_000_000))
+    lag = whole_seconds_between(F.col("latest"), F.lit(as_of).cast("timestamp"))
     return _rows(agg.select(lag.alias("lag")),
                  [("fresh", name, column, F.col("lag"),
                    F.col("observed").isNotNull() & (F.col("observed") <= max_lag_seconds))])

@@ -42,6 +42,9 @@ def test_json_readers(spark, tmp_path):
                                      (None, None, 1, None)], key=_key)
     typed = files.read_tree(spark, path, "*.json", schema="ts bigint, userId string")
     assert typed.count() == 3 and typed.columns == ["ts", "userId"]
+    # Declared names and types must match exactly: "userid" and the quoted ts stay null.
+    strict = files.read_json_typed(spark, str(tmp_path / "a" / "b"), "userId string, ts bigint")
+    assert _rows(strict) == sorted([("8", 1551399781773), (None, None), (None, 1)], key=_key)
     (tmp_path / "plain.json").write_text(json.dumps({"a": 1, "extra": "x"}))
     inferred = files.read_json(spark, str(tmp_path / "plain.json"))
     assert inferred.dtypes == [("a", "bigint"), ("extra", "string")]
