@@ -462,3 +462,24 @@ def denormalized_sales(spark: SparkSession, root: str, out: str | None = None) -
                     "title", "rating", "category", "store_city", "store_country",
                     "customer_city", "customer_district", "customer_country"))
     return replace_table(spark, wide, f"{out}/sales_wide")
+
+
+def revenue_cube_union_all(spark: SparkSession, root: str) -> DataFrame:
+    """The month-by-store-country cube written as four group-bys stacked with UNION ALL.
+
+    Same rows as :func:`revenue_cube_month_country`; kept to compare the two
+    forms. The ``cube`` form reads and joins the sales once and expands each
+    row in memory; this form plans the sales join once per grouping.
+    """
+    prepare(spark)
+    rows = sales(spark, root, film=True, store=True, renter=True).select(
+        F.month("payment_date").cast("int").alias("month"),
+        F.col("store_country").alias("country"), "amount")
+    parts = []
+    for gid, keys in [(0, ["month", "country"]), (1, ["month"]), (2, ["country"]), (3, [])]:
+        parts.append(rows.groupBy(*keys).agg(_revenue())
+                     .withColumn("grouping_id", F.lit(gid).cast("int")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.select("month", "country", "grouping_id", "revenue")

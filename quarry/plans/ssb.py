@@ -126,12 +126,24 @@ def colocate_by_order_key(spark: SparkSession, root: str, out: str, buckets: int
 
 
 def ssb_daily_revenue(spark: SparkSession, root: str, out: str | None = None,
-                      buckets: int | None = None) -> DataFrame:
-    """Discount revenue per order date over co-located (bucketed) order lines and orders."""
+                      buckets: int | None = None, colocated: bool = True) -> DataFrame:
+    """Discount revenue per order date over co-located (bucketed) order lines and orders.
+
+    With ``colocated=False`` the same query runs over the plain tables, whose
+    join shuffles both sides on the order key.
+    """
     prepare(spark)
-    out = out or run_folder(spark, "ssb_daily_revenue")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lineitem, orders = colocate_by_order_key(spark, root, out, buckets)
+    if colocated:
+        out = out or run_folder(spark, "ssb_daily_revenue")
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lineitem, orders = colocate_by_order_key(spark, root, out, buckets)
+    else:
+        lineitem, orders = read_table(spark, root, "lineitem"), read_table(spark, root, "orders")
     lines = order_lines(lineitem, orders)
     return lines.groupBy("order_date").agg(
         F.sum(F.col("price") * F.col("discount")).cast("double").alias("revenue"))
+
+
+def ssb_daily_revenue_plain(spark: SparkSession, root: str) -> DataFrame:
+    """The daily discount revenue over the plain tables, for comparison with the co-located layout."""
+    return ssb_daily_revenue(spark, root, colocated=False)

@@ -34,7 +34,8 @@ def test_cube_equals_union_of_group_bys(spark, sf001):
                 g = g.withColumn(k, F.lit(None).cast("int" if k == "month" else "string"))
         parts.append(g.select("month", "country", F.lit(gid).alias("grouping_id"), "revenue"))
     union = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    key = lambda r: tuple((v is None, str(v)) for v in r)
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
     assert sorted(map(tuple, cube.collect()), key=key) == sorted(map(tuple, union.collect()), key=key)
 
 

@@ -33,6 +33,8 @@ CASES = {
     "approx_daily_listeners": (clickstream.approx_daily_listeners, clickstream.APPROX_DAILY_LISTENERS_SQL),
     "user_running_plays": (clickstream.user_running_plays, clickstream.USER_RUNNING_PLAYS_SQL),
     "denormalized_sales": (rental.denormalized_sales, rental_sql.DENORMALIZED_SALES_SQL),
+    "revenue_cube_union_all": (rental.revenue_cube_union_all, rental_sql.REVENUE_CUBE_MONTH_COUNTRY_SQL),
+    "ssb_daily_revenue_plain": (ssb.ssb_daily_revenue_plain, other_sql.SSB_DAILY_REVENUE_SQL),
     "revenue_cube_month_country": (rental.revenue_cube_month_country,
                                    rental_sql.REVENUE_CUBE_MONTH_COUNTRY_SQL),
     "revenue_top_day_rating_city": (rental.revenue_top_day_rating_city,
