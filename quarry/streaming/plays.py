@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import from_epoch_ms, from_epoch_ms_whole_seconds
 from quarry.operators import quality as q
 from quarry.operators.keyed import latest_per_key
+from quarry.plans.ingest import existing_paths
 from quarry.plans.music_star import (artists_from_catalogue, songs_from_catalogue, time_rows,
                                      users_from_plays)
 from quarry.session import prepare, run_folder
@@ -51,6 +53,13 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(listed) == 1 and listed[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows every micro-batch wrote below ``path``; empty when no batch ran yet."""
+    if not existing_paths(spark, [path]):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _whole_second_match(songs: DataFrame) -> DataFrame:
     return songs.select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),
                         F.round("duration", 0).alias("_seconds"), "song_id", "artist_id")
@@ -106,12 +115,13 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-    fact_schema = hourly_fact(read_table(spark, root, "play_log").limit(0), songs).schema
-    stored = spark.read.schema(fact_schema).parquet(f"{out}/songplays").select(*HOURLY_FACT_COLUMNS)
-    user_rows = spark.read.schema(
-        "user_id bigint, first_name string, last_name string, gender string, level string").parquet(
-        f"{out}/user_rows").select("user_id", "first_name", "last_name", "gender", "level")
-    start_times = spark.read.schema("start_time timestamp").parquet(f"{out}/start_times").select("start_time")
+    fact_schema = hourly_fact(spark.createDataFrame([], SCHEMAS["play_log"]), songs).schema
+    stored = _batches(spark, f"{out}/songplays", fact_schema).select(*HOURLY_FACT_COLUMNS)
+    user_rows = _batches(spark, f"{out}/user_rows", T.StructType.fromDDL(
+        "user_id bigint, first_name string, last_name string, gender string, level string")).select(
+        "user_id", "first_name", "last_name", "gender", "level")
+    start_times = _batches(spark, f"{out}/start_times", T.StructType.fromDDL("start_time timestamp")).select(
+        "start_time")
     dims = replace_tables(spark, {
         "users": (user_rows.distinct(), f"{out}/users"),
         "songs": (songs_from_catalogue(songs), f"{out}/songs"),
@@ -153,8 +163,7 @@ def play_interval_counts(spark: SparkSession, root: str, out: str | None = None,
              .option("checkpointLocation", f"{out}/_progress/intervals")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    changes = spark.read.schema(
-        "window_start timestamp, window_end timestamp, plays bigint, batch bigint").parquet(
-        f"{out}/changes")
+    changes = _batches(spark, f"{out}/changes", T.StructType.fromDDL(
+        "window_start timestamp, window_end timestamp, plays bigint, batch bigint"))
     return latest_per_key(changes, ["window_start"], ["batch"]).select(
         "window_start", "window_end", "plays")

@@ -275,3 +275,12 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "song_meta").write.parquet(str(root / "song_meta.parquet"))
     got = streaming.play_interval_counts(spark, str(root), out=str(tmp_path / "o"))
     assert got.agg(F.sum("plays")).first()[0] == events.where(F.col("page") == "NextSong").count()
+
+
+def test_streams_over_an_empty_arrival_folder(spark, sf0001, tmp_path):
+    source = tmp_path / "arrivals"
+    read_table(spark, sf0001, "play_log").limit(0).write.parquet(str(source / "empty"))
+    counts = streaming.play_interval_counts(spark, sf0001, out=str(tmp_path / "o1"), source=str(source / "*"))
+    assert counts.count() == 0
+    with pytest.raises(CheckFailed):
+        streaming.hourly_play_load(spark, sf0001, out=str(tmp_path / "o2"), source=str(source / "*"))
