@@ -27,6 +27,7 @@ ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def is_access_log_line(value: Column) -> Column:
+    """True when a prefix of the line has the Common Log Format shape."""
     return value.rlike(ACCESS_LOG_PATTERN)
 
 

@@ -42,21 +42,25 @@ def _rows(agg: DataFrame, specs: Sequence[tuple[str, str, str | None, Column, Co
 
 
 def union_checks(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack check-row DataFrames into one."""
     return reduce(lambda a, b: a.unionByName(b), list(parts))
 
 
 def has_rows(name: str, df: DataFrame) -> DataFrame:
+    """One check row: the table's row count, passing when above zero."""
     agg = df.agg(F.count(F.lit(1)).alias("n"))
     return _rows(agg, [("has_rows", name, None, F.col("n"), F.col("observed") > 0)])
 
 
 def not_null(name: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One check row per column: how many values are null, passing at zero."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
     return _rows(agg, [("not_null", name, c, F.col(f"n{i}"), F.col("observed") == 0)
                        for i, c in enumerate(columns)])
 
 
 def unique_key(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One check row: how many key values (nulls ignored) occur in more than one row."""
     filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     repeated = (df.where(filled).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("n")))
@@ -65,6 +69,7 @@ def unique_key(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def references(child_name: str, child: DataFrame, column: str, parent_name: str,
                parent: DataFrame, parent_column: str) -> DataFrame:
+    """One check row: child rows whose non-null key has no parent row (an anti join)."""
     keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     orphans = (child.select(F.col(column).alias("_child_key")).where(F.col("_child_key").isNotNull())
                .join(keys, F.col("_child_key") == F.col("_parent_key"), "left_anti")
@@ -92,6 +97,7 @@ def domain(name: str, df: DataFrame, rules: Sequence[tuple[str, object]]) -> Dat
 
 def freshness(name: str, df: DataFrame, column: str, as_of: str, max_lag_seconds: int,
               epoch_ms: bool = False) -> DataFrame:
+    """One check row: whole seconds from the newest value of ``column`` to ``as_of``."""
     c = F.timestamp_millis(F.col(column)) if epoch_ms else F.col(column).cast("timestamp")
     agg = df.agg(F.max(c).alias("latest"))
     lag = whole_seconds_between(F.col("latest"), F.lit(as_of).cast("timestamp"))

@@ -103,6 +103,7 @@ def rider_cohorts(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def lifetime_rides(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trips per bike, the null bike id a group of its own with 0 rides, as a replaced table."""
     prepare(spark)
     out = out or run_folder(spark, "lifetime_rides")
     table = read_table(spark, root, "trips").groupBy("bikeid").agg(F.count("bikeid").alias("rides"))
@@ -110,6 +111,7 @@ def lifetime_rides(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def city_station_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stations per city, the null city a group of its own with 0 stations, as a replaced table."""
     prepare(spark)
     out = out or run_folder(spark, "city_station_counts")
     table = read_table(spark, root, "stations").groupBy("city").agg(F.count("city").alias("station_count"))

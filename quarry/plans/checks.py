@@ -33,6 +33,7 @@ def _finish(spark: SparkSession, checks: DataFrame, job: str, out: str | None,
 
 def table_row_counts(spark: SparkSession, root: str, tables: Sequence[str] = PROJECT_TABLES,
                      out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Row count of every table; a table is failed when it is empty."""
     prepare(spark)
     checks = q.union_checks(q.has_rows(t, read_table(spark, root, t)) for t in tables)
     return _finish(spark, checks, "table_row_counts", out, raise_on_failure)
@@ -54,6 +55,7 @@ def _by_table(pairs: Sequence[tuple[str, object]]) -> "OrderedDict[str, list]":
 
 def not_null_check(spark: SparkSession, root: str, columns: Sequence[tuple[str, str]] = DEFAULT_NOT_NULL,
                    out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Null counts of columns that must always be filled (empty text is not null)."""
     prepare(spark)
     checks = q.union_checks(q.not_null(t, read_table(spark, root, t), cols)
                             for t, cols in _by_table(columns).items())
@@ -70,6 +72,7 @@ DEFAULT_KEYS = [
 def key_uniqueness_check(spark: SparkSession, root: str,
                          keys: Sequence[tuple[str, list[str]]] = DEFAULT_KEYS,
                          out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Key values held by more than one row, per table and key."""
     prepare(spark)
     checks = q.union_checks(q.unique_key(t, read_table(spark, root, t), k) for t, k in keys)
     return _finish(spark, checks, "key_uniqueness_check", out, raise_on_failure)
@@ -91,6 +94,7 @@ DEFAULT_REFERENCES = [
 def reference_check(spark: SparkSession, root: str,
                     refs: Sequence[tuple[str, str, str, str]] = DEFAULT_REFERENCES,
                     out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Foreign-key values that point to no parent row; null references pass."""
     prepare(spark)
     checks = q.union_checks(
         q.references(child, read_table(spark, root, child), col, parent,
@@ -111,6 +115,7 @@ DEFAULT_DOMAINS = [
 
 def domain_check(spark: SparkSession, root: str, rules: Sequence[tuple] = DEFAULT_DOMAINS,
                  out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Values outside their allowed set or inclusive range; nulls pass."""
     prepare(spark)
     grouped = _by_table([(t, (c, allowed)) for t, c, allowed in rules])
     checks = q.union_checks(q.domain(t, read_table(spark, root, t), r) for t, r in grouped.items())
@@ -128,6 +133,7 @@ def freshness_check(spark: SparkSession, root: str, as_of: str = "2022-01-04 00:
                     max_lag_seconds: int = 7 * 86_400,
                     columns: Sequence[tuple[str, str, bool]] = DEFAULT_FRESHNESS,
                     out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Seconds from each table's newest row to ``as_of``, failed beyond ``max_lag_seconds``."""
     prepare(spark)
     checks = q.union_checks(
         q.freshness(t, read_table(spark, root, t), c, as_of, max_lag_seconds, epoch_ms=ms)
@@ -161,6 +167,7 @@ def sensitive_data_scan(spark: SparkSession, root: str,
                         patterns: Sequence[tuple] = DEFAULT_PATTERNS,
                         tables: Sequence[str] = SENSITIVE_TABLES,
                         out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Values that look like e-mail addresses or secrets in every text column and text struct field."""
     prepare(spark)
     checks = []
     for t in tables:

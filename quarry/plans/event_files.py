@@ -142,6 +142,7 @@ def merge_totals(totals: DataFrame | None, period: DataFrame) -> DataFrame:
 
 
 def totals_view(totals: DataFrame) -> DataFrame:
+    """Totals with the mean length per timed play."""
     return totals.select("user_id", "plays", "total_length",
                          (F.col("total_length") / F.col("timed_plays")).cast("double").alias("mean_length"))
 

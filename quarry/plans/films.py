@@ -66,6 +66,7 @@ def film_cast_rows(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def film_feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per film and special-feature position."""
     prepare(spark)
     return _positions(spark, root, "special_features", "feature")
 

@@ -68,6 +68,7 @@ def users_from_plays(events: DataFrame) -> DataFrame:
 
 
 def songs_from_catalogue(songs: DataFrame) -> DataFrame:
+    """Distinct (song_id, title, artist_id, year, duration) of catalogue rows with a song id."""
     return (songs.where(F.col("song_id").isNotNull())
             .select("song_id", "title", "artist_id", "year", "duration")
             .distinct())
@@ -91,21 +92,25 @@ def time_rows(start_times: DataFrame) -> DataFrame:
 
 
 def user_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension: distinct id, names, gender and level over plays with a numeric user id."""
     prepare(spark)
     return users_from_plays(read_table(spark, root, "play_log"))
 
 
 def song_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension from the catalogue."""
     prepare(spark)
     return songs_from_catalogue(read_table(spark, root, "song_meta"))
 
 
 def artist_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension from the catalogue, bound by field name."""
     prepare(spark)
     return artists_from_catalogue(read_table(spark, root, "song_meta"))
 
 
 def time_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension: every distinct play start time with its calendar parts."""
     prepare(spark)
     plays = song_plays(read_table(spark, root, "play_log"))
     return time_rows(plays.select(from_epoch_ms("ts").alias("start_time")))
@@ -227,6 +232,7 @@ def play_match_rate(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- lake
 
 def lake_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays matched to songs by title and to artists by name, with year and month."""
     plays = play_rows(events).where(F.col("user_id").isNotNull())
     by_title = songs.select(F.col("title").alias("_title"), "song_id")
     by_name = songs.select(F.col("artist_id"), F.col("artist_name").alias("_artist")).distinct()

@@ -110,11 +110,13 @@ def revenue_by_day_rating(spark: SparkSession, root: str, place: str,
 
 
 def revenue_top_day_rating_city(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 richest (day of month, film rating, customer city) groups."""
     prepare(spark)
     return revenue_by_day_rating(spark, root, "city")
 
 
 def revenue_slice_rating(spark: SparkSession, root: str, rating: str = "PG-13") -> DataFrame:
+    """The cube sliced to one film rating, by day of month and customer city."""
     prepare(spark)
     return revenue_by_day_rating(spark, root, "city", ratings=[rating])
 
@@ -124,17 +126,20 @@ DICE_CITIES = ["Jomarquen", "Mone", "Yujosten", "Ravsa", "Orwi", "Paduha", "Jozu
 
 
 def revenue_dice(spark: SparkSession, root: str, cities: list[str] | None = None) -> DataFrame:
+    """The cube diced to chosen ratings, days of month and customer cities."""
     prepare(spark)
     return revenue_by_day_rating(spark, root, "city", ratings=["PG-13", "PG"], days=[1, 15, 30],
                                  places=cities if cities is not None else DICE_CITIES)
 
 
 def revenue_rollup_country(spark: SparkSession, root: str) -> DataFrame:
+    """The cube rolled up from customer city to customer country."""
     prepare(spark)
     return revenue_by_day_rating(spark, root, "country")
 
 
 def revenue_drilldown_district(spark: SparkSession, root: str) -> DataFrame:
+    """The cube drilled down from customer city to customer district."""
     prepare(spark)
     return revenue_by_day_rating(spark, root, "district")
 
@@ -142,6 +147,7 @@ def revenue_drilldown_district(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- rankings
 
 def top_districts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The districts with the most renter addresses."""
     prepare(spark)
     renter = read_table(spark, root, "renter")
     return (renter.select(F.col("address.district").alias("district"))
@@ -151,12 +157,14 @@ def top_districts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def top_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The film titles that earned the most, films sharing a title pooled."""
     prepare(spark)
     return (sales(spark, root).groupBy("title").agg(_revenue())
             .orderBy(F.col("revenue").desc(), F.col("title").asc_nulls_first()).limit(k))
 
 
 def top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The renter cities that paid the most."""
     prepare(spark)
     pay = distinct_payments(read_table(spark, root, "payment"))
     renter = read_table(spark, root, "renter").select("customer_id", F.col("address.city").alias("city"))
@@ -165,6 +173,7 @@ def top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per calendar month number, years pooled, in month order."""
     prepare(spark)
     pay = distinct_payments(read_table(spark, root, "payment")).where(F.col("payment_date").isNotNull())
     return (pay.groupBy(F.month("payment_date").cast("int").alias("month")).agg(_revenue())
@@ -172,6 +181,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_city_month_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The first rows of revenue per (film title, renter city, month), by month then revenue."""
     prepare(spark)
     rows = sales(spark, root, film=True, renter=True).select(
         "title", "city", F.month("payment_date").cast("int").alias("month"), "amount")
@@ -182,6 +192,7 @@ def title_city_month_revenue(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales per film category, largest first."""
     prepare(spark)
     return (sales(spark, root).groupBy("category").agg(_revenue().alias("total_sales"))
             .orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_first()))
@@ -216,6 +227,7 @@ def big_spenders(spark: SparkSession, root: str, threshold: str = "10.00") -> Da
 # ---------------------------------------------------------------- listings
 
 def customer_list(spark: SparkSession, root: str) -> DataFrame:
+    """Renter listing: full name, address, phone, city, country, activity note and store."""
     prepare(spark)
     r = read_table(spark, root, "renter")
     return r.select(
@@ -228,6 +240,7 @@ def customer_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staff_list(spark: SparkSession, root: str) -> DataFrame:
+    """Staff listing: full name, address, phone, city, country and store."""
     prepare(spark)
     s = read_table(spark, root, "staff")
     return s.select(
@@ -246,6 +259,7 @@ def _open_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each copy with whether it is in stock, that is, not out on an open rental."""
     prepare(spark)
     inv = read_table(spark, root, "inventory").select("inventory_id", "film_id", "store_id")
     out = _open_copies(spark, root).withColumn("_out", F.lit(True))
@@ -254,6 +268,7 @@ def stock_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copies_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Per film and store, copies available and copies out."""
     prepare(spark)
     status = stock_status(spark, root)
     return status.groupBy("film_id", "store_id").agg(

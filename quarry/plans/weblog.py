@@ -39,12 +39,14 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_hosts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The hosts with the most parsed requests, ties by host."""
     prepare(spark)
     return (_parsed(spark, root).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
             .orderBy(F.col("requests").desc(), F.col("host").asc()).limit(k))
 
 
 def top_endpoints(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The endpoints with the most parsed requests, ties by endpoint."""
     prepare(spark)
     return (_parsed(spark, root).groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
             .orderBy(F.col("requests").desc(), F.col("endpoint").asc()).limit(k))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), max_records_per_file: int | None = None,
                   dynamic_overwrite: bool = False) -> None:
+    """Write ``df`` as Parquet, optionally partitioned, capped per file, or overwriting only its partitions."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

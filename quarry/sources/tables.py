@@ -106,6 +106,7 @@ def schema(name: str) -> T.StructType:
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives in data-set folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
