@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import read_back, replace_table, replace_tables, write_parquet
+from quarry.sources.sinks import cluster_for_write, read_back, replace_table, replace_tables, write_parquet
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,9 +39,9 @@ def load_months(spark: SparkSession, trips: DataFrame, target: str, first: str,
     rows = (trips.where((F.col("start_time") >= F.lit(lo)) & (F.col("start_time") < F.lit(hi)))
             .withColumn("year", F.year("start_time").cast("int"))
             .withColumn("month", F.month("start_time").cast("int")))
-    # Range-cluster on time so each task writes one or two month folders and a
-    # busy month is still spread over several tasks.
-    write_parquet(rows.repartitionByRange("year", "month", "start_time"), target, mode="overwrite",
+    # Cluster on the month so each task writes few month folders and a busy
+    # month is still spread over several tasks.
+    write_parquet(cluster_for_write(rows, ["year", "month"]), target, mode="overwrite",
                   partition_by=("year", "month"), dynamic_overwrite=True)
 
 

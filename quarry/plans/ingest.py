@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.plans.event_files import clean_strings
 from quarry.session import prepare, run_folder
 from quarry.sources.files import load_json_by_name, read_tree
-from quarry.sources.sinks import replace_table, write_parquet
+from quarry.sources.sinks import cluster_for_write, replace_table, write_parquet
 from quarry.sources.tables import SCHEMAS, spread
 
 
@@ -95,9 +95,7 @@ def load_periods(spark: SparkSession, template: str, first: str, last: str, targ
         parts = {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)}
         placed = rows.select("*", *[parts[k].cast("int").alias(k) for k in keys]).where(
             F.col("year").isNotNull())
-        # Spread each period over its days so a busy month is written by several tasks.
-        write_parquet(placed.repartition(*keys, F.dayofmonth(ts)), target, partition_by=keys,
-                      dynamic_overwrite=True)
+        write_parquet(cluster_for_write(placed, keys), target, partition_by=keys, dynamic_overwrite=True)
     stored_schema = schema + "".join(f", {k} int" for k in keys)
     if not existing_paths(spark, [target]):
         return spark.createDataFrame([], stored_schema)

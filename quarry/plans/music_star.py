@@ -27,7 +27,7 @@ from quarry.functions.time import date_parts, from_epoch_ms
 from quarry.operators.keyed import first_per_key
 from quarry.operators.keys import unique_ids
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import replace_table, replace_tables
+from quarry.sources.sinks import cluster_for_write, replace_table, replace_tables
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -251,21 +251,23 @@ def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     fact = unique_ids(lake_fact(events, songs), "songplay_id").select(
         *FACT_COLUMNS, "year", "month")
-    # Cluster by day: each task writes into one or two month folders, and a busy
-    # month is still spread over as many tasks as it has days. Hashing needs no
-    # sampling pass, which for a range partitioning would run the join twice.
-    fact = fact.repartition("year", "month", F.dayofmonth("start_time"))
+    # Cluster by day with a salt: each task writes into few month folders, and a
+    # busy day is still split over several tasks. No sampling pass is needed,
+    # which for a range partitioning would run the join twice.
+    fact = cluster_for_write(fact, ["year", "month", F.dayofmonth("start_time")])
     cores = spark.sparkContext.defaultParallelism
     written = replace_tables(spark, {
         # Explicit writer counts so adaptive execution does not merge a small
-        # table into one task that would then create every folder by itself.
-        "songs": (songs_from_catalogue(songs).repartition(cores, "year", "artist_id"), f"{out}/songs"),
+        # table into one task that would then create every folder by itself;
+        # range partitioning splits an artist with many songs over several tasks.
+        "songs": (songs_from_catalogue(songs).repartitionByRange(cores, "year", "artist_id", "song_id"),
+                  f"{out}/songs"),
         "artists": (artists_from_catalogue(songs), f"{out}/artists"),
         "users": (users_from_plays(events), f"{out}/users"),
         "songplays": (fact, f"{out}/songplays"),
     }, partition_by={"songs": ("year", "artist_id"), "songplays": ("year", "month")})
     plays = written["songplays"]
-    time = time_rows(plays).repartition(cores, "year", "month")
+    time = time_rows(plays).repartitionByRange(cores, "year", "month", "start_time")
     replace_table(spark, time, f"{out}/time", ("year", "month"))
     return plays
 

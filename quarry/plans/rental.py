@@ -2,9 +2,10 @@
 
 Sales are payments joined to rentals, copies, films, stores and renters.
 Payments and rentals grow with the business and are joined with a shuffle
-on ``rental_id``; the payments are first hash-partitioned on ``rental_id``
-and de-duplicated inside those partitions, so the de-duplication and the
-join share one exchange of the payment table. Copies, films and stores are
+on ``rental_id``; payments are de-duplicated first with map-side partial
+aggregation, so repeated loads of one payment collapse before any shuffle.
+Rentals are enriched with their copy, film and store before they meet the
+payments, so filters on those attributes shrink the join. Copies, films and stores are
 reference tables of bounded size per business; adaptive execution
 broadcasts them when they are small at run time and falls back to a
 sort-merge join when they are not.
@@ -27,15 +28,13 @@ from quarry.sources.tables import read_table
 MONEY = "decimal(28,2)"
 
 
-def distinct_payments(payment: DataFrame, by_rental: bool = False) -> DataFrame:
+def distinct_payments(payment: DataFrame) -> DataFrame:
     """Payments with whole-row repeats counted once.
 
-    With ``by_rental`` the rows are hash-partitioned on ``rental_id`` first;
-    repeats are identical rows, so they meet in one partition, and a
-    following join on ``rental_id`` reuses that partitioning.
+    The de-duplication is an aggregate over all columns that combines
+    map-side, so a payment loaded many times is collapsed inside every task
+    before the shuffle and never crowds one task.
     """
-    if by_rental:
-        payment = payment.repartition("rental_id")
     return payment.dropDuplicates()
 
 
@@ -47,7 +46,7 @@ def sales(spark: SparkSession, root: str, film: bool = True, store: bool = False
     plus rating, title, category (film), store_city, store_country (store) and
     city, district, country (renter).
     """
-    pay = distinct_payments(read_table(spark, root, "payment"), by_rental=True).select(
+    pay = distinct_payments(read_table(spark, root, "payment")).select(
         "payment_id", "customer_id", "rental_id", "amount", "payment_date")
     # Rentals are enriched with their copy, film and store first, so filters on
     # film or store attributes shrink the rental side before it meets payments.

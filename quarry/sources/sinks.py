@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -67,3 +68,17 @@ def replace_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         return dict(pool.map(one, tables.items()))
+
+
+def cluster_for_write(df: DataFrame, keys: Sequence[str | Column], spread: int = 8) -> DataFrame:
+    """Cluster rows on partition ``keys`` before a partitioned write, splitting hot values.
+
+    Rows are hash-partitioned on the keys plus a salt taken from a hash of
+    the row's own values, so each writer task holds few partition values,
+    and a value holding a large share of the rows is still split over up to
+    ``spread`` tasks. The salt is a pure function of the row, so a retried
+    task sends every row where the first attempt did; unlike a range
+    partitioning, no sampling pass re-reads the input.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(*keys, salt)
