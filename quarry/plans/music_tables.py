@@ -52,8 +52,13 @@ def load_query_table(target: DataFrame | None, batch: DataFrame, key: Sequence[s
 
 def write_query_table(spark: SparkSession, table: DataFrame, path: str,
                       partition_key: Sequence[str], clustering: Sequence[str]) -> DataFrame:
-    """Write range-partitioned on the partition key, sorted by key then clustering columns."""
-    laid = (table.repartitionByRange(*partition_key)
+    """Write range-partitioned and sorted on the partition key, then the clustering columns.
+
+    Ranging on the clustering columns too lets a partition key with very many
+    rows span several files instead of one task; each file still covers one
+    contiguous key range, so a lookup reads only the files whose range holds it.
+    """
+    laid = (table.repartitionByRange(*partition_key, *clustering)
             .sortWithinPartitions(*partition_key, *clustering))
     write_parquet(laid, path)
     return read_back(spark, path, table)
