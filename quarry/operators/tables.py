@@ -88,3 +88,26 @@ def null_deleted_references(child: DataFrame, column: str, deleted: DataFrame, k
     return joined.select(*[
         F.when(F.col("_gone").isNotNull(), F.lit(None).cast(child.schema[c].dataType))
         .otherwise(F.col(c)).alias(c) if c == column else F.col(c) for c in child.columns])
+
+
+def delete_restrictions(requests: DataFrame, key: str,
+                        children: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For each key proposed for deletion, the child rows still referring to it.
+
+    ``children`` maps a name to (child table, referring column). Each child is
+    reduced to one count per referenced key (map-side partial aggregation, so
+    a key referred to by most rows costs no more than any other) and joined
+    to the requested keys. Returns the key, one ``<name>_refs`` count per child
+    and ``blocked``: true when any reference remains (on delete restrict).
+    """
+    out = requests.select(key).distinct()
+    counts = []
+    for name, (child, column) in children.items():
+        refs = (child.where(F.col(column).isNotNull())
+                .groupBy(F.col(column).alias(key)).agg(F.count(F.lit(1)).alias(f"{name}_refs")))
+        out = out.join(refs, key, "left")
+        counts.append(F.coalesce(F.col(f"{name}_refs"), F.lit(0)).alias(f"{name}_refs"))
+    blocked = F.lit(False)
+    for c in counts:
+        blocked = blocked | (c > 0)
+    return out.select(key, *counts, blocked.alias("blocked"))

@@ -220,3 +220,12 @@ def test_period_loads_replace_only_their_periods(spark, tmp_path):
     assert sorted((r.trip_id, r.month) for r in again.collect()) == [(1, 1), (2, 2), (4, 3)]
     twice = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema, "start_time")
     assert sorted(r.trip_id for r in twice.collect()) == [1, 2, 4]
+
+
+def test_delete_restrictions_count_remaining_references(spark):
+    requests = spark.createDataFrame([(1,), (2,), (3,), (3,)], "store_id int")
+    inventory = spark.createDataFrame([(10, 1), (11, 1), (12, None), (13, 2)], "inventory_id int, store_id int")
+    staff = spark.createDataFrame([(5, 2)], "staff_id int, store_id int")
+    got = {r.store_id: (r.inventory_refs, r.staff_refs, r.blocked) for r in tables.delete_restrictions(
+        requests, "store_id", {"inventory": (inventory, "store_id"), "staff": (staff, "store_id")}).collect()}
+    assert got == {1: (2, 0, True), 2: (1, 1, True), 3: (0, 0, False)}
