@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import os
 
 import pyarrow.parquet as pq
@@ -221,12 +223,16 @@ def test_lake_star_folders(spark, sf0001, out):
 # ---------------------------------------------------------------- plan shape
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     trips = read_table(spark, sf001, "trips").where(F.col("start_time") >= F.lit("2019-06-01").cast("timestamp"))
-    plan = trips.select("bikeid")._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(trips.select("bikeid"))
     assert "PushedFilters: [IsNotNull(start_time), GreaterThanOrEqual(start_time" in plan
     districts = rental.top_districts(spark, sf001)
     assert "ReadSchema: struct<address:struct<district:string>>" in _plan(districts)
