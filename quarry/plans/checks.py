@@ -171,7 +171,10 @@ def sensitive_data_scan(spark: SparkSession, root: str,
     prepare(spark)
     checks = []
     for t in tables:
-        df = spread(read_table(spark, root, t))
+        table = read_table(spark, root, t)
+        # Only text columns (and structs holding text) are scanned; project them before spreading.
+        scanned = sorted({label.split(".")[0] for label, _ in text_columns(table)})
+        df = spread(table.select(*scanned))
         checks.append(q.sensitive(t, df, text_columns(df), patterns))
     return _finish(spark, q.union_checks(checks), "sensitive_data_scan", out, raise_on_failure)
 
