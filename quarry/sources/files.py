@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.tables import spread
+
 # ---------------------------------------------------------------- JSON
 
 
@@ -116,11 +118,7 @@ def load_compressed(spark: SparkSession, prefix: str, schema: str | T.StructType
     A gzip file cannot be split, so one large file arrives as one partition;
     it is then spread over the cluster's cores before any further work.
     """
-    df = read_csv_typed(spark, prefix + "*", schema, sep=delimiter, header=header)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spread(read_csv_typed(spark, prefix + "*", schema, sep=delimiter, header=header))
 
 
 def array_literal(text: Column) -> Column:
