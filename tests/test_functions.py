@@ -90,3 +90,61 @@ def test_terms_and_tags(spark):
     tags = {(r.word, r.tag) for r in tag_words(docs).where(F.col("tag").isNotNull()).collect()}
     assert tags == {("Anna", "NNP"), ("Paris", "NNP"), ("Smiths", "NNPS"), ("NASA", "NNP"),
                     ("Bob", "NNP")}
+
+
+def _python_proper_nouns(texts):
+    """The tagging rules of the proper-noun job, applied token by token in plain Python."""
+    import collections
+    import re
+    import unicodedata
+
+    from quarry.plans.text import FUNCTION_WORDS
+
+    white = re.compile(r"[\s\x0b\x85\xa0  -     　]+")
+
+    def edge(ch):
+        return unicodedata.category(ch)[0] in "PS"
+
+    def strip(tok):
+        start, end = 0, len(tok)
+        while start < end and edge(tok[start]):
+            start += 1
+        while end > start and edge(tok[end - 1]):
+            end -= 1
+        return tok[start:end] if start < end else ""
+
+    def capitalised(w):
+        return (len(w) >= 1 and unicodedata.category(w[0]) == "Lu"
+                and all(unicodedata.category(c) in ("Ll",) or unicodedata.category(c).startswith("M")
+                        or c in "'’-" for c in w[1:]))
+
+    def acronym(w):
+        return len(w) >= 2 and all(unicodedata.category(c) == "Lu" for c in w)
+
+    sentence_end = re.compile(r"[.!?][\"'’”)\]]*$")
+    counts = collections.Counter()
+    for text in texts:
+        toks = [t for t in white.split(text or "")]
+        for i, tok in enumerate(toks):
+            if tok == "":
+                continue
+            prev = next((toks[j] for j in range(i - 1, -1, -1) if toks[j] != ""), None)
+            opens = prev is None or bool(sentence_end.search(prev))
+            word = strip(tok)
+            if not word or not any(unicodedata.category(c) == "Lu" for c in tok):
+                continue
+            proper = (capitalised(word) and word not in FUNCTION_WORDS and not opens) or acronym(word)
+            if not proper:
+                continue
+            after_the = prev is not None and strip(prev).lower() == "the"
+            plural = after_the and len(word) > 3 and word.endswith("s") and not word.endswith("ss")
+            counts[(word, "NNPS" if plural else "NNP")] += 1
+    return counts
+
+
+def test_proper_noun_counts_match_plain_python(spark, sf0001):
+    from quarry.plans.text import proper_noun_count
+    from quarry.sources.tables import read_table
+    texts = [r.text for r in read_table(spark, sf0001, "documents").select("text").collect()]
+    got = {(r.word, r.tag): r.occurrences for r in proper_noun_count(spark, sf0001).collect()}
+    assert got == dict(_python_proper_nouns(texts))
