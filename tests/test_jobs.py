@@ -290,3 +290,18 @@ def test_streams_over_an_empty_arrival_folder(spark, sf0001, tmp_path):
     assert counts.count() == 0
     with pytest.raises(CheckFailed):
         streaming.hourly_play_load(spark, sf0001, out=str(tmp_path / "o2"), source=str(source / "*"))
+
+
+def test_cube_is_one_pass(spark, sf001):
+    # All groupings come from one expansion of the joined sales, not four joins.
+    plan = _plan(rental.revenue_cube_month_country(spark, sf001))
+    assert plan.count("Expand") >= 1 and "Union" not in plan
+
+
+def test_running_counts_never_window_over_a_user_alone(spark, sf001):
+    plan = _plan(clickstream.downgrade_phases(spark, sf001))
+    # The row-level window is keyed by user and time slice; only the small per-slice
+    # carry table is windowed by user.
+    row_level = [line for line in plan.splitlines()
+                 if "windowspecdefinition(" in line and "ts#" in line]
+    assert row_level and all("_kv1" in line for line in row_level)
