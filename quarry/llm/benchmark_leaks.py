@@ -29,7 +29,7 @@ from quarry.session import prepare
 from quarry.sources.tables import table_path
 
 ITEMS = 10_000
-RANK, POWER_STEPS = 256, 2
+RANK, POWER_STEPS = 128, 2
 WINDOW, STRIDE = 32, 16
 #: A candidate is close to a passage, and its own vector isn't much shorter than the passage's.
 LEAST_COSINE, LEAST_WEIGHT, LEAST_TERMS = 0.5, 0.4, 2
@@ -39,7 +39,7 @@ NEARLY_ALL, PARAPHRASE, ANSWER_WORDS = 0.8, 0.6, 5
 
 
 class Space(NamedTuple):
-    """Terms in order with their weights and latent vectors; passages' latent vectors, ids and words."""
+    """Terms in order with their weighted latent vectors and weights; passages' latent vectors, ids and words."""
     terms: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
@@ -126,7 +126,7 @@ def build_space(items: DataFrame, docs: DataFrame) -> Space | None:
     np.add.at(latent, row, vectors[term] * value[:, None].astype(np.float32))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
     lengths = np.sqrt([(weights[np.searchsorted(terms, np.unique(words.hash[words.text == i]))] ** 2).sum() for i in range(len(rows))])
-    return Space(terms, vectors, weights.astype(np.float32), latent, lengths, [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))])
+    return Space(terms, vectors * weights[:, None].astype(np.float32), weights.astype(np.float32), latent, lengths, [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))])
 
 
 def common_length(item: np.ndarray, text: np.ndarray) -> int:
@@ -163,19 +163,16 @@ def candidates(words: Words, starts: np.ndarray, space: Space) -> Iterator[tuple
     pairs = np.unique(key * len(space.terms) + term)
     terms = pairs % len(space.terms)
     windows, first, n = np.unique(pairs // len(space.terms), return_index=True, return_counts=True)
-    for low in range(0, len(windows), 8192):
-        chosen = np.arange(low, min(low + 8192, len(windows)))
-        chosen = chosen[n[chosen] >= LEAST_TERMS]
-        if not len(chosen):
-            continue
-        entries = np.concatenate([np.arange(first[c], first[c] + n[c]) for c in chosen])
-        begins = np.cumsum(n[chosen]) - n[chosen]
-        used = terms[entries]
-        latent = np.add.reduceat(space.vectors[used] * space.weights[used, None], begins)
+    weight = np.sqrt(np.add.reduceat(space.weights[terms] ** 2, first)) if len(first) else np.zeros(0)
+    usable = np.flatnonzero((n >= LEAST_TERMS) & (weight >= LEAST_WEIGHT * space.lengths.min()))
+    # Windows with equally many terms are summed together.
+    usable = usable[np.argsort(n[usable], kind="stable")]
+    cuts = np.flatnonzero(np.diff(n[usable])) + 1
+    for chosen in (part[i:i + 4096] for part in np.split(usable, cuts) for i in range(0, len(part), 4096)):
+        latent = space.vectors[terms[first[chosen, None] + np.arange(n[chosen[0]])]].sum(1)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
         cosine = latent @ space.items.T
-        weight = np.sqrt(np.add.reduceat(space.weights[used] ** 2, begins))
-        close = (cosine >= LEAST_COSINE) & (weight[:, None] >= LEAST_WEIGHT * space.lengths)
+        close = (cosine >= LEAST_COSINE) & (weight[chosen, None] >= LEAST_WEIGHT * space.lengths)
         for w, item in zip(*np.nonzero(close), strict=True):
             window = int(windows[chosen[w]])
             yield window // most, window % most * STRIDE, int(item), float(cosine[w, item])
