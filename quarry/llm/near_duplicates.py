@@ -42,6 +42,8 @@ TOLERANCE = 1e-5
 STEP = 24
 CHUNK = 1024
 SLAB = 4096
+#: 16 million bits make a table of 2 MB.
+FILTER_BITS = 1 << 24
 
 _numbers = mix(np.arange(1, 2 * BANDS * BAND_VALUES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 MASKS, FACTORS = _numbers[0], _numbers[1] | np.uint32(1)
@@ -160,6 +162,21 @@ def compare(left: pd.DataFrame, right: pd.DataFrame, similarity: float, toleranc
     return pd.DataFrame({"node": ids, "links": np.bincount(place, minlength=len(ids)), "root": ids[root]})
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` may be in ``ids``, and few others, so that the join that follows moves few texts.
+
+    Ids are hashed into a bitmap of ``FILTER_BITS``, whatever their number.
+    """
+    def place(df: DataFrame) -> DataFrame:
+        return df.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+
+    bitmap = place(ids).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    asked = place(rows).withColumns({"bucket": F.bitmap_bucket_number("at"), "bit": F.bitmap_bit_position("at")})
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.pmod("bit", F.lit(8)).cast("int")) == 1
+    return asked.join(F.broadcast(bitmap), "bucket").filter(is_set).select(rows.columns)
+
+
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per document: ``class_id``, the least id among all that links connect; ``copy_of``, the least id
     with the same shingles; and ``n_links``, the number of different texts that are similar to its own."""
@@ -174,7 +191,9 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     units = max(8, cells.count() // CHUNK)
     members = cells.join(sizes, "cell").join(found.select(F.col("row").alias("node"), "doc_id", "checksum", "values"), "node")
-    with_text = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
+    members = written(members, "members")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    with_text = possibly_among(texts, members).join(members, "doc_id")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
