@@ -162,13 +162,13 @@ def compare(left: pd.DataFrame, right: pd.DataFrame, similarity: float, toleranc
     return pd.DataFrame({"node": ids, "links": np.bincount(place, minlength=len(ids)), "root": ids[root]})
 
 
-def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` whose ``doc_id`` may be in ``ids``, and few others, so that the join that follows moves few texts.
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` may be in ``ids``, and few others, so that the join that follows moves few rows.
 
     Ids are hashed into a bitmap of ``FILTER_BITS``, whatever their number.
     """
     def place(df: DataFrame) -> DataFrame:
-        return df.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+        return df.withColumn("at", F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
 
     bitmap = place(ids).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     asked = place(rows).withColumns({"bucket": F.bitmap_bucket_number("at"), "bit": F.bitmap_bit_position("at")})
@@ -185,7 +185,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance
     nodes = found.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
     keys = nodes.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    cells = components(keys.join(shared, "band").selectExpr("node as a", "first as b"))
+    shared = written(shared, "shared_bands")
+    cells = components(possibly_among(keys, shared, "band").join(shared, "band").selectExpr("node as a", "first as b"))
     cells = written(cells.union(cells.select("root", "root").distinct()).toDF("node", "cell"), "cells")
 
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
@@ -193,7 +194,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance
     members = cells.join(sizes, "cell").join(found.select(F.col("row").alias("node"), "doc_id", "checksum", "values"), "node")
     members = written(members, "members")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with_text = possibly_among(texts, members).join(members, "doc_id")
+    with_text = possibly_among(texts, members, "doc_id").join(members, "doc_id")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
