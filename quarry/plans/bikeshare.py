@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import cluster_for_write, read_back, replace_table, replace_tables, write_parquet
+from quarry.sources.sinks import clear_empty_partitions, cluster_for_write, read_back, replace_table, replace_tables, write_parquet
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,16 +33,20 @@ def load_months(spark: SparkSession, trips: DataFrame, target: str, first: str,
     """Load the trips of months ``first``..``last`` (``yyyy-MM``) into ``target``.
 
     One pruned scan feeds a dynamic partition overwrite: the months loaded
-    replace their own year/month folders and no other.
+    replace their own year/month folders and no other. A month that has no
+    trips any more ends up empty.
     """
     lo, hi = _month_start(first), _next_month(_month_start(last))
     rows = (trips.where((F.col("start_time") >= F.lit(lo)) & (F.col("start_time") < F.lit(hi)))
             .withColumn("year", F.year("start_time").cast("int"))
             .withColumn("month", F.month("start_time").cast("int")))
-    # Cluster on the month so each task writes few month folders and a busy
-    # month is still spread over several tasks.
     write_parquet(cluster_for_write(rows, ["year", "month"]), target, mode="overwrite",
                   partition_by=("year", "month"), dynamic_overwrite=True)
+    months = []
+    while lo < hi:
+        months.append({"year": lo.year, "month": lo.month})
+        lo = _next_month(lo)
+    clear_empty_partitions(spark, rows, target, months)
 
 
 def monthly_trip_load(spark: SparkSession, root: str, out: str | None = None,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.plans.event_files import clean_strings
 from quarry.session import prepare, run_folder
 from quarry.sources.files import load_json_by_name, read_tree
-from quarry.sources.sinks import cluster_for_write, replace_table, write_parquet
+from quarry.sources.sinks import clear_empty_partitions, cluster_for_write, replace_table, write_parquet
 from quarry.sources.tables import SCHEMAS, spread
 
 
@@ -43,15 +43,15 @@ def ingest_song_json(spark: SparkSession, source: str, out: str | None = None,
 
 # ---------------------------------------------------------------- dated slices
 
-def period_paths(template: str, first: _dt.date, last: _dt.date, grain: str = "month") -> list[str]:
-    """Source paths of every period from ``first`` to ``last``.
+def period_paths(template: str, first: _dt.date, last: _dt.date, grain: str = "month") -> dict[_dt.date, str]:
+    """The source path of every period from ``first`` to ``last``, by the period's first day.
 
     ``template`` is formatted with ``year``, ``month`` and ``day`` (integers),
     so both unpadded (``{month}``) and padded (``{month:02d}``) layouts work.
     """
-    paths, current = [], first.replace(day=1) if grain == "month" else first
+    paths, current = {}, first.replace(day=1) if grain == "month" else first
     while current <= last:
-        paths.append(template.format(year=current.year, month=current.month, day=current.day))
+        paths[current] = template.format(year=current.year, month=current.month, day=current.day)
         if grain == "month":
             current = _dt.date(current.year + current.month // 12, current.month % 12 + 1, 1)
         else:
@@ -72,30 +72,28 @@ def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def load_periods(spark: SparkSession, template: str, first: str, last: str, target: str,
-                 schema: str, time_column: str, grain: str = "month", fmt: str = "json",
-                 epoch_ms: bool = False) -> DataFrame:
+                 schema: str, grain: str = "month", fmt: str = "json") -> DataFrame:
     """Load the dated source slices from ``first`` to ``last`` into a period-partitioned table.
 
-    All slices are read in one scan (missing slices are skipped); rows are
-    placed by the period of ``time_column`` and written with dynamic
-    partition overwrite, so a rerun or a backfill replaces exactly the
-    periods it loads and leaves the others alone. One period is a load with
-    ``first == last``.
+    Rows belong to the period of the slice they arrived in, whatever times they
+    hold. A rerun or a backfill so replaces exactly the periods it loads; a
+    period whose slice is missing or empty ends up empty. One period is a load
+    with ``first == last``.
     """
     prepare(spark)
     keys = ["year", "month", "day"] if grain == "day" else ["year", "month"]
-    paths = existing_paths(spark, period_paths(template, _dt.date.fromisoformat(first),
-                                               _dt.date.fromisoformat(last), grain))
-    if paths:
-        if fmt == "json":
-            rows = load_json_by_name(spark, paths, schema)
-        else:
-            rows = spark.read.schema(schema).format(fmt).option("header", "true").load(paths)
-        ts = F.timestamp_millis(F.col(time_column)) if epoch_ms else F.col(time_column)
-        parts = {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)}
-        placed = rows.select("*", *[parts[k].cast("int").alias(k) for k in keys]).where(
-            F.col("year").isNotNull())
+    slices = period_paths(template, _dt.date.fromisoformat(first), _dt.date.fromisoformat(last), grain)
+    there = set(existing_paths(spark, list(slices.values())))
+    placed = spark.createDataFrame([], schema + "".join(f", {k} int" for k in keys))
+    for period, path in slices.items():
+        if path in there:
+            rows = (load_json_by_name(spark, [path], schema) if fmt == "json"
+                    else spark.read.schema(schema).format(fmt).option("header", "true").load(path))
+            placed = placed.union(rows.select("*", *[F.lit(getattr(period, k)).alias(k) for k in keys]))
+    if there:
         write_parquet(cluster_for_write(placed, keys), target, partition_by=keys, dynamic_overwrite=True)
+    if existing_paths(spark, [target]):
+        clear_empty_partitions(spark, placed, target, [{k: getattr(p, k) for k in keys} for p in slices])
     stored_schema = schema + "".join(f", {k} int" for k in keys)
     if not existing_paths(spark, [target]):
         return spark.createDataFrame([], stored_schema)

@@ -115,7 +115,8 @@ def colocate_by_order_key(spark: SparkSession, root: str, out: str, buckets: int
 
     def write(layout):
         df, key, date, name, folder = layout
-        (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(date)
+        # Dealt out like the buckets, so that each bucket is one file.
+        (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(date)
          .option("path", f"{out}/{folder}").saveAsTable(name))
         return name
 

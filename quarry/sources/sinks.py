@@ -70,15 +70,28 @@ def replace_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]
         return dict(pool.map(one, tables.items()))
 
 
-def cluster_for_write(df: DataFrame, keys: Sequence[str | Column], spread: int = 8) -> DataFrame:
-    """Cluster rows on partition ``keys`` before a partitioned write, splitting hot values.
-
-    Rows are hash-partitioned on the keys plus a salt taken from a hash of
-    the row's own values, so each writer task holds few partition values,
-    and a value holding a large share of the rows is still split over up to
-    ``spread`` tasks. The salt is a pure function of the row, so a retried
-    task sends every row where the first attempt did; unlike a range
-    partitioning, no sampling pass re-reads the input.
+def cluster_for_write(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Cluster rows on partition ``keys`` before a partitioned write.
+
+    Adaptive execution sizes the writer tasks: it splits a value that holds
+    much of the data into as many tasks as its size asks for, and lets small
+    values share one.
+    """
+    names = [k if isinstance(k, str) else f"_cluster_{i}" for i, k in enumerate(keys)]
+    made = {n: k for n, k in zip(names, keys, strict=True) if not isinstance(k, str)}
+    return df.withColumns(made).hint("rebalance", *[F.col(n) for n in names]).drop(*made)
+
+
+def clear_empty_partitions(spark: SparkSession, loaded: DataFrame, target: str, partitions: Sequence[dict[str, int]]) -> None:
+    """Empty those of the ``partitions`` of ``target`` that ``loaded`` has no rows for.
+
+    A dynamic partition overwrite leaves such partitions as they were.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(*keys, salt)
+    if not partitions:
+        return
+    keys = list(partitions[0])
+    filled = {tuple(row) for row in loaded.select(*keys).distinct().collect()}
+    for partition in partitions:
+        if tuple(partition.values()) not in filled:
+            folder = "/".join([target, *(f"{k}={v}" for k, v in partition.items())])
+            loaded.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)

@@ -212,13 +212,13 @@ def test_period_loads_replace_only_their_periods(spark, tmp_path):
     template = str(tmp_path / "src" / "{year}" / "{month}" / "trips.json")
     target = str(tmp_path / "target")
     schema = "trip_id bigint, start_time timestamp"
-    first = load_periods(spark, template, "2019-01-01", "2019-04-30", target, schema, "start_time")
+    first = load_periods(spark, template, "2019-01-01", "2019-04-30", target, schema)
     assert sorted(r.trip_id for r in first.collect()) == [1, 2, 3, 4]
     # February is re-delivered with one trip fewer; a rerun of February replaces only February.
     write_month(2, [{"trip_id": 2, "start_time": "2019-02-05 10:00:00"}])
-    again = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema, "start_time")
+    again = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema)
     assert sorted((r.trip_id, r.month) for r in again.collect()) == [(1, 1), (2, 2), (4, 3)]
-    twice = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema, "start_time")
+    twice = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema)
     assert sorted(r.trip_id for r in twice.collect()) == [1, 2, 4]
 
 
@@ -229,3 +229,28 @@ def test_delete_restrictions_count_remaining_references(spark):
     got = {r.store_id: (r.inventory_refs, r.staff_refs, r.blocked) for r in tables.delete_restrictions(
         requests, "store_id", {"inventory": (inventory, "store_id"), "staff": (staff, "store_id")}).collect()}
     assert got == {1: (2, 0, True), 2: (1, 1, True), 3: (0, 0, False)}
+
+
+def test_dated_load_keeps_misfiled_rows_and_clears_emptied_slices(spark, out):
+    from quarry.plans.ingest import load_periods
+
+    template, target, schema = out + "/in/{year}/{month}", f"{out}/table", "trip_id long, start_time timestamp"
+    def deliver(month, rows):
+        spark.createDataFrame(rows, "trip_id long, start_time string").write.mode("overwrite").json(f"{out}/in/2019/{month}")
+    deliver(1, [(1, "2019-01-05T00:00:00Z"), (2, "2019-01-06T00:00:00Z")])
+    deliver(2, [(3, "2019-01-31T00:00:00Z")])
+    load_periods(spark, template, "2019-01-01", "2019-01-31", target, schema)
+    both = load_periods(spark, template, "2019-02-01", "2019-02-28", target, schema)
+    assert sorted((r.trip_id, r.month) for r in both.collect()) == [(1, 1), (2, 1), (3, 2)]
+    deliver(1, [])
+    rest = load_periods(spark, template, "2019-01-01", "2019-01-31", target, schema)
+    assert [(r.trip_id, r.month) for r in rest.collect()] == [(3, 2)]
+
+
+def test_month_load_clears_a_month_without_trips(spark, out):
+    from quarry.plans.bikeshare import load_months
+
+    trips = spark.sql("select 1L trip_id, timestamp'2019-01-05' start_time union all select 2L, timestamp'2019-02-05'")
+    load_months(spark, trips, f"{out}/trips", "2019-01", "2019-02")
+    load_months(spark, trips.filter("trip_id = 2"), f"{out}/trips", "2019-01", "2019-01")
+    assert [r.trip_id for r in spark.read.parquet(f"{out}/trips").collect()] == [2]
