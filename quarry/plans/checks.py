@@ -22,8 +22,9 @@ from quarry.sources.sinks import replace_table
 from quarry.sources.tables import PROJECT_TABLES, read_table, spread
 
 
-def _finish(spark: SparkSession, checks: DataFrame, job: str, out: str | None,
-            raise_on_failure: bool) -> DataFrame:
+def store_checks(spark: SparkSession, checks: DataFrame, job: str, out: str | None,
+                 raise_on_failure: bool) -> DataFrame:
+    """Write the check rows and return them read back; fail the run on request."""
     out = out or run_folder(spark, job)
     stored = replace_table(spark, checks.repartition(1), f"{out}/checks")
     if raise_on_failure:
@@ -36,7 +37,7 @@ def table_row_counts(spark: SparkSession, root: str, tables: Sequence[str] = PRO
     """Row count of every table; a table is failed when it is empty."""
     prepare(spark)
     checks = q.union_checks(q.has_rows(t, read_table(spark, root, t)) for t in tables)
-    return _finish(spark, checks, "table_row_counts", out, raise_on_failure)
+    return store_checks(spark, checks, "table_row_counts", out, raise_on_failure)
 
 
 DEFAULT_NOT_NULL = [
@@ -59,7 +60,7 @@ def not_null_check(spark: SparkSession, root: str, columns: Sequence[tuple[str,
     prepare(spark)
     checks = q.union_checks(q.not_null(t, read_table(spark, root, t), cols)
                             for t, cols in _by_table(columns).items())
-    return _finish(spark, checks, "not_null_check", out, raise_on_failure)
+    return store_checks(spark, checks, "not_null_check", out, raise_on_failure)
 
 
 DEFAULT_KEYS = [
@@ -75,7 +76,7 @@ def key_uniqueness_check(spark: SparkSession, root: str,
     """Key values held by more than one row, per table and key."""
     prepare(spark)
     checks = q.union_checks(q.unique_key(t, read_table(spark, root, t), k) for t, k in keys)
-    return _finish(spark, checks, "key_uniqueness_check", out, raise_on_failure)
+    return store_checks(spark, checks, "key_uniqueness_check", out, raise_on_failure)
 
 
 DEFAULT_REFERENCES = [
@@ -100,7 +101,7 @@ def reference_check(spark: SparkSession, root: str,
         q.references(child, read_table(spark, root, child), col, parent,
                      read_table(spark, root, parent), pcol)
         for child, col, parent, pcol in refs)
-    return _finish(spark, checks, "reference_check", out, raise_on_failure)
+    return store_checks(spark, checks, "reference_check", out, raise_on_failure)
 
 
 DEFAULT_DOMAINS = [
@@ -119,7 +120,7 @@ def domain_check(spark: SparkSession, root: str, rules: Sequence[tuple] = DEFAUL
     prepare(spark)
     grouped = _by_table([(t, (c, allowed)) for t, c, allowed in rules])
     checks = q.union_checks(q.domain(t, read_table(spark, root, t), r) for t, r in grouped.items())
-    return _finish(spark, checks, "domain_check", out, raise_on_failure)
+    return store_checks(spark, checks, "domain_check", out, raise_on_failure)
 
 
 # (table, time column, stored as epoch milliseconds)
@@ -138,7 +139,7 @@ def freshness_check(spark: SparkSession, root: str, as_of: str = "2022-01-04 00:
     checks = q.union_checks(
         q.freshness(t, read_table(spark, root, t), c, as_of, max_lag_seconds, epoch_ms=ms)
         for t, c, ms in columns)
-    return _finish(spark, checks, "freshness_check", out, raise_on_failure)
+    return store_checks(spark, checks, "freshness_check", out, raise_on_failure)
 
 
 # Named patterns for personal or secret data: e-mail addresses and 40-digit hex digests,
@@ -176,7 +177,7 @@ def sensitive_data_scan(spark: SparkSession, root: str,
         scanned = sorted({label.split(".")[0] for label, _ in text_columns(table)})
         df = spread(table.select(*scanned))
         checks.append(q.sensitive(t, df, text_columns(df), patterns))
-    return _finish(spark, q.union_checks(checks), "sensitive_data_scan", out, raise_on_failure)
+    return store_checks(spark, q.union_checks(checks), "sensitive_data_scan", out, raise_on_failure)
 
 
 # (name, query returning one row and one column, expected value as text)
@@ -199,8 +200,4 @@ def expected_value_check(spark: SparkSession, root: str,
         read_table(spark, root, t).createOrReplaceTempView(t)
     rows = q.union_checks(q.expected_value(name, spark.sql(sql), expected)
                           for name, sql, expected in checks)
-    out = out or run_folder(spark, "expected_value_check")
-    stored = replace_table(spark, rows.repartition(1), f"{out}/checks")
-    if raise_on_failure:
-        q.enforce(stored, "expected_value_check")
-    return stored
+    return store_checks(spark, rows, "expected_value_check", out, raise_on_failure)

@@ -8,13 +8,13 @@ which never puts one user's whole history in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import from_epoch_ms
 from quarry.operators.running import suffix_count, suffix_sum
-from quarry.plans.music_star import song_plays
+from quarry.plans.music_star import exact_song_lookup, song_plays
 from quarry.session import prepare
 from quarry.sources.tables import read_table
 
@@ -31,6 +31,38 @@ def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("hour"))
 
 
+def busy_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and distinct listeners for every weekday and UTC hour, weeks pooled."""
+    prepare(spark)
+    at = from_epoch_ms("ts")
+    return (song_plays(read_table(spark, root, "play_log"))
+            .groupBy(F.date_format(at, "EEEE").alias("weekday"), F.hour(at).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct(trimmed_bigint("userId")).alias("listeners")))
+
+
+def unmatched_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Played songs that the exact catalogue lookup misses, with the catalogue song probably meant.
+
+    The probable song has the same title and artist once letter case and
+    surrounding white space are ignored.
+    """
+    prepare(spark)
+    catalogue = read_table(spark, root, "song_meta")
+    known = exact_song_lookup(catalogue).select("_title", "_artist", "_duration")
+    plays = song_plays(read_table(spark, root, "play_log")).select("artist", "song", "length")
+    missed = plays.join(known, (plays.song == known._title) & (plays.artist == known._artist)
+                        & (plays.length == known._duration), "left_anti")
+    missed = missed.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+
+    def plain(name: str) -> Column:
+        return F.btrim(F.lower(name), F.lit(" \t\n\v\f\r"))
+
+    likely = (catalogue.groupBy(plain("title").alias("_song"), plain("artist_name").alias("_artist"))
+              .agg(F.min("song_id").alias("likely_song_id")))
+    return (missed.join(likely, (plain("song") == likely._song) & (plain("artist") == likely._artist), "left")
+            .select("artist", "song", "plays", "likely_song_id"))
+
+
 def downgrade_phases(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
     """Each event labelled with the number of the user's downgrades at or after it."""
     prepare(spark)
@@ -208,3 +240,23 @@ SELECT userId AS user_id, ts, sessionId AS session_id, itemInSession AS item_in_
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS plays_from_here
 FROM play_log WHERE page = 'NextSong'
 """
+
+BUSY_HOURS_SQL = """
+SELECT dayname(epoch_ms(ts)) AS weekday, CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, count(*) AS plays,
+       count(DISTINCT TRY_CAST(trim(userId) AS BIGINT)) AS listeners
+FROM play_log WHERE page = 'NextSong' GROUP BY 1, 2
+"""
+
+UNMATCHED_SONGS_SQL = """
+WITH missed AS (
+  SELECT artist, song, count(*) AS plays FROM play_log p
+  WHERE page = 'NextSong' AND NOT EXISTS (
+    SELECT 1 FROM song_meta s WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length)
+  GROUP BY artist, song
+), likely AS (
+  SELECT trim(lower(title)) AS t, trim(lower(artist_name)) AS a, min(song_id) AS likely_song_id
+  FROM song_meta GROUP BY 1, 2
+)
+SELECT artist, song, plays, likely_song_id FROM missed
+LEFT JOIN likely ON t = trim(lower(song)) AND a = trim(lower(artist))
+"""

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.event_files import clean_strings
 from quarry.session import prepare, run_folder
-from quarry.sources.files import load_json_by_name, read_tree
+from quarry.sources.files import existing_paths, load_json_by_name, read_tree
 from quarry.sources.sinks import clear_empty_partitions, cluster_for_write, replace_table, write_parquet
 from quarry.sources.tables import SCHEMAS, spread
 
@@ -59,18 +58,6 @@ def period_paths(template: str, first: _dt.date, last: _dt.date, grain: str = "m
     return paths
 
 
-def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths (files, folders or globs) that exist; checked when each reader is created, no job runs."""
-    found = []
-    for path in paths:
-        try:
-            spark.read.format("binaryFile").load(path)
-        except AnalysisException:
-            continue
-        found.append(path)
-    return found
-
-
 def load_periods(spark: SparkSession, template: str, first: str, last: str, target: str,
                  schema: str, grain: str = "month", fmt: str = "json") -> DataFrame:
     """Load the dated source slices from ``first`` to ``last`` into a period-partitioned table.

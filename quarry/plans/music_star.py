@@ -27,7 +27,8 @@ from quarry.functions.time import date_parts, from_epoch_ms
 from quarry.operators.keyed import first_per_key
 from quarry.operators.keys import unique_ids
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import cluster_for_write, replace_table, replace_tables
+from quarry.sources.files import existing_paths
+from quarry.sources.sinks import cluster_for_write, replace_table, replace_tables, write_parquet
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -183,9 +184,21 @@ def looked_up_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
                       & (plays.length == lookup._duration), "left")
 
 
-def row_play_star(spark: SparkSession, root: str, out: str | None = None,
-                  first_id: int = 1) -> DataFrame:
-    """Star with one fact row per play; dimensions keep the first row per key."""
+def last_play_id(spark: SparkSession, out: str) -> int:
+    """The highest play id that earlier runs into ``out`` gave out; 0 before the first.
+
+    It is noted after each run. A run that failed before that left its ids in the fact.
+    """
+    paths = existing_paths(spark, [f"{out}/songplays", f"{out}/last_ids"])
+    found = [spark.read.schema("songplay_id bigint").parquet(p).agg(F.max("songplay_id")).first()[0] for p in paths]
+    return max((n for n in found if n is not None), default=0)
+
+
+def row_play_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Star with one fact row per play; dimensions keep the first row per key.
+
+    A run into the same ``out`` replaces the tables but uses no play id again.
+    """
     prepare(spark)
     out = out or run_folder(spark, "row_play_star")
     events = read_table(spark, root, "play_log")
@@ -213,10 +226,11 @@ def row_play_star(spark: SparkSession, root: str, out: str | None = None,
         "time": (time_rows(plays), f"{out}/time"),
     })
 
-    # Unique ids fixed by the write; first_id offsets them past ids an earlier run handed out.
     fact = plays.select(*FACT_COLUMNS[1:]).withColumn(
-        "songplay_id", F.monotonically_increasing_id() + F.lit(first_id))
-    return replace_table(spark, fact.select(*FACT_COLUMNS), f"{out}/songplays")
+        "songplay_id", F.monotonically_increasing_id() + F.lit(last_play_id(spark, out) + 1))
+    stored = replace_table(spark, fact.select(*FACT_COLUMNS), f"{out}/songplays")
+    write_parquet(stored.agg(F.max("songplay_id").alias("songplay_id")), f"{out}/last_ids", mode="append")
+    return stored
 
 
 def play_match_rate(spark: SparkSession, root: str) -> DataFrame:

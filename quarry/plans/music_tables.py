@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import not_blank, trimmed_bigint
-from quarry.operators.keyed import insert_if_absent, upsert_latest
+from quarry.operators.keyed import first_per_key, insert_if_absent, upsert_latest
 from quarry.plans.music_star import song_plays
 from quarry.session import prepare, run_folder
+from quarry.sources.files import existing_paths
 from quarry.sources.sinks import read_back, write_parquet
 from quarry.sources.tables import read_table
 
@@ -122,6 +123,20 @@ def song_listener_table(spark: SparkSession, root: str, out: str | None = None)
     return _finish(spark, table, out, "app_history", ["song"], ["user_id"])
 
 
+def song_library_lookup(spark: SparkSession, root: str, out: str | None = None, year: int = 1970,
+                        artist: str | None = None, title: str | None = None) -> DataFrame:
+    """Songs of one year, optionally of one artist or title, from a library table keyed by year."""
+    prepare(spark)
+    out = out or run_folder(spark, "song_library_lookup")
+    songs = read_table(spark, root, "song_meta").where(F.col("song_id").isNotNull()).select(
+        "year", "artist_name", "title", "song_id", F.col("artist_location").alias("location"))
+    songs = first_per_key(songs, ["song_id"], ["year", "artist_name", "title", "location"])
+    clustering = ["artist_name", "title", "song_id"]
+    library = write_query_table(spark, songs, f"{out}/song_library", ["year"], clustering)
+    given = {"artist_name": artist, "title": title}
+    return lookup(library, clustering, year=year, **{k: v for k, v in given.items() if v is not None})
+
+
 # ---------------------------------------------------------------- users tables
 
 USER_VALUES = ["first_name", "last_name", "gender", "level"]
@@ -162,10 +177,14 @@ def user_latest_level(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def user_first_seen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Users table loaded insert-if-absent from all plays; the first play decides."""
+    """Users table loaded insert-if-absent from all plays; the first play decides.
+
+    Users already stored below ``out`` stay as they are.
+    """
     prepare(spark)
     out = out or run_folder(spark, "user_first_seen")
-    fresh = users_to_append(None, user_play_rows(read_table(spark, root, "play_log")))
+    stored = spark.read.parquet(f"{out}/users") if existing_paths(spark, [f"{out}/users"]) else None
+    fresh = users_to_append(stored, user_play_rows(read_table(spark, root, "play_log")))
     write_parquet(fresh, f"{out}/users", mode="append")
     return read_back(spark, f"{out}/users", fresh).select("user_id", *USER_VALUES)
 
@@ -211,6 +230,16 @@ WHERE rn = 1
 """
 
 
+SONG_LIBRARY_LOOKUP_SQL = """
+SELECT year, artist_name, title, song_id, artist_location AS location FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY year NULLS FIRST, artist_name NULLS FIRST,
+                               title NULLS FIRST, artist_location NULLS FIRST) AS rn
+  FROM song_meta WHERE song_id IS NOT NULL)
+WHERE rn = 1 AND year = 1970
+ORDER BY artist_name NULLS FIRST, title NULLS FIRST, song_id
+"""
+
+
 def _users_sql(direction: str) -> str:
     return f"""
 SELECT user_id, first_name, last_name, gender, level FROM (

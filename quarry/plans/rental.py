@@ -14,6 +14,7 @@ sort-merge join when they are not.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import full_name
 from quarry.functions.time import date_key, is_weekend
 from quarry.operators.keys import unique_ids
+from quarry.plans.checks import store_checks
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import replace_table, replace_tables
 from quarry.sources.tables import read_table
@@ -143,6 +145,30 @@ def revenue_drilldown_district(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_day_rating(spark, root, "district")
 
 
+REPORT_COLUMNS = ["year", "month", "country", "category"]
+REPORT_LEVELS = [["year", "month"], ["country", "category"], ["category"], []]
+
+
+def revenue_report_levels(spark: SparkSession, root: str,
+                          levels: Sequence[Sequence[str]] = REPORT_LEVELS) -> DataFrame:
+    """Sales and revenue at chosen subtotal levels, in one pass over the sales.
+
+    A level is a set of ``REPORT_COLUMNS``; the empty one is the grand total.
+    """
+    prepare(spark)
+    rows = sales(spark, root, film=True, store=True, renter=True).select(
+        F.year("payment_date").alias("year"), F.month("payment_date").alias("month"),
+        F.col("store_country").alias("country"), "category", "amount")
+    name = F.lit(None).cast("string")
+    for level in levels:
+        # Bits of the grouping id stand for the columns left out, the last column lowest.
+        left_out = sum(1 << i for i, c in enumerate(reversed(REPORT_COLUMNS)) if c not in level)
+        name = F.when(F.grouping_id() == left_out, F.lit(",".join(level))).otherwise(name)
+    return (rows.groupingSets([[F.col(c) for c in level] for level in levels], *REPORT_COLUMNS)
+            .agg(name.alias("level"), F.count(F.lit(1)).alias("sales"), _revenue())
+            .select("level", *REPORT_COLUMNS, "sales", "revenue"))
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_districts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -321,6 +347,24 @@ def customer_balance(spark: SparkSession, root: str, as_of: str = DEFAULT_BALANC
             .select("customer_id", balance.cast("decimal(18,2)").alias("balance")))
 
 
+def overdue_rentals(spark: SparkSession, root: str, as_of: str = "2022-01-01 00:00:00") -> DataFrame:
+    """Rentals not returned in time by ``as_of``, with the renter's name and phone number."""
+    prepare(spark)
+    cutoff = F.lit(as_of).cast("timestamp")
+    out = read_table(spark, root, "rental").where(F.col("return_date").isNull() | (F.col("return_date") > cutoff))
+    due = F.col("rental_date") + F.make_dt_interval(F.col("rental_duration").cast("int"))
+    late = (out.select("rental_id", "customer_id", "inventory_id", "rental_date")
+            .join(read_table(spark, root, "inventory").select("inventory_id", "film_id"), "inventory_id")
+            .join(read_table(spark, root, "film").select("film_id", "title", "rental_duration"), "film_id")
+            .withColumn("due_date", due).where(F.col("due_date") < cutoff))
+    renter = read_table(spark, root, "renter").select(
+        "customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
+        F.col("address.phone").alias("phone"))
+    days = F.floor((F.unix_micros(cutoff) - F.unix_micros("due_date")) / F.lit(DAY_MICROS)).cast("int")
+    return late.join(renter, "customer_id").select(
+        "rental_id", "customer_id", "customer_name", "phone", "title", "due_date", days.alias("days_overdue"))
+
+
 def reporting_month(as_of: _dt.date, months_back: int = 3) -> tuple[_dt.date, _dt.date]:
     """First and last day of the calendar month ``months_back`` before ``as_of``'s month."""
     index = as_of.year * 12 + (as_of.month - 1) - months_back
@@ -417,10 +461,8 @@ def rental_sales_star(spark: SparkSession, root: str, out: str | None = None,
 
 
 def fact_total_tolerance(spark: SparkSession, root: str, margin: float = 0.05,
-                         raise_on_failure: bool = False) -> DataFrame:
+                         out: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Sales-fact total against the payment total, within ``margin`` of the latter."""
-    from quarry.operators.quality import enforce
-
     prepare(spark)
     fact = sales_fact(spark, root).select(F.col("sales_amount").alias("_fact"),
                                           F.lit(None).cast("decimal(18,2)").alias("_paid"))
@@ -432,9 +474,7 @@ def fact_total_tolerance(spark: SparkSession, root: str, margin: float = 0.05,
     ok = F.abs(F.col("observed") - F.col("expected")) <= F.lit(margin) * F.abs(F.col("expected"))
     checks = totals.select(F.lit("tolerance").alias("check"), "observed", "expected",
                            F.coalesce(ok, F.lit(False)).alias("passed"))
-    if raise_on_failure:
-        enforce(checks, "tolerance")
-    return checks
+    return store_checks(spark, checks, "fact_total_tolerance", out, raise_on_failure)
 
 
 # ---------------------------------------------------------------- change stamping

@@ -266,3 +266,32 @@ SELECT CAST(strftime(payment_date, '%Y%m%d') AS INTEGER) AS date_key, customer_i
        film_id AS movie_key, store_id AS store_key, CAST(amount AS DECIMAL(18,2)) AS sales_amount
 FROM s
 """
+
+OVERDUE_RENTALS_SQL = """
+SELECT rental_id, customer_id, customer_name, phone, title, due_date,
+       CAST(floor(epoch(TIMESTAMP '2022-01-01' - due_date) / 86400) AS INTEGER) AS days_overdue
+FROM (
+  SELECT r.rental_id, r.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+         struct_extract(c.address, 'phone') AS phone, f.title,
+         r.rental_date + to_days(CAST(f.rental_duration AS INTEGER)) AS due_date
+  FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+  JOIN renter c ON r.customer_id = c.customer_id
+  WHERE r.return_date IS NULL OR r.return_date > TIMESTAMP '2022-01-01')
+WHERE due_date < TIMESTAMP '2022-01-01'
+"""
+
+REVENUE_REPORT_LEVELS_SQL = """
+WITH s AS (
+  SELECT CAST(year(p.payment_date) AS INTEGER) AS year, CAST(month(p.payment_date) AS INTEGER) AS month,
+         struct_extract(st.address, 'country') AS country, f.category, p.amount
+  FROM (SELECT DISTINCT * FROM payment) p JOIN rental r ON p.rental_id = r.rental_id
+  JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+  JOIN store st ON i.store_id = st.store_id JOIN renter c ON p.customer_id = c.customer_id
+)
+SELECT 'year,month' AS level, year, month, NULL AS country, NULL AS category, count(*) AS sales,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue FROM s GROUP BY year, month
+UNION ALL SELECT 'country,category', NULL, NULL, country, category, count(*), CAST(sum(amount) AS DECIMAL(28,2))
+FROM s GROUP BY country, category
+UNION ALL SELECT 'category', NULL, NULL, NULL, category, count(*), CAST(sum(amount) AS DECIMAL(28,2)) FROM s GROUP BY category
+UNION ALL SELECT '', NULL, NULL, NULL, NULL, count(*), CAST(sum(amount) AS DECIMAL(28,2)) FROM s
+"""

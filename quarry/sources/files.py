@@ -10,12 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources.tables import spread
 
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths (files, folders or globs) that exist; checked when each reader is created, no job runs."""
+    found = []
+    for path in paths:
+        try:
+            spark.read.format("binaryFile").load(path)
+        except AnalysisException:
+            continue
+        found.append(path)
+    return found
+
+
 # ---------------------------------------------------------------- JSON
 
 

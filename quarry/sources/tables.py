@@ -69,6 +69,13 @@ SCHEMAS = {
     ),
     # web server
     "access_log": "value string",
+    # shop
+    "product_review": (
+        "review_id bigint, customer_id bigint, review_date date, review_rating int, review_votes int, "
+        "review_helpful_votes int, product_id string, product_title string, product_sales_rank bigint, "
+        "product_group string, product_category string, product_subcategory string, "
+        "similar_product_ids array<string>"
+    ),
     # order-processing star
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",

@@ -19,14 +19,15 @@ from pyspark.sql import types as T
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import from_epoch_ms, from_epoch_ms_whole_seconds
 from quarry.operators import quality as q
-from quarry.operators.keyed import latest_per_key
-from quarry.plans.ingest import existing_paths
 from quarry.plans.music_star import (artists_from_catalogue, songs_from_catalogue, time_rows,
                                      users_from_plays)
 from quarry.session import prepare, run_folder
+from quarry.sources.files import existing_paths
 from quarry.sources.sinks import replace_tables, write_all
 from quarry.sources.tables import SCHEMAS, read_table, table_path
 
+HOURLY_INPUT_COLUMNS = ["page", "ts", "userId", "firstName", "lastName", "gender", "level", "song", "artist",
+                        "length", "sessionId", "location", "userAgent"]
 HOURLY_FACT_COLUMNS = ["playid", "start_time", "userid", "level", "song_id", "artist_id",
                        "sessionid", "location", "user_agent"]
 
@@ -83,7 +84,7 @@ def hourly_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
-                     source: str | None = None, files_per_batch: int | None = None,
+                     source: str | None = None, files_per_batch: int = 1000,
                      raise_on_empty: bool = True) -> DataFrame:
     """Append arriving plays to the fact, reload the dimensions, check no table is empty.
 
@@ -92,7 +93,8 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
     time dimensions are then truncated and reloaded from those accumulated
     rows rather than from the whole event log, so an hourly run reads what
     arrived, not everything that ever arrived. Run again with the same
-    ``out`` to pick up files that arrived since.
+    ``out`` to pick up files that arrived since. A backlog is worked off
+    ``files_per_batch`` files at a time.
     """
     prepare(spark)
     out = out or run_folder(spark, "hourly_play_load")
@@ -100,7 +102,7 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
     stream = read_log_stream(spark, root, source, files_per_batch)
 
     def load_batch(events: DataFrame, batch_id: int) -> None:
-        events = events.persist()
+        events = events.select(*HOURLY_INPUT_COLUMNS).persist()
         fact = hourly_fact(events, songs)
         write_all([
             (fact, f"{out}/songplays/batch={batch_id}"),
@@ -137,33 +139,28 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
 
 def play_interval_counts(spark: SparkSession, root: str, out: str | None = None,
                          source: str | None = None, files_per_batch: int | None = None,
-                         width: str = "1 hour", lateness: str = "7 days") -> DataFrame:
-    """Plays per hourly window, kept current as files arrive, late rows included.
+                         width: str = "1 hour") -> DataFrame:
+    """Plays per hourly window, kept current as files arrive, however late a row is.
 
-    The watermark lets window state be dropped once no row can still arrive
-    for it; ``lateness`` must exceed how late rows may be delivered. Each batch
-    writes the windows it changed with their new totals; the current table is
-    the latest total per window.
+    Each batch writes its own counts per window, and reading adds them up. So
+    no state is held between batches and no row is ever too late to count.
     """
     prepare(spark)
     out = out or run_folder(spark, "play_interval_counts")
     stream = read_log_stream(spark, root, source, files_per_batch)
     plays = (stream.where(F.col("page") == "NextSong")
              .select(from_epoch_ms("ts").alias("start_time")))
-    counts = (plays.withWatermark("start_time", lateness)
-              .groupBy(F.window("start_time", width))
-              .agg(F.count(F.lit(1)).alias("plays"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "plays"))
 
-    def store_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+    def store_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(F.window("start_time", width)).agg(F.count(F.lit(1)).alias("plays"))
+                  .select(F.col("window.start").alias("window_start"),
+                          F.col("window.end").alias("window_end"), "plays"))
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(store_changes)
+    query = (plays.writeStream.foreachBatch(store_counts)
              .option("checkpointLocation", f"{out}/_progress/intervals")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    changes = _batches(spark, f"{out}/changes", T.StructType.fromDDL(
-        "window_start timestamp, window_end timestamp, plays bigint, batch bigint"))
-    return latest_per_key(changes, ["window_start"], ["batch"]).select(
-        "window_start", "window_end", "plays")
+    counts = _batches(spark, f"{out}/counts", T.StructType.fromDDL(
+        "window_start timestamp, window_end timestamp, plays bigint"))
+    return counts.groupBy("window_start", "window_end").agg(F.sum("plays").alias("plays"))

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "play_log", "song_meta", "film", "store", "staff", "inventory", "renter", "rental",
     "payment", "trips", "stations", "access_log", "region", "nation", "customer", "supplier",
-    "part", "orders", "lineitem", "documents",
+    "part", "orders", "lineitem", "documents", "product_review",
 ]
 
 

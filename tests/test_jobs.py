@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import (bikeshare, clickstream, event_files, films, music_star, payments, rental,
+from quarry.plans import (bikeshare, clickstream, event_files, films, music_star, music_tables, payments, rental,
                           ssb, text, weblog)
 from quarry.plans import checks as check_jobs
 from quarry.operators.quality import CheckFailed
@@ -305,3 +305,28 @@ def test_running_counts_never_window_over_a_user_alone(spark, sf001):
     row_level = [line for line in plan.splitlines()
                  if "windowspecdefinition(" in line and "ts#" in line]
     assert row_level and all("_kv1" in line for line in row_level)
+
+
+def test_plays_count_however_late_they_arrive(spark, sf0001, tmp_path):
+    # Made-up plays of one hour; one arrives three weeks of log time after the others.
+    source, day = tmp_path / "arrivals", 86_400_000
+    log = read_table(spark, sf0001, "play_log").where(F.col("page") == "NextSong").limit(1)
+    for n, ts in enumerate([0, 20 * day, 21 * day, 1000]):
+        log.withColumn("ts", F.lit(ts).cast("long")).write.parquet(str(source / f"part{n}"))
+        counts = streaming.play_interval_counts(spark, sf0001, out=str(tmp_path / "o"), source=str(source / "*"))
+    assert sorted(r.plays for r in counts.collect()) == [1, 1, 2]
+
+
+def test_users_are_stored_once_over_two_runs(spark, sf0001, out):
+    first = _rows(music_tables.user_first_seen(spark, sf0001, out=out))
+    assert _rows(music_tables.user_first_seen(spark, sf0001, out=out)) == first
+
+
+def test_play_ids_are_never_used_twice(spark, sf0001, out):
+    ids = [{r.songplay_id for r in music_star.row_play_star(spark, sf0001, out=out).collect()} for _ in range(2)]
+    assert len(ids[0]) == len(ids[1]) and not ids[0] & ids[1]
+
+
+def test_tolerance_check_is_stored(spark, sf0001, out):
+    checks = rental.fact_total_tolerance(spark, sf0001, out=out)
+    assert _rows(spark.read.parquet(f"{out}/checks")) == _rows(checks)

@@ -7,10 +7,16 @@ import pytest
 import compare
 from quarry.plans import (bikeshare, catalogue, checks, checks_sql, clickstream, event_files,
                           events_sql, films, music_star, music_tables, other_sql, payments, rental,
-                          rental_sql, ssb, text, weblog)
+                          rental_sql, reviews, ssb, text, weblog)
 from quarry.streaming import plays as streaming
 
 CASES = {
+    "busy_hours": (clickstream.busy_hours, clickstream.BUSY_HOURS_SQL),
+    "unmatched_songs": (clickstream.unmatched_songs, clickstream.UNMATCHED_SONGS_SQL),
+    "song_library_lookup": (music_tables.song_library_lookup, music_tables.SONG_LIBRARY_LOOKUP_SQL),
+    "product_mean_rating": (reviews.product_mean_rating, reviews.PRODUCT_MEAN_RATING_SQL),
+    "overdue_rentals": (rental.overdue_rentals, rental_sql.OVERDUE_RENTALS_SQL),
+    "revenue_report_levels": (rental.revenue_report_levels, rental_sql.REVENUE_REPORT_LEVELS_SQL),
     "user_dimension": (music_star.user_dimension, music_star.USER_DIMENSION_SQL),
     "song_dimension": (music_star.song_dimension, music_star.SONG_DIMENSION_SQL),
     "artist_dimension": (music_star.artist_dimension, music_star.ARTIST_DIMENSION_SQL),
@@ -105,7 +111,7 @@ CASES = {
 
 # Results whose row order is part of the answer.
 ORDERED = {"plays_by_hour", "monthly_revenue", "ssb_brand_revenue", "ssb_city_revenue",
-           "sales_by_category", "title_city_month_revenue"}
+           "sales_by_category", "title_city_month_revenue", "song_library_lookup"}
 
 
 @pytest.fixture(scope="module")
