@@ -191,8 +191,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance
 
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     units = max(8, cells.count() // CHUNK)
-    members = cells.join(sizes, "cell").join(found.select(F.col("row").alias("node"), "doc_id", "checksum", "values"), "node")
-    members = written(members, "members")
+    hashes = possibly_among(found.select(F.col("row").alias("node"), "doc_id", "checksum", "values"), cells, "node")
+    members = written(cells.join(sizes, "cell").join(hashes, "node"), "members")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with_text = possibly_among(texts, members, "doc_id").join(members, "doc_id")
 
