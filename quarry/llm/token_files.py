@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import huffman
 from quarry.llm.tables import written
+from quarry.llm.text_encoder import id_type, text_encoder
 from quarry.llm.words import small_batches
 from quarry.session import prepare, run_folder
 from quarry.sources.tables import table_path
@@ -42,27 +43,19 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
     """``doc_id`` and its compressed little-endian ids, ``end_id`` last."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, pack = Tokenizer.from_str(tokenizer_json), zstandard.ZstdCompressor(level=1)
-        kind = _id_type(tokenizer.get_vocab_size())
+        encoder, pack = text_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
+        end = np.array([end_id], encoder.kind).tobytes()
         for batch in small_batches(batches, "text", 2 << 20):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            coded = tokenizer.encode_batch(texts, add_special_tokens=False)
-            packed = [pack.compress(np.array([*c.ids, end_id], kind).tobytes()) for c in coded]
+            packed = [pack.compress(ids + end) for ids in encoder.encode(texts)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _id_type(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
-
-
 def id_counts(ids: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id occurs; one row for each id and task reaches the shuffle."""
-    kind = _id_type(vocabulary)
+    kind = id_type(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, unpack = np.zeros(vocabulary, np.int64), zstandard.ZstdDecompressor()
@@ -84,7 +77,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     from tokenizers import Tokenizer
 
     spark, vocabulary = docs.sparkSession, Tokenizer.from_str(tokenizer_json).get_vocab_size()
-    kind = _id_type(vocabulary)
+    kind = id_type(vocabulary)
     ids = written(tokenized(docs, tokenizer_json, end_id), "token_ids")
     lengths = huffman.code_lengths(id_counts(ids, vocabulary))
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{folder}/code")

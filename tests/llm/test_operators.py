@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (benchmark_leaks, chat, class_model, huffman, language, mixing, near_duplicates, pages, secret_scan,
-                        token_files, topk, words)
+                        text_encoder, token_files, topk, words)
 
 DOCS = "doc_id long, text string, lang string, source string, copy int"
 
@@ -114,6 +114,20 @@ def test_huffman_round_trip():
         assert (huffman.decode(bits, checkpoints, n, huffman.decoding_table(lengths)) == ids[:n]).all()
 
 
+def test_words_encoded_alone_give_the_ids_of_the_text():
+    from tokenizers import Tokenizer
+    tokenizer_json = token_files.tokenizer_file()
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json), text_encoder.TextEncoder(tokenizer_json)
+    # Texts made up for this test from white space of all kinds, control characters, marks and the tokenizer's own control string.
+    spaces = [*range(0x2000, 0x2010), 0x7F, 0x85, 0xA0, 0xAD, 0x1680, 0x180E, 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000, 0xFEFF]
+    parts = [*map(chr, [*range(48), *spaces]), *"ab1é中'!s  ", "<|endoftext|>", "'ll", "  "]
+    rng = np.random.default_rng(5)
+    texts = ["", *("".join(rng.choice(parts, n)) for n in rng.integers(0, 15, 20_000))]
+    assert encoder.by_word
+    assert encoder.encode(texts) == [np.array(c.ids, "<u2").tobytes() for c in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert not text_encoder.words_stand_alone('{"pre_tokenizer": {"type": "Metaspace"}}')
+
+
 def test_token_files(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
