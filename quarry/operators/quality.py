@@ -141,7 +141,8 @@ def expected_value(name: str, result: DataFrame, expected: object) -> DataFrame:
 
 def enforce(checks: DataFrame, label: str = "check") -> None:
     """Raise :class:`CheckFailed` naming the failed rows, if any."""
-    failed = checks.where(~F.coalesce(F.col("passed"), F.lit(False))).limit(50).collect()
-    if failed:
-        raise CheckFailed(f"{len(failed)} {label} row(s) failed: " +
-                          "; ".join(str(r.asDict()) for r in failed))
+    failed = checks.where(~F.coalesce(F.col("passed"), F.lit(False)))
+    shown = failed.limit(50).collect()
+    if shown:
+        raise CheckFailed(f"{failed.count()} {label} row(s) failed, among them: " +
+                          "; ".join(str(r.asDict()) for r in shown))

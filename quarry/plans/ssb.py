@@ -11,6 +11,7 @@ broadcast explicitly, the rest are left to adaptive execution.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -46,15 +47,17 @@ def _line_revenue() -> Column:
     return F.col("price") * (F.lit(100) - F.col("discount")) / F.lit(100)
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return order_lines(read_table(spark, root, "lineitem"), read_table(spark, root, "orders"))
+def orders_of_year(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """Orders placed in ``year``; the date range reaches the scan, which a test on the year wouldn't."""
+    date = F.col("o_orderdate")
+    return read_table(spark, root, "orders").where((date >= datetime.date(year, 1, 1)) & (date < datetime.date(year + 1, 1, 1)))
 
 
 def ssb_discount_revenue(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
     """Revenue gained from small discounts on small orders in one year."""
     prepare(spark)
-    lines = _lines(spark, root).where(
-        (F.col("year") == year) & F.col("discount").between(1, 3) & (F.col("l_quantity") < 24))
+    lines = order_lines(read_table(spark, root, "lineitem"), orders_of_year(spark, root, year)).where(
+        F.col("discount").between(1, 3) & (F.col("l_quantity") < 24))
     return lines.agg(F.sum(F.col("price") * F.col("discount")).cast("double").alias("revenue"))
 
 
@@ -97,7 +100,7 @@ def ssb_city_revenue(spark: SparkSession, root: str, city_a: str = "NATION_1",
     # cities, orders of that year from customers in the two cities.
     wanted_lines = (read_table(spark, root, "lineitem")
                     .join(supplier, F.col("l_suppkey") == F.col("s_suppkey")).drop("s_suppkey"))
-    wanted_orders = (read_table(spark, root, "orders").where(F.year("o_orderdate") == year)
+    wanted_orders = (orders_of_year(spark, root, year)
                      .join(customer, F.col("o_custkey") == F.col("c_custkey")).drop("c_custkey"))
     lines = order_lines(wanted_lines, wanted_orders, extra=["customer_city", "supplier_city"])
     return (lines.groupBy("customer_city", "supplier_city", "year")

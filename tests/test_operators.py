@@ -13,6 +13,7 @@ from quarry.operators.changes import stamp_updates
 from quarry.operators.keyed import first_per_key, insert_if_absent, latest_per_key, upsert_latest
 from quarry.operators.keys import dense_ids
 from quarry.operators.running import suffix_count
+from quarry.plans import ssb
 
 
 def _brute_suffix(rows):
@@ -134,3 +135,16 @@ def test_sensitive_patterns(spark):
                 ("hex_secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{40}(?![0-9A-Fa-f])")]
     got = {r.check: r.observed for r in q.sensitive("t", df, [("t", F.col("t"))], patterns).collect()}
     assert got == {"sensitive email": 1, "sensitive hex_secret": 1}
+
+
+def test_enforce_reports_all_failed_rows(spark):
+    checks = spark.range(60).selectExpr("id as name", "false as passed")
+    with pytest.raises(q.CheckFailed, match="^60 check"):
+        q.enforce(checks)
+
+
+def test_order_year_reaches_the_scan(spark, sf0001):
+    orders = ssb.orders_of_year(spark, sf0001, 1997)
+    assert "GreaterThanOrEqual(o_orderdate" in orders._jdf.queryExecution().executedPlan().toString()
+    every = spark.read.parquet(f"{sf0001}/orders.parquet")
+    assert orders.count() == every.where("year(o_orderdate) = 1997").count() > 0
