@@ -4,7 +4,9 @@
    how many corpus documents hold each word. A randomised singular value
    decomposition, summed up over Spark tasks, gives a latent space.
 2. Overlapping windows of every corpus text are projected into it. A window
-   whose cosine with a passage is high enough is a candidate.
+   whose cosine with a passage is high enough is a candidate. So is one that
+   shares a run of words with a passage: a copy is compared however common its
+   words are, even if most documents hold it.
 3. A candidate is a leak if the longest common subsequence of words covers
    most of the passage, or a good part of it and its answer: its last words.
 
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import Words, plain_words, small_batches
+from quarry.llm.words import BASE, Words, plain_words, small_batches
 from quarry.session import prepare
 from quarry.sources.tables import table_path
 
@@ -33,13 +35,20 @@ RANK, POWER_STEPS = 128, 2
 WINDOW, STRIDE = 32, 16
 #: A candidate is close to a passage, and its own vector isn't much shorter than the passage's.
 LEAST_COSINE, LEAST_WEIGHT, LEAST_TERMS = 0.5, 0.4, 2
-#: Words in a larger share of documents don't tell passages apart; they still count in the comparison of words.
-COMMON = 0.1
+#: So many words in a row that a text shares with a passage make it a candidate; shorter passages count as a whole.
+RUN = 5
 NEARLY_ALL, PARAPHRASE, ANSWER_WORDS = 0.8, 0.6, 5
 
 
+class Runs(NamedTuple):
+    """Hashes in order of all runs of ``size`` words, and the passage of each."""
+    size: int
+    hash: np.ndarray
+    item: np.ndarray
+
+
 class Space(NamedTuple):
-    """Terms in order with their weighted latent vectors and weights; passages' latent vectors, ids and words."""
+    """Terms in order with their weighted latent vectors and weights; passages' latent vectors, ids, words and runs."""
     terms: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
@@ -47,6 +56,7 @@ class Space(NamedTuple):
     lengths: np.ndarray
     ids: list
     words: list[np.ndarray]
+    runs: list[Runs]
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -111,6 +121,27 @@ def latent_vectors(items: DataFrame, terms: np.ndarray, weights: np.ndarray, ran
     return basis.astype(np.float32)
 
 
+def run_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``size`` words from each place on, and whether they belong to one text."""
+    n = max(len(words.hash) - size + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for k in range(size):
+        total = total * BASE + words.hash[k:k + n]
+    return total, words.text[:n] == words.text[size - 1:size - 1 + n]
+
+
+def passage_runs(words: Words, rows: int) -> list[Runs]:
+    """The runs of ``RUN`` words of all passages, and every shorter passage as one run."""
+    sizes = np.minimum(np.bincount(words.text, minlength=rows), RUN)
+    out = []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        hashes, whole = run_hashes(words, size)
+        places = np.flatnonzero(whole & (sizes[words.text[:len(whole)]] == size))
+        pairs = np.unique(np.array([hashes[places], words.text[places].astype(np.uint64)]), axis=1)
+        out.append(Runs(size, pairs[0], pairs[1].astype(np.int64)))
+    return out
+
+
 def build_space(items: DataFrame, docs: DataFrame) -> Space | None:
     """The latent space of one block of passages; none if they hold no words."""
     rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).orderBy("item_id", "text").collect()
@@ -119,14 +150,15 @@ def build_space(items: DataFrame, docs: DataFrame) -> Space | None:
     if not len(terms):
         return None
     counts, n = document_frequencies(docs, terms)
-    weights = np.where(counts > max(COMMON * n, 5), 0, np.log((n + 1) / (counts + 1)) + 1)
+    weights = np.log((n + 1) / (counts + 1)) + 1
     vectors = latent_vectors(items, terms, weights, RANK)
     row, term, value = term_matrix(words, len(rows), terms, weights)
     latent = np.zeros((len(rows), vectors.shape[1]), np.float32)
     np.add.at(latent, row, vectors[term] * value[:, None].astype(np.float32))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
     lengths = np.sqrt([(weights[np.searchsorted(terms, np.unique(words.hash[words.text == i]))] ** 2).sum() for i in range(len(rows))])
-    return Space(terms, vectors * weights[:, None].astype(np.float32), weights.astype(np.float32), latent, lengths, [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))])
+    return Space(terms, vectors * weights[:, None].astype(np.float32), weights.astype(np.float32), latent, lengths, [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))],
+                 passage_runs(words, len(rows)))
 
 
 def common_length(item: np.ndarray, text: np.ndarray) -> int:
@@ -150,21 +182,47 @@ def is_leak(item: np.ndarray, text: np.ndarray) -> tuple[bool, float]:
     return any((text[i:i + len(answer)] == answer).all() for i in range(len(text) - len(answer) + 1)), share
 
 
+def shared_runs(words: Words, starts: np.ndarray, known: np.ndarray, space: Space) -> Iterator[tuple[int, int, int]]:
+    """Text, first word of the window and passage wherever a text has a run of words of a passage."""
+    for runs in space.runs:
+        hashes, whole = run_hashes(words, runs.size)
+        places = np.flatnonzero(whole & known[:len(whole)] & known[runs.size - 1:])
+        low, high = (np.searchsorted(runs.hash, hashes[places], side) for side in ("left", "right"))
+        n = high - low
+        text = np.repeat(words.text[places], n)
+        window = np.repeat(places, n) - starts[text]
+        item = runs.item[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        for found in np.unique(np.array([text, window // STRIDE * STRIDE, item]), axis=1).T.tolist():
+            yield tuple(found)
+
+
+def cosine_of(part: np.ndarray, item: int, space: Space) -> float:
+    """The cosine of some words with a passage in the latent space."""
+    at, known = find(space.terms, part)
+    latent = space.vectors[np.unique(at[known])].sum(0)
+    return float(latent @ space.items[item] / max(np.linalg.norm(latent), 1e-6))
+
+
 def candidates(words: Words, starts: np.ndarray, space: Space) -> Iterator[tuple[int, int, int, float]]:
-    """Text, first word of the window, passage and cosine of all windows that are close to a passage."""
+    """Text, first word of the window, passage and cosine of all windows that are close to a passage or share a run of words with it."""
     at, known = find(space.terms, words.hash)
-    places = np.flatnonzero(known & (space.weights[at] > 0))
+    places = np.flatnonzero(known)
     text = words.text[places]
     step = (places - starts[text]) // STRIDE
-    # A window starts at every step and covers two of them.
-    most = int(step.max(initial=0)) + 2
-    key = np.concatenate((text * most + step, text * most + np.maximum(step - 1, 0)))
-    term = np.tile(at[places], 2)
-    pairs = np.unique(key * len(space.terms) + term)
+    # A window starts at every step and covers two of them; an empty step follows each text.
+    steps = np.diff(starts, append=len(words.hash)) // STRIDE + 2
+    before = np.cumsum(steps) - steps
+    window = before[text] + step
+    # Repeated words count every time here, so no window is taken for lighter than it is.
+    weight = np.bincount(window, weights=space.weights[at[places]] ** 2, minlength=int(steps.sum()) + 1)
+    least = LEAST_WEIGHT * space.lengths[space.lengths > 0].min()
+    heavy = weight[:-1] + weight[1:] >= 0.999 * least**2
+    key, term = np.concatenate((window, window - (step > 0))), np.tile(at[places], 2)
+    pairs = np.unique(key[heavy[key]] * len(space.terms) + term[heavy[key]])
     terms = pairs % len(space.terms)
     windows, first, n = np.unique(pairs // len(space.terms), return_index=True, return_counts=True)
     weight = np.sqrt(np.add.reduceat(space.weights[terms] ** 2, first)) if len(first) else np.zeros(0)
-    usable = np.flatnonzero((n >= LEAST_TERMS) & (weight >= LEAST_WEIGHT * space.lengths.min()))
+    usable = np.flatnonzero((n >= LEAST_TERMS) & (weight >= least))
     # Windows with equally many terms are summed together.
     usable = usable[np.argsort(n[usable], kind="stable")]
     cuts = np.flatnonzero(np.diff(n[usable])) + 1
@@ -175,7 +233,12 @@ def candidates(words: Words, starts: np.ndarray, space: Space) -> Iterator[tuple
         close = (cosine >= LEAST_COSINE) & (weight[chosen, None] >= LEAST_WEIGHT * space.lengths)
         for w, item in zip(*np.nonzero(close), strict=True):
             window = int(windows[chosen[w]])
-            yield window // most, window % most * STRIDE, int(item), float(cosine[w, item])
+            text = int(np.searchsorted(before, window, "right")) - 1
+            yield text, (window - int(before[text])) * STRIDE, int(item), float(cosine[w, item])
+    for text, first, item in shared_runs(words, starts, known, space):
+        begin = int(starts[text]) + first
+        end = int(starts[text + 1]) if text + 1 < len(starts) else len(words.hash)
+        yield text, first, item, cosine_of(words.hash[begin:min(begin + WINDOW, end)], item, space)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

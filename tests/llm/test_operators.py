@@ -104,6 +104,16 @@ def test_benchmark_leaks(spark, docs):
     assert benchmark_leaks.find_leaks(more, bench.limit(0)).count() == 0
 
 
+def test_leaks_that_most_documents_hold_are_found(spark):
+    item, common = prose(77, 40), "to be or not to be that is the question"
+    texts = [f"{prose(100 + i, 50)} {item if i % 5 else ''} {prose(200 + i, 50)} {common if i % 7 else ''}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The third passage's rare words stand in the texts as well.
+    bench = spark.createDataFrame([(1, item), (2, common), (3, " ".join(prose(100 + i, 1) for i in range(30))), (4, "w1 nowhere")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+    assert found == {(i, 1) for i in range(60) if i % 5} | {(i, 2) for i in range(60) if i % 7}
+
+
 def test_huffman_round_trip():
     rng = np.random.default_rng(4)
     ids = np.minimum(rng.geometric(0.01, 5000), 3000)
