@@ -1,8 +1,10 @@
 """Find passages of a benchmark in a corpus, copied or paraphrased, by latent semantic retrieval.
 
 1. Benchmark passages become TF-IDF vectors over their own words, weighted by
-   how many corpus documents hold each word. A randomised singular value
-   decomposition, summed up over Spark tasks, gives a latent space.
+   how many corpus documents hold each word. Long ones are cut into overlapping
+   pieces as long as a window of text, each with a vector of its own. A
+   randomised singular value decomposition, summed up over Spark tasks, gives a
+   latent space.
 2. Overlapping windows of every corpus text are projected into it. A window
    whose cosine with a passage is high enough is a candidate. So is one that
    shares a run of words with a passage: a copy is compared however common its
@@ -10,7 +12,7 @@
 3. A candidate is a leak if the longest common subsequence of words covers
    most of the passage, or a good part of it and its answer: its last words.
 
-A benchmark is handled in blocks of ``ITEMS`` passages, each with a scan of
+A benchmark is handled in blocks of about ``PIECES`` pieces, each with a scan of
 the corpus, so that what tasks receive has a fixed bound. Null and empty texts
 and passages match nothing. Repeated rows are found alike and give one result.
 Other columns are ignored; an empty table on either side gives no leaks.
@@ -18,6 +20,7 @@ Other columns are ignored; an empty table on either side gives no leaks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,11 +33,13 @@ from quarry.llm.words import BASE, Words, plain_words, small_batches
 from quarry.session import prepare
 from quarry.sources.tables import table_path
 
-ITEMS = 10_000
+PIECES = 10_000
 RANK, POWER_STEPS = 128, 2
 WINDOW, STRIDE = 32, 16
-#: A candidate is close to a passage, and its own vector isn't much shorter than the passage's.
+#: A candidate is close to a piece of a passage, and its own vector isn't much shorter than the piece's.
 LEAST_COSINE, LEAST_WEIGHT, LEAST_TERMS = 0.5, 0.4, 2
+#: Words in a larger share of documents hardly tell passages apart and count only for pieces that have fewer than ``RAREST`` rarer ones.
+COMMON, RAREST = 0.1, 8
 #: So many words in a row that a text shares with a passage make it a candidate; shorter passages count as a whole.
 RUN = 5
 NEARLY_ALL, PARAPHRASE, ANSWER_WORDS = 0.8, 0.6, 5
@@ -48,12 +53,13 @@ class Runs(NamedTuple):
 
 
 class Space(NamedTuple):
-    """Terms in order with their weighted latent vectors and weights; passages' latent vectors, ids, words and runs."""
+    """Terms in order with their weighted latent vectors and weights; pieces' latent vectors, lengths and passages; passages' ids, words and runs."""
     terms: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
-    items: np.ndarray
+    pieces: np.ndarray
     lengths: np.ndarray
+    owner: np.ndarray
     ids: list
     words: list[np.ndarray]
     runs: list[Runs]
@@ -95,8 +101,21 @@ def term_matrix(words: Words, rows: int, terms: np.ndarray, weights: np.ndarray)
     return row, term, value / np.maximum(length[row], 1e-12)
 
 
+def pieces(words: Words, rows: int) -> tuple[Words, np.ndarray]:
+    """The words of every passage's overlapping pieces of at most ``WINDOW`` words, and the passage of each piece."""
+    lengths = np.bincount(words.text, minlength=rows)
+    n = np.maximum(-(-(lengths - WINDOW) // STRIDE), 0) + 1
+    owner = np.repeat(np.arange(rows), n)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    size = np.minimum(lengths, WINDOW)[owner]
+    # The last piece ends with the passage.
+    first = (np.cumsum(lengths) - lengths)[owner] + np.minimum(place * STRIDE, lengths[owner] - size)
+    at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return Words(words.hash[at], np.repeat(np.arange(len(owner)), size), words.ending[at]), owner
+
+
 def latent_vectors(items: DataFrame, terms: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
-    """An orthonormal basis of the leading right singular vectors of the passages' TF-IDF matrix A.
+    """An orthonormal basis of the leading right singular vectors of the pieces' TF-IDF matrix A.
 
     Starts from random directions and multiplies by A'A; each task adds up
     its own passages' part of the product.
@@ -108,8 +127,9 @@ def latent_vectors(items: DataFrame, terms: np.ndarray, weights: np.ndarray, ran
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(current)
             for batch in small_batches(batches, "text"):
-                row, term, value = term_matrix(plain_words(batch.column("text")), batch.num_rows, terms, weights)
-                projected = np.zeros((batch.num_rows, current.shape[1]))
+                words, owner = pieces(plain_words(batch.column("text")), batch.num_rows)
+                row, term, value = term_matrix(words, len(owner), terms, weights)
+                projected = np.zeros((len(owner), current.shape[1]))
                 np.add.at(projected, row, current[term] * value[:, None])
                 np.add.at(total, term, projected[row] * value[:, None])
             yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()])], ["part"])
@@ -142,6 +162,17 @@ def passage_runs(words: Words, rows: int) -> list[Runs]:
     return out
 
 
+def term_weights(words: Words, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """Inverse document frequencies; zero for common words, unless they are among the rarest of some piece."""
+    pairs = np.unique(words.text * len(terms) + np.searchsorted(terms, words.hash))
+    piece, term = pairs // len(terms), pairs % len(terms)
+    order = np.lexsort((counts[term], piece))
+    place = np.arange(len(order)) - np.searchsorted(piece, piece)
+    kept = counts <= max(COMMON * n, 5)
+    kept[term[order[place < RAREST]]] = True
+    return np.where(kept, np.log((n + 1) / (counts + 1)) + 1, 0)
+
+
 def build_space(items: DataFrame, docs: DataFrame) -> Space | None:
     """The latent space of one block of passages; none if they hold no words."""
     rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).orderBy("item_id", "text").collect()
@@ -150,15 +181,16 @@ def build_space(items: DataFrame, docs: DataFrame) -> Space | None:
     if not len(terms):
         return None
     counts, n = document_frequencies(docs, terms)
-    weights = np.log((n + 1) / (counts + 1)) + 1
+    parts, owner = pieces(words, len(rows))
+    weights = term_weights(parts, terms, counts, n)
     vectors = latent_vectors(items, terms, weights, RANK)
-    row, term, value = term_matrix(words, len(rows), terms, weights)
-    latent = np.zeros((len(rows), vectors.shape[1]), np.float32)
+    row, term, value = term_matrix(parts, len(owner), terms, weights)
+    latent = np.zeros((len(owner), vectors.shape[1]), np.float32)
     np.add.at(latent, row, vectors[term] * value[:, None].astype(np.float32))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
-    lengths = np.sqrt([(weights[np.searchsorted(terms, np.unique(words.hash[words.text == i]))] ** 2).sum() for i in range(len(rows))])
-    return Space(terms, vectors * weights[:, None].astype(np.float32), weights.astype(np.float32), latent, lengths, [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))],
-                 passage_runs(words, len(rows)))
+    lengths = np.sqrt(np.bincount(row, weights=weights[term] ** 2, minlength=len(owner)))
+    return Space(terms, vectors * weights[:, None].astype(np.float32), weights.astype(np.float32), latent, lengths, owner,
+                 [r.item_id for r in rows], [words.hash[words.text == i] for i in range(len(rows))], passage_runs(words, len(rows)))
 
 
 def common_length(item: np.ndarray, text: np.ndarray) -> int:
@@ -200,13 +232,13 @@ def cosine_of(part: np.ndarray, item: int, space: Space) -> float:
     """The cosine of some words with a passage in the latent space."""
     at, known = find(space.terms, part)
     latent = space.vectors[np.unique(at[known])].sum(0)
-    return float(latent @ space.items[item] / max(np.linalg.norm(latent), 1e-6))
+    return float((space.pieces[space.owner == item] @ latent).max() / max(np.linalg.norm(latent), 1e-6))
 
 
 def candidates(words: Words, starts: np.ndarray, space: Space) -> Iterator[tuple[int, int, int, float]]:
     """Text, first word of the window, passage and cosine of all windows that are close to a passage or share a run of words with it."""
     at, known = find(space.terms, words.hash)
-    places = np.flatnonzero(known)
+    places = np.flatnonzero(known & (space.weights[at] > 0))
     text = words.text[places]
     step = (places - starts[text]) // STRIDE
     # A window starts at every step and covers two of them; an empty step follows each text.
@@ -223,18 +255,24 @@ def candidates(words: Words, starts: np.ndarray, space: Space) -> Iterator[tuple
     windows, first, n = np.unique(pairs // len(space.terms), return_index=True, return_counts=True)
     weight = np.sqrt(np.add.reduceat(space.weights[terms] ** 2, first)) if len(first) else np.zeros(0)
     usable = np.flatnonzero((n >= LEAST_TERMS) & (weight >= least))
-    # Windows with equally many terms are summed together.
+    # Windows with equally many terms are summed together, as many as keep the table of cosines small.
+    most = max(min(4096, (1 << 25) // len(space.pieces)), 1)
     usable = usable[np.argsort(n[usable], kind="stable")]
     cuts = np.flatnonzero(np.diff(n[usable])) + 1
-    for chosen in (part[i:i + 4096] for part in np.split(usable, cuts) for i in range(0, len(part), 4096)):
+    for chosen in (part[i:i + 4096] for part in np.split(usable, cuts) for i in range(0, len(part), most)):
         latent = space.vectors[terms[first[chosen, None] + np.arange(n[chosen[0]])]].sum(1)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
-        cosine = latent @ space.items.T
+        cosine = latent @ space.pieces.T
         close = (cosine >= LEAST_COSINE) & (weight[chosen, None] >= LEAST_WEIGHT * space.lengths)
-        for w, item in zip(*np.nonzero(close), strict=True):
-            window = int(windows[chosen[w]])
-            text = int(np.searchsorted(before, window, "right")) - 1
-            yield text, (window - int(before[text])) * STRIDE, int(item), float(cosine[w, item])
+        w, piece = np.nonzero(close)
+        order = np.lexsort((-cosine[w, piece], space.owner[piece], w))
+        w, piece = w[order], piece[order]
+        # Of several pieces of a passage the closest one counts.
+        best = np.unique(w * len(space.ids) + space.owner[piece], return_index=True)[1]
+        w, piece = w[best], piece[best]
+        window = windows[chosen[w]]
+        text = np.searchsorted(before, window, "right") - 1
+        yield from zip(text.tolist(), ((window - before[text]) * STRIDE).tolist(), space.owner[piece].tolist(), cosine[w, piece].tolist(), strict=True)
     for text, first, item in shared_runs(words, starts, known, space):
         begin = int(starts[text]) + first
         end = int(starts[text + 1]) if text + 1 < len(starts) else len(words.hash)
@@ -245,7 +283,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, the best ``cosine`` and the ``share`` of the passage found, for every leak."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = -(-benchmark.count() // ITEMS)
+    # A word and the space after it take about six characters.
+    size = benchmark.select(F.sum(1 + F.coalesce(F.length("text"), F.lit(0)) / (6 * STRIDE))).first()[0] or 0
+    blocks = math.ceil(size / PIECES)
     schema = "doc_id long, item_id long, cosine double, share double"
     out = spark.createDataFrame([], schema)
     for block in range(blocks):
@@ -256,18 +296,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             space = shared.value
+            passages = [np.searchsorted(space.terms, w) for w in space.words]
+            present = np.zeros(len(space.terms) + 1, bool)
             for batch in small_batches(batches, "text"):
                 words = plain_words(batch.column("text"))
                 ends = np.cumsum(np.bincount(words.text, minlength=batch.num_rows))
                 starts = np.concatenate(([0], ends[:-1]))
+                at, known = find(space.terms, words.hash)
+                at = np.where(known, at, len(space.terms))
                 found, ids = {}, batch.column("doc_id").to_pylist()
                 for text, first, item, cosine in candidates(words, starts, space):
                     if (text, item) in found:
                         continue
                     around = len(space.words[item])
                     begin = int(starts[text]) + first
-                    part = words.hash[max(int(starts[text]), begin - around):min(int(ends[text]), begin + WINDOW + around)]
-                    leak, share = is_leak(space.words[item], part)
+                    part = slice(max(int(starts[text]), begin - around), min(int(ends[text]), begin + WINDOW + around))
+                    # Without regard to order, no fewer words are shared than in order.
+                    present[at[part]] = True
+                    most = np.count_nonzero(present[passages[item]]) / around
+                    present[at[part]] = False
+                    if most < PARAPHRASE:
+                        continue
+                    leak, share = is_leak(space.words[item], words.hash[part])
                     if leak:
                         found[text, item] = {"doc_id": ids[text], "item_id": space.ids[item], "cosine": cosine, "share": share}
                 yield pa.RecordBatch.from_pylist(list(found.values()), schema=LEAK)

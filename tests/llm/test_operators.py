@@ -114,6 +114,17 @@ def test_leaks_that_most_documents_hold_are_found(spark):
     assert found == {(i, 1) for i in range(60) if i % 5} | {(i, 2) for i in range(60) if i % 7}
 
 
+def test_long_leaks_are_found_copied_or_paraphrased(spark):
+    item = prose(77, 500)
+    # Every fourth word differs, but for the last ones: no long run of words is left.
+    other = " ".join(w if i % 4 or i > 490 else "other" for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(1, f"{prose(1, 90)} {item} {prose(2, 90)}"), (2, f"{prose(3, 95)} {other} {prose(4, 90)}"), (3, prose(5, 900))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, prose(78, 400))], "item_id long, text string")
+    found = {r.doc_id: r for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+    assert set(found) == {1, 2} and found[1].share == 1 and found[2].share < 0.8
+    assert benchmark_leaks.pieces(words.plain_words(pa.array([item, None, "a b"])), 3)[1].tolist() == [0] * 31 + [1, 2]
+
+
 def test_huffman_round_trip():
     rng = np.random.default_rng(4)
     ids = np.minimum(rng.geometric(0.01, 5000), 3000)
