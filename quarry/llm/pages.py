@@ -34,6 +34,8 @@ IMPLIED_END = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd":
                "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
                "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
                **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tr", "td", "th", "tbody", "thead", "tfoot", "caption"}, {"table"}))}
+#: What may stand in a page's head; anything else ends it.
+HEAD_CONTENT = set("title meta link base basefont bgsound style script noscript noframes template".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 
@@ -62,6 +64,10 @@ class TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         attrs = {k: v or "" for k, v in attrs}
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            if tag in ("html", "head"):
+                return
+            self.open.pop()
         if tag in IMPLIED_END:
             self.end_through(*IMPLIED_END[tag])
         elif tag in BLOCK:
@@ -83,6 +89,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+            self.open.pop()
         if self.open[-1].tag == "style":
             for names, rules in RULE.findall(data):
                 if INVISIBLE.search(rules):

@@ -56,6 +56,15 @@ def test_page_layout():
     assert pages.page_text(None) is None and pages.page_text("") == "" and pages.page_text("</p><b>x") == "x"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><p>Text <b>more</b>", "Text more"),
+    ("<html><head><meta charset=utf-8><link rel=x>\n Text<p>more</p>", "Text\n\nmore"),
+    ("<head><head><script>x</script><style>p{}</style><noscript><p>no</p></noscript><template><p>no</p></template> </head><body>Text", "Text"),
+])
+def test_open_head_ends_where_the_body_begins(html, text):
+    assert pages.page_text(html) == text
+
+
 def test_near_duplicates(docs):
     rows = {r.doc_id: r for r in near_duplicates.similar_documents(docs).collect()}
     assert [rows[i].class_id for i in range(1, 10)] == [1, 1, 1, 4, 5, 6, 7, 7, 9]
