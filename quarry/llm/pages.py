@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.llm.style_rules import on_screen, screen_rules
 from quarry.session import prepare
 from quarry.sources.tables import table_path
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object svg math datalist audio video canvas".split())
+HIDDEN = set("head script style template noscript title iframe object annotation annotation-xml datalist audio video canvas".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCK = SPACED | set("html body div article aside section nav main header footer address form fieldset li dt dd tr caption "
                      "figcaption details summary thead tbody tfoot td th option".split())
@@ -34,17 +35,19 @@ IMPLIED_END = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd":
                "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
                "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
                **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tr", "td", "th", "tbody", "thead", "tfoot", "caption"}, {"table"}))}
+#: Parts of a drawing that are only used by others; of the rest, text elements hold the text.
+UNDRAWN = set("defs symbol clippath mask pattern marker metadata desc".split())
 #: What may stand in a page's head; anything else ends it.
 HEAD_CONTENT = set("title meta link base basefont bgsound style script noscript noframes template".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SHOWN = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "start", "drawing")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, drawing: bool = False):
+        self.tag, self.hidden, self.start, self.drawing, self.children = tag, hidden, start, drawing, []
 
 
 class TreeBuilder(HTMLParser):
@@ -52,7 +55,7 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.hidden_by_style = [Element("page")], set()
+        self.open, self.hidden_by_style, self.style_counts = [Element("page")], {"display": set(), "visibility": set()}, True
 
     def end_through(self, tags: set[str], barrier: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -73,9 +76,14 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCK:
             self.end_through({"p"}, {"table", "td", "th", "div", "li", "button"})
         names = {tag, "#" + attrs.get("id", ""), *("." + c for c in attrs.get("class", "").split())}
-        hidden = (tag in HIDDEN or "hidden" in attrs or bool(INVISIBLE.search(attrs.get("style", ""))) or bool(names & self.hidden_by_style))
+        hidden = (tag in HIDDEN or "hidden" in attrs or bool(INVISIBLE.search(attrs.get("style", ""))) or any(names & found for found in self.hidden_by_style.values()))
+        # Text right inside a drawing isn't shown, only that of its text elements.
+        drawing = tag == "svg" or self.open[-1].drawing and tag not in ("text", "foreignobject")
+        hidden |= self.open[-1].drawing and tag in UNDRAWN
+        if tag == "style":
+            self.style_counts = on_screen(attrs.get("media", ""))
         start = attrs.get("start", "")
-        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() else 1)
+        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() else 1, drawing)
         self.open[-1].children.append(element)
         if tag == "img" and attrs.get("alt"):
             element.children.append(attrs["alt"])
@@ -91,10 +99,15 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
             self.open.pop()
-        if self.open[-1].tag == "style":
-            for names, rules in RULE.findall(data):
-                if INVISIBLE.search(rules):
-                    self.hidden_by_style.update(n.strip() for n in names.split(","))
+        if self.open[-1].tag == "style" and self.style_counts:
+            for names, rule in screen_rules(data):
+                if found := SHOWN.match(rule):
+                    kind, value = found[1].lower(), found[2].lower()
+                    # A later rule for the same elements can show them again.
+                    change = self.hidden_by_style[kind].update if value in ("none", "hidden") else self.hidden_by_style[kind].difference_update
+                    change(names)
+        if self.open[-1].drawing:
+            return
         self.open[-1].children.append(data)
 
 
@@ -132,7 +145,7 @@ def render(root: Element) -> str:
         if node.tag == "br":
             out.append("\n")
             continue
-        edge = "\x02" if node.tag in SPACED else "\x01" if node.tag in BLOCK else ""
+        edge = "\x02" if node.tag in SPACED else "\x01" if node.tag in BLOCK or node.tag == "text" else ""
         work.append((edge, "", True))
         if node.tag == "table" and node is not root:
             work.append((_table(node), "", True))

@@ -65,6 +65,21 @@ def test_open_head_ends_where_the_body_begins(html, text):
     assert pages.page_text(html) == text
 
 
+@pytest.mark.parametrize("css, shown", [
+    ("@media print{.story,nav{display:none}}", True), ("@media screen{.story{color:red;display:none}}", False),
+    ("@media (max-width: 40em){.story{display:none}} p{color:red}", True), ("@media only screen and (min-width:600px){.story{display:none}}", False),
+    ("@media not print{@supports (display:grid){.story{display:none}}}", False), ("@media (400px <= width < 700px), print{.story{display:none}}", True),
+    (".story{display:none} @media (min-width:600px) and (not (hover:none)){.story{display:block}}", True), ("/* } */ .a,.story{visibility:hidden", False),
+])
+def test_style_rules_count_if_they_hold_on_a_screen(css, shown):
+    assert pages.page_text(f"<style>{css}</style><p class=story>Text</p>") == ("Text" if shown else "")
+
+
+def test_text_of_formulas_and_drawings():
+    assert pages.page_text("<style media=print>p{display:none}</style><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> then") == "If x=1 then"
+    assert pages.page_text("<svg>no<title>no</title><defs><text>no</text></defs><g><text x=1>North <tspan>Sea</tspan></text><path/></g></svg>") == "North Sea"
+
+
 def test_near_duplicates(docs):
     rows = {r.doc_id: r for r in near_duplicates.similar_documents(docs).collect()}
     assert [rows[i].class_id for i in range(1, 10)] == [1, 1, 1, 4, 5, 6, 7, 7, 9]
