@@ -24,8 +24,9 @@ ACCESS = r"AKIA[A-Z0-9]+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Names of classes, what they match as a whole, and the entropy in bits a window must reach.
 CLASSES = [("hex", r"^[0-9a-fA-F]+$", 3.0), ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z]).+$", 3.6)]
-#: Strings that look random but are no secrets: ids in the 8-4-4-4-12 form, and file or web paths.
-ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^/?([A-Za-z_-]+/)+[A-Za-z0-9_-]*$"]
+#: Strings that look random but are no secrets: ids in the 8-4-4-4-12 form, and file or web paths unless their last part is random by itself.
+ALLOWED_ID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+ALLOWED_PATH = r"^/?([A-Za-z_-]+/)+[A-Za-z0-9_-]*$"
 WINDOW = 20
 
 
@@ -102,23 +103,26 @@ def hot_stretch(value: Column, limit: Column, window: int = WINDOW) -> Column:
 
 
 def entropy_spans(text: Column) -> Column:
-    """Stretches of high entropy in candidate strings of a known class that no allow-list pattern matches.
+    """Stretches of high entropy in candidate strings of a known class that aren't on the allow-list.
 
     Letters alone never reach the limits of the classes, so a text without digits is skipped.
     """
-    limit = F.lit(None).cast("double")
     value = lambda m: m["text"]
 
-    def class_limit(m: Column) -> Column:
-        found = limit
+    def class_limit(string: Column) -> Column:
+        found = F.lit(None).cast("double")
         for _, pattern, bits in reversed(CLASSES):
-            found = F.when(value(m).rlike(pattern), F.lit(bits)).otherwise(found)
-        for pattern in ALLOWED:
-            found = F.when(value(m).rlike(pattern), limit).otherwise(found)
+            found = F.when(string.rlike(pattern), F.lit(bits)).otherwise(found)
         return found
 
-    wanted = F.filter(matches(text, CANDIDATE), lambda m: class_limit(m).isNotNull())
-    hot = F.transform(wanted, lambda m: F.struct(m["start"].alias("start"), hot_stretch(value(m), class_limit(m)).alias("hot")))
+    def allowed(string: Column) -> Column:
+        # Only the last part of such a path can hold digits, so only it can belong to a class.
+        last = F.substring_index(string, "/", -1)
+        random = F.when((F.length(last) >= WINDOW) & class_limit(last).isNotNull(), hot_stretch(last, class_limit(last))["first"].isNotNull()).otherwise(False)
+        return string.rlike(ALLOWED_ID) | F.when(string.rlike(ALLOWED_PATH), ~random).otherwise(False)
+
+    wanted = F.filter(matches(text, CANDIDATE), lambda m: class_limit(value(m)).isNotNull() & ~allowed(value(m)))
+    hot = F.transform(wanted, lambda m: F.struct(m["start"].alias("start"), hot_stretch(value(m), class_limit(value(m))).alias("hot")))
     spans = F.transform(F.filter(hot, lambda h: h["hot"]["first"].isNotNull()), lambda h: F.struct(
         (h["start"] + h["hot"]["first"]).alias("start"), F.lit(3).alias("order"), (h["start"] + h["hot"]["last"]).alias("end"), F.lit("entropy").alias("kind")))
     return _where(text.rlike("[0-9]") & text.rlike(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}"), spans)

@@ -112,6 +112,15 @@ def test_secrets(spark):
     assert found[1].entropy and not found[2].assign and not found[3].assign and not found[3].access and len(found[4].access) == 1
 
 
+def test_random_last_part_of_a_path_is_a_secret(spark):
+    # Links and paths made up for this test; the token is no real one.
+    token = "9fK3xQ7vLm2ZpT8sWb4NcR6y"
+    texts = [f"See https://example.com/reset/{token} now", "See docs/guides/getting-started/install-linux-2024 now", "See src/main/resources/aaaaaaaaaaaaaaaaaaaaaaaa1 now"]
+    rows = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [len(r.entropy) for r in rows] == [1, 0, 0]
+    assert rows[0].entropy[0].end == texts[0].index(token) + len(token)
+
+
 def test_language(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     samples = language.learn(table.filter(language.fold() != 1))
