@@ -103,6 +103,24 @@ def test_class_model(docs):
     assert class_model.score(docs, empty, none).filter("base_score = 0").count() == 10
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    # All nouns and verbs end alike; only some of them are among the words that are clustered first.
+    rng = np.random.default_rng(6)
+    word = lambda kind: f"{kind}{rng.integers(0, 8) if rng.random() < 0.7 else rng.integers(8, 60)}ab"
+    rows = [(i, " ".join(f"the {word('n')} to {word('v')}" for _ in range(50))) for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(class_model, "LISTED", 18)
+    results = []
+    for most in (1 << 18, 10):
+        monkeypatch.setattr(class_model, "CARRIED", most)
+        model, vocabulary = class_model.train(texts)
+        kinds = {r.word: r["class"] for r in vocabulary.collect()}
+        of = lambda kind: {kinds[int(w)] for w in class_model.tokens(pa.array([" ".join(f"{kind}{i}ab" for i in range(8, 60))])).word[:-1] if int(w) in kinds}
+        assert not of("n") & of("v")
+        results.append([r.score for r in class_model.score(texts, model, vocabulary).orderBy("doc_id").collect()])
+    assert results[0] == pytest.approx(results[1])
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
