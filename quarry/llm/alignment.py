@@ -40,8 +40,8 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE = "▁"
 #: Neither tokenizer has a token that goes on from a word into the space after it.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= )")
-#: Characters of distinct words that a Python process remembers with their ids.
-REMEMBERED = 32 << 20
+#: Distinct words that a Python process remembers with their ids, about 300 bytes each.
+REMEMBERED = 1 << 20
 #: Pairs of ids whose counts tasks hold at a time.
 SLICE_PAIRS = 4 << 20
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -100,16 +100,15 @@ class TokenizerPair:
         names = [self.pieces.id_to_piece(i) for i in range(self.b_size)]
         self.b_text = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
         self.b_bytes = np.array([len(t) for t in self.b_text])
-        self.a, self.b, self.lossy, self.remembered = {}, {}, set(), 0
+        self.a, self.b, self.lossy = {}, {}, set()
 
     def _learn(self, words: list[str]) -> None:
         """Words begin with a space, which the second tokenizer puts there by itself."""
-        if self.remembered > REMEMBERED:
-            self.a, self.b, self.lossy, self.remembered = {}, {}, set(), 0
+        if len(self.a) > REMEMBERED:
+            self.a, self.b, self.lossy = {}, {}, set()
         new = [w for w in words if w not in self.a]
         if not new:
             return
-        self.remembered += sum(map(len, new))
         space = [self.pieces.piece_to_id(SPACE)]
         for word, a, b in zip(new, self.bytes_.encode_batch_fast(new, add_special_tokens=False),
                               self.pieces.encode([w[1:] for w in new], num_threads=1), strict=True):
