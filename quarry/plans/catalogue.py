@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.keys import dense_ids
-from quarry.session import prepare, run_folder
+from quarry.session import prepare
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
+from quarry.sources.versions import keeps_one_copy
 
 
 def dense_surrogate_keys(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
@@ -23,10 +24,10 @@ def dense_surrogate_keys(spark: SparkSession, root: str, start: int = 1) -> Data
     return dense_ids(ids, "song_key", order=["song_id"], start=start).select("song_id", "song_key")
 
 
+@keeps_one_copy
 def artist_catalog_length(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per artist: distinct songs and total running time, written as a pre-joined table."""
     prepare(spark)
-    out = out or run_folder(spark, "artist_catalog_length")
     songs = read_table(spark, root, "song_meta").where(F.col("artist_id").isNotNull()).distinct()
     table = songs.groupBy("artist_id").agg(F.count_distinct("song_id").alias("songs"),
                                            F.sum("duration").alias("total_duration"))

@@ -12,6 +12,7 @@ from quarry.plans.music_star import song_plays
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import cluster_for_write, read_back, replace_table, write_parquet
 from quarry.sources.tables import read_table, spread
+from quarry.sources.versions import current_folder, keeps_one_copy, new_version
 
 DEFAULT_WIDTH = 256
 
@@ -27,11 +28,11 @@ def clean_strings(df: DataFrame, widths: dict[str, int] | None = None,
     ])
 
 
+@keeps_one_copy
 def stage_play_events(spark: SparkSession, root: str, out: str | None = None,
                       widths: dict[str, int] | None = None) -> DataFrame:
     """Typed staging copy of the event log, replaced on every run."""
     prepare(spark)
-    out = out or run_folder(spark, "stage_play_events")
     staged = clean_strings(spread(read_table(spark, root, "play_log")), widths)
     return replace_table(spark, staged, f"{out}/staging_events")
 
@@ -52,10 +53,10 @@ CSV_OPTIONS = {
 }
 
 
+@keeps_one_copy
 def event_csv_consolidate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Events that name an artist, as one eleven-column CSV folder, read back."""
     prepare(spark)
-    out = out or run_folder(spark, "event_csv_consolidate")
     events = read_table(spark, root, "play_log").where(not_blank("artist")).select(*CSV_COLUMNS)
     path = f"{out}/event_datafile_new"
     events.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -80,6 +81,7 @@ def read_csv_keeping_empty(spark: SparkSession, path: str, schema: T.StructType)
     ])
 
 
+@keeps_one_copy
 def capped_partition_export(spark: SparkSession, root: str, out: str | None = None,
                             max_rows: int = 100_000, cluster: bool = True) -> DataFrame:
     """The event log in one folder per UTC day, at most ``max_rows`` rows per file.
@@ -92,7 +94,6 @@ def capped_partition_export(spark: SparkSession, root: str, out: str | None = No
     one reaches the cap.
     """
     prepare(spark)
-    out = out or run_folder(spark, "capped_partition_export")
     events = read_table(spark, root, "play_log")
     with_day = events.withColumn("day", F.to_date(from_epoch_ms("ts")))
     path = f"{out}/events_by_day"
@@ -154,30 +155,35 @@ def period_order(period: Column) -> Column:
 
 
 def merge_period_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-user play totals after merging every period (input file), one period at a time.
-
-    All periods are merged in one pass: per (period, user) partials, then a
-    running sum per user over the periods in order. The window holds at most
-    one row per period for each user, so a user with most of the plays is no
-    larger than any other. The totals as they stood after each period are
-    stored as a change log partitioned by period (users whose totals changed
-    in it); the current table is each user's latest entry. A single new
-    period is merged into stored totals with :func:`merge_totals`.
+    """Per-user play totals, brought up to date with the periods (input files) not merged yet.
+
+    The totals stored below ``out`` come with the list of periods they contain;
+    both are replaced together, so a run that broke off is simply repeated. Only
+    new periods are read. They are merged in one pass: per (period, user)
+    partials, then a running sum per user over the periods in order, starting
+    from the stored totals. The window holds at most one row per period for
+    each user, so a user with most of the plays is no larger than any other.
+    The totals of users with plays in a period, as they stood after it, are
+    stored in that period's partition.
     """
     prepare(spark)
     out = out or run_folder(spark, "merge_period_totals")
-    partials = period_partials(read_table(spark, root, "play_log")).withColumn(
-        "_order", period_order(F.col("period")))
-    upto = Window.partitionBy("user_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    running = partials.select(
-        "period", "user_id", "_order",
-        F.sum("plays").over(upto).alias("plays"),
-        F.sum("total_length").over(upto).alias("total_length"),
-        F.sum("timed_plays").over(upto).alias("timed_plays"))
-    path = f"{out}/totals_by_period"
-    write_parquet(running.repartition("period"), path, partition_by=("period",))
-    stored = spark.read.schema(running.schema).parquet(path)
-    current = (stored.groupBy("user_id")
-               .agg(F.max_by(F.struct("plays", "total_length", "timed_plays"), F.col("_order")).alias("_t"))
-               .select("user_id", "_t.plays", "_t.total_length", "_t.timed_plays"))
-    return totals_view(current)
+    before = current_folder(spark, out)
+    stored = spark.read.schema(TOTALS_SCHEMA).parquet(f"{before}/totals") if before else spark.createDataFrame([], TOTALS_SCHEMA)
+    merged = spark.read.schema("period string").parquet(f"{before}/periods") if before else spark.createDataFrame([], "period string")
+    events = read_table(spark, root, "play_log")
+    new = events.select(F.col("file_path").alias("period")).distinct().join(merged, "period", "left_anti")
+    names = [r.period for r in new.collect()]  # one row for each new file
+    if names:
+        partials = period_partials(events.where(F.col("file_path").isin(names)))
+        upto = Window.partitionBy("user_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+        sums = ["plays", "total_length", "timed_plays"]
+        # Stored totals have no period and so come first.
+        running = partials.withColumn("_order", period_order(F.col("period"))).unionByName(stored, allowMissingColumns=True).select(
+            "period", "user_id", *[F.sum(c).over(upto).alias(c) for c in sums]).where("period is not null")
+        write_parquet(cluster_for_write(running, ["period"]), f"{out}/totals_by_period", partition_by=("period",), dynamic_overwrite=True)
+        with new_version(spark, out) as folder:
+            write_parquet(merge_totals(stored, partials), f"{folder}/totals")
+            write_parquet(merged.union(spark.createDataFrame([(n,) for n in names], "period string")).coalesce(1), f"{folder}/periods")
+    now = current_folder(spark, out)
+    return totals_view(spark.read.schema(TOTALS_SCHEMA).parquet(f"{now}/totals") if now else stored)

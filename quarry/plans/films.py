@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import title_case_words
 from quarry.operators.keys import dense_ids
-from quarry.session import prepare, run_folder
+from quarry.session import prepare
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
+from quarry.sources.versions import keeps_one_copy
 
 
 def _cast_names(cast: Column) -> Column:
@@ -58,10 +59,10 @@ def _positions(spark: SparkSession, root: str, column: str, name: str) -> DataFr
         "film_id", F.col("position").cast("int").alias("position"), name)
 
 
+@keeps_one_copy
 def film_cast_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """First normal form of the cast lists: one row per film and cast position."""
     prepare(spark)
-    out = out or run_folder(spark, "film_cast_rows")
     return replace_table(spark, _positions(spark, root, "cast", "actor"), f"{out}/film_actor")
 
 
@@ -71,10 +72,10 @@ def film_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return _positions(spark, root, "special_features", "feature")
 
 
+@keeps_one_copy
 def film_language_3nf(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Languages moved to a keyed table (ids in name order); films refer to them by id."""
     prepare(spark)
-    out = out or run_folder(spark, "film_language_3nf")
     film = read_table(spark, root, "film")
     names = (film.select(F.col("language").alias("name"))
              .unionByName(film.select(F.col("original_language").alias("name")))

@@ -18,6 +18,7 @@ the catalogue side is small at run time, so the log is not shuffled.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import date_parts, from_epoch_ms
 from quarry.operators.keyed import first_per_key
 from quarry.operators.keys import unique_ids
-from quarry.session import prepare, run_folder
+from quarry.session import prepare
 from quarry.sources.files import existing_paths
 from quarry.sources.sinks import cluster_for_write, replace_table, replace_tables, write_parquet
 from quarry.sources.tables import read_table
+from quarry.sources.versions import current_folder, keeps_one_copy, new_version, standing_folder
 
 log = logging.getLogger(__name__)
 
@@ -129,10 +131,10 @@ def warehouse_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
     return matched.select(*FACT_COLUMNS[1:]).distinct()
 
 
+@keeps_one_copy
 def warehouse_play_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage the log and catalogue, build the star, report every table's row count."""
     prepare(spark)
-    out = out or run_folder(spark, "warehouse_play_star")
     staged = replace_tables(spark, {
         "staging_events": (read_table(spark, root, "play_log"), f"{out}/staging_events"),
         "staging_songs": (read_table(spark, root, "song_meta"), f"{out}/staging_songs"),
@@ -184,12 +186,12 @@ def looked_up_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
                       & (plays.length == lookup._duration), "left")
 
 
-def last_play_id(spark: SparkSession, out: str) -> int:
-    """The highest play id that earlier runs into ``out`` gave out; 0 before the first.
+def last_play_id(spark: SparkSession, folders: Sequence[str]) -> int:
+    """The highest play id that earlier runs into ``folders`` gave out; 0 before the first.
 
     It is noted after each run. A run that failed before that left its ids in the fact.
     """
-    paths = existing_paths(spark, [f"{out}/songplays", f"{out}/last_ids"])
+    paths = existing_paths(spark, [f"{folder}/{name}" for folder in folders for name in ("songplays", "last_ids")])
     found = [spark.read.schema("songplay_id bigint").parquet(p).agg(F.max("songplay_id")).first()[0] for p in paths]
     return max((n for n in found if n is not None), default=0)
 
@@ -197,10 +199,17 @@ def last_play_id(spark: SparkSession, out: str) -> int:
 def row_play_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Star with one fact row per play; dimensions keep the first row per key.
 
-    A run into the same ``out`` replaces the tables but uses no play id again.
+    A run into the same ``out``, or into the job's standing folder, replaces the tables but uses no play id again.
     """
     prepare(spark)
-    out = out or run_folder(spark, "row_play_star")
+    if out:
+        return _write_row_star(spark, root, out, last_play_id(spark, [out]))
+    home = standing_folder(spark, "row_play_star", root)
+    with new_version(spark, home) as folder:
+        return _write_row_star(spark, root, folder, last_play_id(spark, [folder, current_folder(spark, home) or folder]))
+
+
+def _write_row_star(spark: SparkSession, root: str, out: str, last_id: int) -> DataFrame:
     events = read_table(spark, root, "play_log")
     songs = read_table(spark, root, "song_meta")
 
@@ -227,7 +236,7 @@ def row_play_star(spark: SparkSession, root: str, out: str | None = None) -> Dat
     })
 
     fact = plays.select(*FACT_COLUMNS[1:]).withColumn(
-        "songplay_id", F.monotonically_increasing_id() + F.lit(last_play_id(spark, out) + 1))
+        "songplay_id", F.monotonically_increasing_id() + F.lit(last_id + 1))
     stored = replace_table(spark, fact.select(*FACT_COLUMNS), f"{out}/songplays")
     write_parquet(stored.agg(F.max("songplay_id").alias("songplay_id")), f"{out}/last_ids", mode="append")
     return stored
@@ -256,10 +265,10 @@ def lake_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
                          F.year("start_time").alias("year"), F.month("start_time").alias("month"))
 
 
+@keeps_one_copy
 def lake_play_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the star as a partitioned Parquet lake and return the plays read back."""
     prepare(spark)
-    out = out or run_folder(spark, "lake_play_star")
     events = read_table(spark, root, "play_log")  # declared schemas, no inference
     songs = read_table(spark, root, "song_meta")
 

@@ -25,6 +25,7 @@ from quarry.session import prepare, run_folder
 from quarry.sources.files import existing_paths
 from quarry.sources.sinks import read_back, write_parquet
 from quarry.sources.tables import read_table
+from quarry.sources.versions import keeps_one_copy
 
 # Last-write-wins order shared by the query tables.
 WRITE_ORDER = ["_ts", "_file_path", "_user_text", "_song", "_artist", "_length"]
@@ -78,10 +79,10 @@ def _finish(spark, table, out, name, partition_key, clustering):
                              partition_key, clustering)
 
 
+@keeps_one_copy
 def session_item_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Artist, title and length per (session, item position)."""
     prepare(spark)
-    out = out or run_folder(spark, "session_item_table")
     events = read_table(spark, root, "play_log")
     batch = events.where(not_blank("artist")).withColumnsRenamed(
         {"sessionId": "session_id", "itemInSession": "item_in_session"})
@@ -91,10 +92,10 @@ def session_item_table(spark: SparkSession, root: str, out: str | None = None) -
     return _finish(spark, table, out, "session_songs", ["session_id"], ["item_in_session"])
 
 
+@keeps_one_copy
 def user_session_playlist(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Artist, song and user name per (user, session, item position)."""
     prepare(spark)
-    out = out or run_folder(spark, "user_session_playlist")
     events = read_table(spark, root, "play_log")
     batch = (events.where(not_blank("artist"))
              .withColumn("user_id", trimmed_bigint("userId"))
@@ -107,10 +108,10 @@ def user_session_playlist(spark: SparkSession, root: str, out: str | None = None
     return _finish(spark, table, out, "user_songs", ["user_id", "session_id"], ["item_in_session"])
 
 
+@keeps_one_copy
 def song_listener_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per (song title, listener) with the listener's name."""
     prepare(spark)
-    out = out or run_folder(spark, "song_listener_table")
     events = read_table(spark, root, "play_log")
     batch = (events.where(not_blank("artist") & F.col("song").isNotNull())
              .withColumn("user_id", trimmed_bigint("userId"))
@@ -123,11 +124,11 @@ def song_listener_table(spark: SparkSession, root: str, out: str | None = None)
     return _finish(spark, table, out, "app_history", ["song"], ["user_id"])
 
 
+@keeps_one_copy
 def song_library_lookup(spark: SparkSession, root: str, out: str | None = None, year: int = 1970,
                         artist: str | None = None, title: str | None = None) -> DataFrame:
     """Songs of one year, optionally of one artist or title, from a library table keyed by year."""
     prepare(spark)
-    out = out or run_folder(spark, "song_library_lookup")
     songs = read_table(spark, root, "song_meta").where(F.col("song_id").isNotNull()).select(
         "year", "artist_name", "title", "song_id", F.col("artist_location").alias("location"))
     songs = first_per_key(songs, ["song_id"], ["year", "artist_name", "title", "location"])

@@ -26,6 +26,7 @@ from quarry.plans.checks import store_checks
 from quarry.session import prepare, run_folder
 from quarry.sources.sinks import replace_table, replace_tables
 from quarry.sources.tables import read_table
+from quarry.sources.versions import keeps_one_copy
 
 MONEY = "decimal(28,2)"
 
@@ -409,52 +410,67 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
         F.col("amount").cast("decimal(18,2)").alias("sales_amount"))
 
 
-def rental_sales_star(spark: SparkSession, root: str, out: str | None = None,
-                      valid_from: str = "2022-01-01", valid_to: str = "9999-12-31") -> DataFrame:
-    """Write the date, customer, movie and store dimensions and the sales fact."""
-    prepare(spark)
-    out = out or run_folder(spark, "rental_sales_star")
-    pay = read_table(spark, root, "payment")
-    d = F.to_date("payment_date")
-    dim_date = (pay.where(F.col("payment_date").isNotNull()).select(d.alias("date")).distinct()
-                .select(date_key(F.col("date")).alias("date_key"), "date",
-                        F.year("date").cast("smallint").alias("year"),
-                        F.quarter("date").cast("smallint").alias("quarter"),
-                        F.month("date").cast("smallint").alias("month"),
-                        F.dayofmonth("date").cast("smallint").alias("day"),
-                        F.weekofyear("date").cast("smallint").alias("week"),
-                        is_weekend(F.col("date")).alias("is_weekend")))
-    renter = read_table(spark, root, "renter")
-    dim_customer = renter.select(
+VALID_FROM, VALID_TO = "2022-01-01", "9999-12-31"
+
+
+def date_rows(dates: DataFrame) -> DataFrame:
+    """Date dimension: each distinct ``date`` once, with its calendar parts."""
+    return dates.distinct().select(
+        date_key(F.col("date")).alias("date_key"), "date",
+        F.year("date").cast("smallint").alias("year"),
+        F.quarter("date").cast("smallint").alias("quarter"),
+        F.month("date").cast("smallint").alias("month"),
+        F.dayofmonth("date").cast("smallint").alias("day"),
+        F.weekofyear("date").cast("smallint").alias("week"),
+        is_weekend(F.col("date")).alias("is_weekend"))
+
+
+def _validity(valid_from: str, valid_to: str) -> list[Column]:
+    return [F.lit(valid_from).cast("date").alias("start_date"), F.lit(valid_to).cast("date").alias("end_date")]
+
+
+def customer_rows(spark: SparkSession, root: str, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> DataFrame:
+    """Customer dimension with flattened addresses."""
+    return read_table(spark, root, "renter").select(
         F.col("customer_id").alias("customer_key"), "customer_id", "first_name", "last_name", "email",
         *[F.col(f"address.{f}").alias(f) for f in DIM_CUSTOMER_ADDRESS],
         F.col("active").cast("smallint").alias("active"),
-        F.col("create_date").cast("timestamp").alias("create_date"),
-        F.lit(valid_from).cast("date").alias("start_date"),
-        F.lit(valid_to).cast("date").alias("end_date"))
-    film = read_table(spark, root, "film")
-    dim_movie = film.select(
+        F.col("create_date").cast("timestamp").alias("create_date"), *_validity(valid_from, valid_to))
+
+
+def movie_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Movie dimension; special features as one comma-separated text."""
+    return read_table(spark, root, "film").select(
         F.col("film_id").alias("movie_key"), "film_id", "title", "description", "release_year",
         "language", "original_language", "rental_duration", "length", "rating",
         F.array_join("special_features", ",").alias("special_features"))
+
+
+def store_rows(spark: SparkSession, root: str, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> DataFrame:
+    """Store dimension with its manager's name."""
     staff = read_table(spark, root, "staff").select(
         F.col("staff_id").alias("_manager"), F.col("first_name").alias("manager_first_name"),
         F.col("last_name").alias("manager_last_name"))
-    store = read_table(spark, root, "store")
-    dim_store = (store.join(staff, F.col("manager_staff_id") == F.col("_manager"), "left")
-                 .select(F.col("store_id").alias("store_key"), "store_id",
-                         *[F.col(f"address.{f}").alias(f)
-                           for f in ["address", "address2", "district", "city", "country", "postal_code"]],
-                         "manager_first_name", "manager_last_name",
-                         F.lit(valid_from).cast("date").alias("start_date"),
-                         F.lit(valid_to).cast("date").alias("end_date")))
+    return (read_table(spark, root, "store").join(staff, F.col("manager_staff_id") == F.col("_manager"), "left")
+            .select(F.col("store_id").alias("store_key"), "store_id",
+                    *[F.col(f"address.{f}").alias(f)
+                      for f in ["address", "address2", "district", "city", "country", "postal_code"]],
+                    "manager_first_name", "manager_last_name", *_validity(valid_from, valid_to)))
+
+
+@keeps_one_copy
+def rental_sales_star(spark: SparkSession, root: str, out: str | None = None,
+                      valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> DataFrame:
+    """Write the date, customer, movie and store dimensions and the sales fact."""
+    prepare(spark)
+    dates = read_table(spark, root, "payment").where(F.col("payment_date").isNotNull()).select(F.to_date("payment_date").alias("date"))
     fact = unique_ids(sales_fact(spark, root), "sales_key").select(
         "sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount")
     written = replace_tables(spark, {
-        "dim_date": (dim_date, f"{out}/dim_date"),
-        "dim_customer": (dim_customer, f"{out}/dim_customer"),
-        "dim_movie": (dim_movie, f"{out}/dim_movie"),
-        "dim_store": (dim_store, f"{out}/dim_store"),
+        "dim_date": (date_rows(dates), f"{out}/dim_date"),
+        "dim_customer": (customer_rows(spark, root, valid_from, valid_to), f"{out}/dim_customer"),
+        "dim_movie": (movie_rows(spark, root), f"{out}/dim_movie"),
+        "dim_store": (store_rows(spark, root, valid_from, valid_to), f"{out}/dim_store"),
         "fact_sales": (fact, f"{out}/fact_sales"),
     })
     return written["fact_sales"]
@@ -493,6 +509,7 @@ def apply_renter_changes(spark: SparkSession, renter: DataFrame, changes: DataFr
 
 # ---------------------------------------------------------------- read-optimised copy
 
+@keeps_one_copy
 def denormalized_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sales pre-joined with film, store and renter attributes, written for repeated OLAP cuts.
 
@@ -500,7 +517,6 @@ def denormalized_sales(spark: SparkSession, root: str, out: str | None = None) -
     store and renter attributes are null where those rows are missing.
     """
     prepare(spark)
-    out = out or run_folder(spark, "denormalized_sales")
     rows = sales(spark, root, film=False)
     film = read_table(spark, root, "film").select("film_id", "title", "rating", "category")
     store = read_table(spark, root, "store").select(

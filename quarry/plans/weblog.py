@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.weblog import access_log_columns, is_access_log_line
-from quarry.session import prepare, run_folder
+from quarry.session import prepare
 from quarry.sources.sinks import read_back, write_all
 from quarry.sources.tables import read_table, spread
+from quarry.sources.versions import keeps_one_copy
 
 
 def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,10 +26,10 @@ def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, rejected
 
 
+@keeps_one_copy
 def access_log_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed access-log rows; lines that do not parse go unchanged to a reject table."""
     prepare(spark)
-    out = out or run_folder(spark, "access_log_parse")
     parsed, rejected = parse_access_log(spread(read_table(spark, root, "access_log")))
     write_all([(rejected, f"{out}/rejected"), (parsed, f"{out}/parsed")])
     return read_back(spark, f"{out}/parsed", parsed)

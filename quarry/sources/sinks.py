@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.files import existing_paths
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), max_records_per_file: int | None = None,
@@ -82,16 +84,20 @@ def cluster_for_write(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return df.withColumns(made).hint("rebalance", *[F.col(n) for n in names]).drop(*made)
 
 
-def clear_empty_partitions(spark: SparkSession, loaded: DataFrame, target: str, partitions: Sequence[dict[str, int]]) -> None:
-    """Empty those of the ``partitions`` of ``target`` that ``loaded`` has no rows for.
+def replace_partitions(df: DataFrame | None, target: str, partitions: Sequence[dict[str, object]], spark: SparkSession,
+                       filled: DataFrame | None = None) -> None:
+    """Replace exactly the ``partitions`` of the table at ``target`` with the rows of ``df``.
 
-    A dynamic partition overwrite leaves such partitions as they were.
+    A dynamic overwrite leaves partitions without new rows as they were, so those are emptied afterwards.
+    ``filled`` holds the partition columns of those with rows, where that is cheaper to tell than by reading ``df``.
     """
-    if not partitions:
+    keys, full = list(partitions[0]), set()
+    if df is not None:
+        write_parquet(cluster_for_write(df, keys), target, partition_by=keys, dynamic_overwrite=True)
+        full = {tuple(row) for row in (df if filled is None else filled).select(*keys).distinct().collect()}
+    if len(full) == len(partitions) or not existing_paths(spark, [target]):
         return
-    keys = list(partitions[0])
-    filled = {tuple(row) for row in loaded.select(*keys).distinct().collect()}
-    for partition in partitions:
-        if tuple(partition.values()) not in filled:
-            folder = "/".join([target, *(f"{k}={v}" for k, v in partition.items())])
-            loaded.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
+    rows = spark.read.parquet(target).drop(*keys).limit(0)
+    folders = ["/".join([target, *(f"{k}={v}" for k, v in p.items())]) for p in partitions if tuple(p.values()) not in full]
+    for folder in existing_paths(spark, folders):
+        rows.write.mode("overwrite").parquet(folder)

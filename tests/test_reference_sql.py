@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 import compare
-from quarry.plans import (bikeshare, catalogue, checks, checks_sql, clickstream, event_files,
-                          events_sql, films, music_star, music_tables, other_sql, payments, rental,
+from quarry.plans import (addresses, bikeshare, catalogue, checks, checks_sql, clickstream, event_files,
+                          events_sql, films, level_history, music_star, music_tables, other_sql, payments, rental,
                           rental_sql, reviews, ssb, text, weblog)
 from quarry.streaming import plays as streaming
 
 CASES = {
+    "user_level_history": (level_history.user_level_history, level_history.USER_LEVEL_HISTORY_SQL),
+    "address_3nf": (addresses.address_3nf, addresses.ADDRESS_3NF_SQL),
+    "review_2nf": (reviews.review_2nf, reviews.REVIEW_2NF_SQL),
     "busy_hours": (clickstream.busy_hours, clickstream.BUSY_HOURS_SQL),
     "unmatched_songs": (clickstream.unmatched_songs, clickstream.UNMATCHED_SONGS_SQL),
     "song_library_lookup": (music_tables.song_library_lookup, music_tables.SONG_LIBRARY_LOOKUP_SQL),
