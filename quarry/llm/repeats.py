@@ -14,7 +14,7 @@ like this:
 
 A passage in much of the corpus doesn't crowd a task. Each task sends a run it has
 seen before only once. At the ends of such a passage, where every document goes on
-differently, strings are filed under the hashes of both of their ends instead.
+differently, strings are filed one by one under a hash of their own.
 
 Null texts count as empty. Texts shorter than ``SPAN`` bytes keep everything.
 Earlier means a smaller ``doc_id`` (null first), or an earlier place in the same
@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from quarry.llm.suffixes import sorted_suffixes
 from quarry.llm.tables import written
 from quarry.llm.words import BASE, mix, small_batches, text_bytes
 from quarry.session import prepare
+from quarry.sources.sinks import cluster_for_write
 from quarry.sources.tables import table_path
 
 SPAN = 100
@@ -173,23 +175,57 @@ def repeated_hashes(docs: DataFrame, buckets: int, frequent: int) -> DataFrame:
     return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "place long, version long, hash long, frequent boolean")
 
 
-def runs_to_compare(texts: DataFrame, often: np.ndarray) -> DataFrame:
+class Seen:
+    """Runs of one task: equal ones are sent with their text once, for the earliest of their places."""
+
+    def __init__(self, often: set[int]):
+        self.often, self.earliest, self.known, self.size = often, {}, [], 0
+
+    def add(self, key: int, piece: bytes, at: tuple[int, int, int]) -> None:
+        """A run at ``at`` (place, version, start), filed under ``key``."""
+        before = self.earliest.setdefault((key, piece), at)
+        if before is at:
+            self.size += len(piece) + 300
+        elif at != before:
+            self.earliest[key, piece] = min(at, before)
+            self._starts_earlier(max(at, before), len(piece))
+
+    def _starts_earlier(self, at: tuple[int, int, int], length: int) -> None:
+        # These need no comparison, so any key will do that spreads them out.
+        self.known.append((hash(at), *at, at[2] + length, None))
+
+    def rows(self) -> pa.RecordBatch:
+        """All that was added since the last call."""
+        rows, strings_ = [], {}
+        for (key, piece), at in sorted(self.earliest.items(), key=lambda run: run[1]):
+            if key not in self.often:
+                rows.append((key, *at, at[2] + len(piece), piece))
+                continue
+            begin = None
+            for i in range(len(piece) - SPAN + 2):
+                string = piece[i:i + SPAN]
+                known = len(string) == SPAN and string in strings_
+                if known and begin is None:
+                    begin = i
+                elif not known and begin is not None:
+                    self._starts_earlier((*at[:2], at[2] + begin), i - begin + SPAN - 1)
+                    begin = None
+                if not known and len(string) == SPAN:
+                    strings_[string] = (*at[:2], at[2] + i)
+        rows += [(xxhash.xxh64_intdigest(string) - (1 << 63), *at, at[2] + SPAN, string) for string, at in strings_.items()]
+        rows += self.known
+        self.earliest, self.known, self.size = {}, [], 0
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(RUN.types)], schema=RUN)
+
+
+def runs_to_compare(texts: DataFrame, often: set[int]) -> DataFrame:
     """Runs of strings that may be repeated, from ``place``, ``version``, ``text`` and its repeated ``hashes``.
 
-    ``start`` and ``stop`` are bytes. Runs that the same task found in an earlier text come without their
-    ``piece`` of text; all their strings start earlier.
+    ``start`` and ``stop`` are bytes. Runs whose strings all start earlier come without their ``piece`` of text.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest: dict[tuple[int, bytes], tuple[int, int, int, int]] = {}
-        known, size = [], 0
-
-        def rows(items: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([i[k] for i in items], t) for k, t in enumerate(RUN.types)], schema=RUN)
-
-        def sent() -> pa.RecordBatch:
-            return rows([(key, *at, piece) for (key, piece), at in earliest.items()])
-
+        seen = Seen(often)
         for batch in batches:
             for part in small_batches(iter([batch]), "text", 1 << 18):
                 found = strings(part.column("text"))
@@ -197,38 +233,19 @@ def runs_to_compare(texts: DataFrame, often: np.ndarray) -> DataFrame:
                     continue
                 repeated = np.unique(part.column("hashes").flatten().to_numpy().view(np.uint64))
                 wanted = found.whole & _among(found.least, repeated)
-                key = found.least.copy()
-                ends = np.flatnonzero(wanted & _among(key, often))
-                key[ends] = mix(found.grams[ends] * BASE + found.grams[ends + GRAMS - 1])
-                text = np.searchsorted(found.offsets, np.arange(len(key)), "right") - 1
-                first = wanted.copy()
-                first[1:] &= ~wanted[:-1] | (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-                last = wanted.copy()
-                last[:-1] &= ~wanted[1:] | first[1:]
-                first, last = np.flatnonzero(first), np.flatnonzero(last)
+                text = np.searchsorted(found.offsets, np.arange(len(wanted)), "right") - 1
+                gap = (found.least[1:] != found.least[:-1]) | (text[1:] != text[:-1])
+                first = np.flatnonzero(wanted & np.concatenate(([True], gap | ~wanted[:-1])))
+                last = np.flatnonzero(wanted & np.concatenate((gap | ~wanted[1:], [True])))
                 places, versions = (part.column(c).to_pylist() for c in KEY)
                 whole = found.data.tobytes()
                 begins = found.offsets[text[first]]
-                for i, j, k, t, b in zip(first.tolist(), last.tolist(), key[first].view(np.int64).tolist(), text[first].tolist(), begins.tolist(), strict=True):
-                    piece, at = whole[i:j + SPAN], (places[t], versions[t], i - b, j + SPAN - b)
-                    before = earliest.get((k, piece))
-                    if before is None:
-                        earliest[k, piece] = at
-                        size += len(piece) + 300
-                        continue
-                    if at < before:
-                        earliest[k, piece], at = at, before
-                    if at[:3] != earliest[k, piece][:3]:
-                        # Any key will do for these, so they are spread out.
-                        known.append((hash(at), *at, None))
-            if known:
-                yield rows(known)
-                known = []
-            if size > REMEMBERED_BYTES:
-                yield sent()
-                earliest, size = {}, 0
-        if earliest:
-            yield sent()
+                for i, j, key, t, b in zip(first.tolist(), last.tolist(), found.least[first].view(np.int64).tolist(), text[first].tolist(),
+                                           begins.tolist(), strict=True):
+                    seen.add(key, whole[i:j + SPAN], (places[t], versions[t], i - b))
+            if seen.size > REMEMBERED_BYTES:
+                yield seen.rows()
+        yield seen.rows()
 
     return texts.mapInArrow(find, RUNS)
 
@@ -335,10 +352,12 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = keyed(docs)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = written(repeated_hashes(rows, size // BUCKET_BYTES + 1, max(FREQUENT, size >> 25)), "repeated_hashes")
-    often = np.array([r.hash for r in found.where("frequent").select("hash").distinct().collect()], np.int64).view(np.uint64)
+    often = {r.hash for r in found.where("frequent").select("hash").distinct().collect()}
     hashes = found.groupBy(KEY).agg(F.collect_set("hash").alias("hashes"))
-    texts = written(rows.select(*KEY, "text").join(hashes, KEY), "texts_with_repeats", "zstd")
-    spans = written(removed_spans(runs_to_compare(texts, np.sort(often))), "removed_spans")
+    # Texts with the same smallest hash are mostly copies of each other. In one task, they send their runs once.
+    texts = cluster_for_write(rows.select(*KEY, "text").join(hashes, KEY), [F.array_min("hashes")])
+    texts = written(texts, "texts_with_repeats", "zstd")
+    spans = written(removed_spans(runs_to_compare(texts, often)), "removed_spans")
     by_text = spans.distinct().groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     unique = texts.select(*KEY, "text").join(by_text, KEY)
     return rows, _cut(unique).dropDuplicates(KEY)
