@@ -293,34 +293,35 @@ def removed_spans(runs: DataFrame) -> DataFrame:
     """``place``, ``version``, ``start`` and ``stop`` of bytes in strings that start earlier; spans may overlap."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, current = [], 0, None
+        # Equal runs of different tasks are also sorted once only.
+        seen, current = Seen(set()), None
 
         def spans() -> pa.RecordBatch:
-            places, versions, starts, pieces = zip(*waiting, strict=True)
-            _, order = np.unique(np.array([places, versions]), axis=1, return_inverse=True)
-            starts = np.array(starts)
-            piece, inside = repeated_strings(list(pieces), order.ravel(), starts)
+            pieces = [piece for _, piece in seen.earliest]
+            places, versions, starts = (np.array(c) for c in zip(*seen.earliest.values(), strict=True))
+            order = np.unique(np.stack((places, versions)), axis=1, return_inverse=True)[1].ravel()
+            piece, inside = repeated_strings(pieces, order, starts)
             by_place = np.lexsort((inside, piece))
             piece, inside = piece[by_place], inside[by_place]
             gap = (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1)
             first = np.flatnonzero(np.concatenate(([True], gap))[:len(piece)])
             last = np.flatnonzero(np.concatenate((gap, [True]))[:len(piece)])
-            start = starts[piece[first]] + inside[first]
-            return pa.record_batch([np.array(places)[piece[first]], np.array(versions)[piece[first]], start,
-                                    starts[piece[last]] + inside[last] + SPAN], [*KEY, "start", "stop"])
+            found = [places[piece[first]], versions[piece[first]], starts[piece[first]] + inside[first], starts[piece[last]] + inside[last] + SPAN]
+            known = np.array([row[1:5] for row in seen.known], np.int64).reshape(-1, 4)
+            return pa.record_batch([np.concatenate((c, known[:, i])) for i, c in enumerate(found)], [*KEY, "start", "stop"])
 
         for batch in batches:
             known = batch.filter(batch.column("piece").is_null())
             if known.num_rows:
                 yield known.select([*KEY, "start", "stop"])
             batch = batch.filter(batch.column("piece").is_valid())
-            for key, *run in zip(*(batch.column(c).to_pylist() for c in ("key", *KEY, "start", "piece")), strict=True):
-                if key != current and size > SORTED_BYTES:
+            for key, piece, *at in zip(*(batch.column(c).to_pylist() for c in ("key", "piece", *KEY, "start")), strict=True):
+                if key != current and seen.size > SORTED_BYTES:
                     yield spans()
-                    waiting, size = [], 0
-                current, size = key, size + len(run[-1])
-                waiting.append(run)
-        if waiting:
+                    seen = Seen(set())
+                current = key
+                seen.add(key, piece, tuple(at))
+        if seen.earliest:
             yield spans()
 
     return runs.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "place long, version long, start long, stop long")
