@@ -24,7 +24,7 @@ document, each with its result. Other columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.near_duplicates import possibly_among
 from quarry.llm.suffixes import sorted_suffixes
 from quarry.llm.tables import written
 from quarry.llm.words import BASE, mix, small_batches, text_bytes
@@ -259,6 +260,15 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
 
 
+def repeats_itself(piece: bytes) -> bool:
+    """Whether a run may hold a string of ``SPAN`` bytes twice.
+
+    All its strings share the bytes in the middle, which then occur again further on.
+    """
+    middle = piece[len(piece) - SPAN:SPAN]
+    return not middle or piece.find(middle, len(piece) - SPAN + 1) >= 0
+
+
 def repeated_strings(pieces: list[bytes], places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece and place in it of each string of ``SPAN`` bytes that is equal to an earlier one.
 
@@ -297,10 +307,13 @@ def removed_spans(runs: DataFrame) -> DataFrame:
         seen, current = Seen(set()), None
 
         def spans() -> pa.RecordBatch:
-            pieces = [piece for _, piece in seen.earliest]
-            places, versions, starts = (np.array(c) for c in zip(*seen.earliest.values(), strict=True))
+            alone = Counter(key for key, _ in seen.earliest)
+            runs = [(piece, *at) for (key, piece), at in seen.earliest.items() if alone[key] > 1 or repeats_itself(piece)]
+            runs = runs or [(b"", 0, 0, 0)]
+            pieces, *at = zip(*runs, strict=True)
+            places, versions, starts = map(np.array, at)
             order = np.unique(np.stack((places, versions)), axis=1, return_inverse=True)[1].ravel()
-            piece, inside = repeated_strings(pieces, order, starts)
+            piece, inside = repeated_strings(list(pieces), order, starts)
             by_place = np.lexsort((inside, piece))
             piece, inside = piece[by_place], inside[by_place]
             gap = (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1)
@@ -356,11 +369,11 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     often = {r.hash for r in found.where("frequent").select("hash").distinct().collect()}
     hashes = found.groupBy(KEY).agg(F.collect_set("hash").alias("hashes"))
     # Texts with the same smallest hash are mostly copies of each other. In one task, they send their runs once.
-    texts = cluster_for_write(rows.select(*KEY, "text").join(hashes, KEY), [F.array_min("hashes")])
+    texts = cluster_for_write(possibly_among(rows.select(*KEY, "text"), found, "place").join(hashes, KEY), [F.array_min("hashes")])
     texts = written(texts, "texts_with_repeats", "zstd")
     spans = written(removed_spans(runs_to_compare(texts, often)), "removed_spans")
     by_text = spans.distinct().groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    unique = texts.select(*KEY, "text").join(by_text, KEY)
+    unique = possibly_among(texts.select(*KEY, "text"), spans, "place").join(by_text, KEY)
     return rows, _cut(unique).dropDuplicates(KEY)
 
 
