@@ -75,31 +75,36 @@ def hot_stretch(value: Column, limit: Column, window: int = WINDOW) -> Column:
     log2(window) - sum(n_c log2 n_c) / window. A step changes only the
     counts of the character that leaves and the one that enters.
     """
-    codes = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.ascii(value.substr(i, F.lit(1))))
+    all_codes = F.transform(F.split(value, ""), F.ascii)
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
     state = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"),
                      F.lit(None).cast("int").alias("last"))
 
     def change(s: Column, code: Column, by: int) -> tuple[Column, Column]:
         old = F.get(s["counts"], code)
-        return F.transform(s["counts"], lambda n, i: F.when(i == code, n + by).otherwise(n)), s["sum"] - term(old) + term(old + by)
+        counts = F.concat(F.slice(s["counts"], F.lit(1), code), F.array(old + by), F.slice(s["counts"], code + 2, 127 - code))
+        return counts, s["sum"] - term(old) + term(old + by)
 
-    def enter(s: Column, i: Column) -> Column:
-        counts, total = change(s, F.get(codes, i), 1)
-        return F.struct(counts.alias("counts"), total.alias("sum"), s["first"].alias("first"), s["last"].alias("last"))
+    def scan(codes: Column) -> Column:
+        def enter(s: Column, i: Column) -> Column:
+            counts, total = change(s, F.get(codes, i), 1)
+            return F.struct(counts.alias("counts"), total.alias("sum"), s["first"].alias("first"), s["last"].alias("last"))
 
-    def leave(s: Column, i: Column) -> Column:
-        counts, total = change(s, F.get(codes, i - window), -1)
-        return F.when(i < window, s).otherwise(F.struct(counts.alias("counts"), total.alias("sum"), s["first"].alias("first"), s["last"].alias("last")))
+        def leave(s: Column, i: Column) -> Column:
+            counts, total = change(s, F.get(codes, i - window), -1)
+            return F.when(i < window, s).otherwise(F.struct(counts.alias("counts"), total.alias("sum"), s["first"].alias("first"), s["last"].alias("last")))
 
-    def judge(s: Column, i: Column) -> Column:
-        hot = (i >= window - 1) & (F.log2(F.lit(float(window))) - s["sum"] / window >= limit)
-        return F.struct(s["counts"].alias("counts"), s["sum"].alias("sum"), F.coalesce(s["first"], F.when(hot, i - window + 1)).alias("first"),
-                        F.when(hot, i + 1).otherwise(s["last"]).alias("last"))
+        def judge(s: Column, i: Column) -> Column:
+            hot = (i >= window - 1) & (F.log2(F.lit(float(window))) - s["sum"] / window >= limit)
+            return F.struct(s["counts"].alias("counts"), s["sum"].alias("sum"), F.coalesce(s["first"], F.when(hot, i - window + 1)).alias("first"),
+                            F.when(hot, i + 1).otherwise(s["last"]).alias("last"))
 
-    steps = F.flatten(F.transform(F.sequence(F.lit(0), F.length(value) - 1), lambda i: F.array(*[F.struct(i.alias("i"), F.lit(k).alias("k")) for k in range(3)])))
-    step = lambda s, x: F.when(x["k"] == 0, leave(s, x["i"])).when(x["k"] == 1, enter(s, x["i"])).otherwise(judge(s, x["i"]))
-    return F.aggregate(steps, state, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+        steps = F.flatten(F.transform(F.sequence(F.lit(0), F.size(codes) - 1), lambda i: F.array(*[F.struct(i.alias("i"), F.lit(k).alias("k")) for k in range(3)])))
+        step = lambda s, x: F.when(x["k"] == 0, leave(s, x["i"])).when(x["k"] == 1, enter(s, x["i"])).otherwise(judge(s, x["i"]))
+        return F.aggregate(steps, state, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+    # As a lambda's variable the codes are worked out once, not again in every step.
+    return F.get(F.transform(F.array(all_codes), scan), F.lit(0))
 
 
 def entropy_spans(text: Column) -> Column:
