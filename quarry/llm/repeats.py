@@ -65,6 +65,37 @@ def keyed(docs: DataFrame) -> DataFrame:
                        F.crc32(text).alias("version"), text.alias("text"))
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with each text compressed by itself, which halves what the joins move."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = pa.array([compress(t.as_buffer()) for t in batch.column("text")], pa.binary())
+            yield batch.drop_columns("text").append_column("packed", packed)
+
+    return texts.select(*KEY, "text").mapInArrow(pack, "place long, version long, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text`` in place of ``packed``."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        text = pa.array([decompress(p.as_buffer()) for p in batch.column("packed")], pa.binary()).cast(pa.string())
+        yield batch.drop_columns("packed").append_column("text", text)
+
+
+def _united(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Spans (place, version, start, stop) with those that overlap or touch made one."""
+    found: list[tuple[int, int, int, int]] = []
+    for span in sorted(spans):
+        if found and found[-1][:2] == span[:2] and span[2] <= found[-1][3]:
+            found[-1] = (*found[-1][:3], max(span[3], found[-1][3]))
+        else:
+            found.append(span)
+    return found
+
+
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of each ``width`` neighbours."""
     size = 1
@@ -192,8 +223,7 @@ class Seen:
             self._starts_earlier(max(at, before), len(piece))
 
     def _starts_earlier(self, at: tuple[int, int, int], length: int) -> None:
-        # These need no comparison, so any key will do that spreads them out.
-        self.known.append((hash(at), *at, at[2] + length, None))
+        self.known.append((*at, at[2] + length))
 
     def rows(self) -> pa.RecordBatch:
         """All that was added since the last call."""
@@ -214,20 +244,21 @@ class Seen:
                 if not known and len(string) == SPAN:
                     strings_[string] = (*at[:2], at[2] + i)
         rows += [(xxhash.xxh64_intdigest(string) - (1 << 63), *at, at[2] + SPAN, string) for string, at in strings_.items()]
-        rows += self.known
+        # These need no comparison, so any key will do that spreads them out.
+        rows += [(hash(span), *span, None) for span in _united(self.known)]
         self.earliest, self.known, self.size = {}, [], 0
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(RUN.types)], schema=RUN)
 
 
 def runs_to_compare(texts: DataFrame, often: set[int]) -> DataFrame:
-    """Runs of strings that may be repeated, from ``place``, ``version``, ``text`` and its repeated ``hashes``.
+    """Runs of strings that may be repeated, from ``place``, ``version``, the ``packed`` text and its repeated ``hashes``.
 
     ``start`` and ``stop`` are bytes. Runs whose strings all start earlier come without their ``piece`` of text.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Seen(often)
-        for batch in batches:
+        for batch in _unpacked(batches):
             for part in small_batches(iter([batch]), "text", 1 << 18):
                 found = strings(part.column("text"))
                 if not len(found.least):
@@ -320,8 +351,8 @@ def removed_spans(runs: DataFrame) -> DataFrame:
             first = np.flatnonzero(np.concatenate(([True], gap))[:len(piece)])
             last = np.flatnonzero(np.concatenate((gap, [True]))[:len(piece)])
             found = [places[piece[first]], versions[piece[first]], starts[piece[first]] + inside[first], starts[piece[last]] + inside[last] + SPAN]
-            known = np.array([row[1:5] for row in seen.known], np.int64).reshape(-1, 4)
-            return pa.record_batch([np.concatenate((c, known[:, i])) for i, c in enumerate(found)], [*KEY, "start", "stop"])
+            united = _united([*seen.known, *zip(*(c.tolist() for c in found), strict=True)])
+            return pa.record_batch(list(np.array(united, np.int64).reshape(-1, 4).T.copy()), [*KEY, "start", "stop"])
 
         for batch in batches:
             known = batch.filter(batch.column("piece").is_null())
@@ -341,10 +372,10 @@ def removed_spans(runs: DataFrame) -> DataFrame:
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """What is left of each ``text`` without its ``spans``."""
+    """What is left of each ``packed`` text without its ``spans``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _unpacked(batches):
             results = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 raw, kept, at, n = memoryview(text.as_buffer()), [], 0, 0
@@ -369,11 +400,11 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     often = {r.hash for r in found.where("frequent").select("hash").distinct().collect()}
     hashes = found.groupBy(KEY).agg(F.collect_set("hash").alias("hashes"))
     # Texts with the same smallest hash are mostly copies of each other. In one task, they send their runs once.
-    texts = cluster_for_write(possibly_among(rows.select(*KEY, "text"), found, "place").join(hashes, KEY), [F.array_min("hashes")])
-    texts = written(texts, "texts_with_repeats", "zstd")
+    texts = cluster_for_write(_packed(possibly_among(rows.select(*KEY, "text"), found, "place")).join(hashes, KEY), [F.array_min("hashes")])
+    texts = written(texts, "texts_with_repeats")
     spans = written(removed_spans(runs_to_compare(texts, often)), "removed_spans")
     by_text = spans.distinct().groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    unique = possibly_among(texts.select(*KEY, "text"), spans, "place").join(by_text, KEY)
+    unique = possibly_among(texts.select(*KEY, "packed"), spans, "place").join(by_text, KEY)
     return rows, _cut(unique).dropDuplicates(KEY)
 
 
