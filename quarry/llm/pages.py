@@ -131,7 +131,7 @@ def _table(element: Element) -> str:
 
 
 def render(root: Element) -> str:
-    """The visible text below an element."""
+    """The visible text below an element whose tables are laid out."""
     out: list[str] = []
     # Work is kept on a list, as pages may nest deeper than Python's call stack.
     work: list = [(root, "", False)]
@@ -147,8 +147,8 @@ def render(root: Element) -> str:
             continue
         edge = "\x02" if node.tag in SPACED else "\x01" if node.tag in BLOCK or node.tag == "text" else ""
         work.append((edge, "", True))
-        if node.tag == "table" and node is not root:
-            work.append((_table(node), "", True))
+        if node.tag == "table":
+            work.append((node.children[0], "", True))
         else:
             number, below = node.start, []
             for child in node.children:
@@ -157,7 +157,19 @@ def render(root: Element) -> str:
                 number += item
             work += reversed(below)
         work.append((edge + mark, "", True))
-    return re.sub(r"\s*(?:[\x01\x02]\s*)+", lambda m: "\n\n" if "\x02" in m[0] else "\n", "".join(out)).strip()
+    return re.sub(r"(?<!\s)\s*(?:[\x01\x02]\s*)+", lambda m: "\n\n" if "\x02" in m[0] else "\n", "".join(out)).strip()
+
+
+def lay_out_tables(root: Element) -> None:
+    """Put each table's text in place of its rows, the innermost tables first."""
+    tables, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, Element) and not node.hidden:
+            tables += [node] if node.tag == "table" else []
+            waiting += node.children
+    for table in reversed(tables):
+        table.children = [_table(table)]
 
 
 def page_text(html: str | None) -> str | None:
@@ -167,6 +179,7 @@ def page_text(html: str | None) -> str | None:
     builder = TreeBuilder()
     builder.feed(html.replace("\x01", " ").replace("\x02", " "))
     builder.close()
+    lay_out_tables(builder.open[0])
     return render(builder.open[0])
 
 
