@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators.quality import enforce, has_rows, union_checks
 from quarry.session import prepare, run_folder
 from quarry.sources.files import read_exact_csv
-from quarry.sources.sinks import read_back, replace_partitions, replace_table, replace_tables, write_parquet
+from quarry.sources.sinks import read_back, replace_partitions, replace_table, replace_tables
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.sources.versions import keeps_one_copy, new_version
 
