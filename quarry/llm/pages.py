@@ -3,7 +3,8 @@
 A tree builder supplies the end tags that authors may leave out, visibility
 rules drop what a browser doesn't show, and a renderer writes the rest: blocks
 on lines of their own, paragraphs and headings apart from their neighbours,
-list items with their marks, table cells in aligned columns.
+list items with their marks, table cells in aligned columns. A cell that spans
+columns or rows keeps its place in all of them.
 
 A null page gives null, an empty one an empty text. Broken markup never fails:
 stray end tags are ignored and open elements end with the page. All visible
@@ -14,8 +15,10 @@ column named ``text`` is replaced.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +42,29 @@ IMPLIED_END = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd":
 UNDRAWN = set("defs symbol clippath mask pattern marker metadata desc".split())
 #: What may stand in a page's head; anything else ends it.
 HEAD_CONTENT = set("title meta link base basefont bgsound style script noscript noframes template".split())
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SHOWN = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 
 
+def declared(style: str) -> dict[str, str]:
+    """``display`` and ``visibility`` as an element's own style gives them."""
+    return {found[1].lower(): found[2].lower() for found in map(SHOWN.match, style.split(";")) if found}
+
+
+def whole_number(text: str, otherwise: int = 1) -> int:
+    return int(text) if re.fullmatch(r"[0-9]{1,9}", text.strip()) else otherwise
+
+
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start", "drawing")
+    """A page's element. ``hidden`` takes all of it away; ``unseen`` only its own text, as parts of it may be visible again."""
+    __slots__ = ("tag", "children", "hidden", "unseen", "start", "drawing", "closed", "span")
+
+    def __init__(self, tag: str, hidden: bool = False, unseen: bool = False, start: int = 1, drawing: bool = False, closed: bool = False, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.unseen, self.start, self.drawing, self.closed, self.span = tag, hidden, unseen, start, drawing, closed, span
+        self.children: list[Element | str] = []
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1, drawing: bool = False):
-        self.tag, self.hidden, self.start, self.drawing, self.children = tag, hidden, start, drawing, []
+
+#: Columns and rows that a cell spans at most in a browser; a span of 0 rows reaches the table's end.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 class TreeBuilder(HTMLParser):
@@ -55,7 +72,9 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.hidden_by_style, self.style_counts = [Element("page")], {"display": set(), "visibility": set()}, True
+        self.open, self.style_counts = [Element("page")], True
+        self.hidden_by_style: dict[str, set[str]] = {"display": set(), "visibility": set()}
+        self.visible_by_style: set[str] = set()
 
     def end_through(self, tags: set[str], barrier: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -75,17 +94,25 @@ class TreeBuilder(HTMLParser):
             self.end_through(*IMPLIED_END[tag])
         elif tag in BLOCK:
             self.end_through({"p"}, {"table", "td", "th", "div", "li", "button"})
-        names = {tag, "#" + attrs.get("id", ""), *("." + c for c in attrs.get("class", "").split())}
-        hidden = (tag in HIDDEN or "hidden" in attrs or bool(INVISIBLE.search(attrs.get("style", ""))) or any(names & found for found in self.hidden_by_style.values()))
+        parent, own = self.open[-1], declared(attrs.get("style", ""))
+        single = ["#" + attrs.get("id", ""), *("." + c for c in attrs.get("class", "").split())]
+        names = {tag, *single, *(tag + x for x in single)}
+        # An element's own style counts before rules and the attribute.
+        hidden = own["display"] == "none" if "display" in own else "hidden" in attrs or bool(names & self.hidden_by_style["display"])
+        hidden |= tag in HIDDEN or parent.closed and tag != "summary"
+        if "visibility" in own:
+            unseen = own["visibility"] in ("hidden", "collapse") or own["visibility"] == "inherit" and parent.unseen
+        else:
+            unseen = bool(names & self.hidden_by_style["visibility"]) or parent.unseen and not names & self.visible_by_style
         # Text right inside a drawing isn't shown, only that of its text elements.
         drawing = tag == "svg" or self.open[-1].drawing and tag not in ("text", "foreignobject")
         hidden |= self.open[-1].drawing and tag in UNDRAWN
         if tag == "style":
             self.style_counts = on_screen(attrs.get("media", ""))
-        start = attrs.get("start", "")
-        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() else 1, drawing)
+        span = min(max(whole_number(attrs.get("colspan", "")), 1), MOST_COLUMNS), whole_number(attrs.get("rowspan", "")) or MOST_ROWS
+        element = Element(tag, hidden, unseen, whole_number(attrs.get("start", "")), drawing, tag == "details" and "open" not in attrs, span)
         self.open[-1].children.append(element)
-        if tag == "img" and attrs.get("alt"):
+        if tag == "img" and attrs.get("alt") and not unseen:
             element.children.append(attrs["alt"])
         if tag not in VOID:
             self.open.append(element)
@@ -106,28 +133,60 @@ class TreeBuilder(HTMLParser):
                     # A later rule for the same elements can show them again.
                     change = self.hidden_by_style[kind].update if value in ("none", "hidden") else self.hidden_by_style[kind].difference_update
                     change(names)
-        if self.open[-1].drawing:
+                    if kind == "visibility":
+                        (self.visible_by_style.update if value == "visible" else self.visible_by_style.difference_update)(names)
+        if self.open[-1].drawing or self.open[-1].closed:
             return
-        self.open[-1].children.append(data)
+        # Text that isn't seen still takes up room between words.
+        self.open[-1].children.append(" " if self.open[-1].unseen else data)
 
 
 def _table(element: Element) -> str:
     """Rows of cells, each column as wide as its widest cell; nested rows are found at any depth."""
     rows, above, waiting = [], [], list(reversed(element.children))
+    taken: dict[int, int] = {}
     while waiting:
         node = waiting.pop()
         if isinstance(node, str):
             above += [node.strip()] if node.strip() else []
         elif node.tag == "tr" and not node.hidden:
-            cells = [c for c in node.children if isinstance(c, str) and c.strip() or isinstance(c, Element) and not c.hidden]
-            rows.append([" ".join(render(c).split()) if isinstance(c, Element) else c.strip() for c in cells])
+            column, cells = 0, []
+            for cell in node.children:
+                if cell.hidden if isinstance(cell, Element) else not cell.strip():
+                    continue
+                # Cells of rows above may reach down into this one.
+                while taken.get(column, 0) > len(rows):
+                    column += 1
+                columns, down = cell.span if isinstance(cell, Element) else (1, 1)
+                if down > 1:
+                    taken.update(dict.fromkeys(range(column, column + columns), len(rows) + down))
+                cells.append((column, column + columns, " ".join(render(cell).split()) if isinstance(cell, Element) else cell.strip()))
+                column += columns
+            if not node.unseen or any(text for _, _, text in cells):
+                rows.append(cells)
         elif node.tag in ("tbody", "thead", "tfoot"):
             waiting += [] if node.hidden else reversed(node.children)
         elif not node.hidden:
             above.append(render(node))
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(c.ljust(w) for c, w in zip(r, widths, strict=False)).rstrip() for r in rows]
-    return "\n".join([x for x in above if x] + lines)
+    return "\n".join([x for x in above if x] + aligned(rows))
+
+
+def aligned(rows: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Lines of cells given by first column, the column after the last, and text. Columns where no cell begins take no room."""
+    begins = sorted({first for cells in rows for first, _, _ in cells})
+    placed = [[(bisect_left(begins, first), bisect_left(begins, end), text) for first, end, text in cells] for cells in rows]
+    widths = [0] * len(begins)
+    for first, end, text in sorted((c for cells in placed for c in cells), key=lambda c: c[1] - c[0]):
+        widths[end - 1] += max(0, len(text) - sum(widths[first:end]) - 2 * (end - first - 1))
+    starts = list(accumulate((w + 2 for w in widths), initial=0))
+    lines = []
+    for cells in placed:
+        parts, length = [], 0
+        for first, _, text in cells:
+            parts.append(" " * (starts[first] - length) + text)
+            length += len(parts[-1])
+        lines.append("".join(parts).rstrip())
+    return lines
 
 
 def render(root: Element) -> str:
@@ -153,7 +212,7 @@ def render(root: Element) -> str:
             number, below = node.start, []
             for child in node.children:
                 item = isinstance(child, Element) and child.tag == "li" and not child.hidden
-                below.append((child, (f"{number}. " if node.tag == "ol" else "- ") if item else "", kept or node.tag in ("pre", "textarea")))
+                below.append((child, (f"{number}. " if node.tag == "ol" else "- ") if item and not child.unseen else "", kept or node.tag in ("pre", "textarea")))
                 number += item
             work += reversed(below)
         work.append((edge + mark, "", True))
