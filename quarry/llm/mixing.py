@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import written
 from quarry.session import prepare
 from quarry.sources.tables import table_path
 
@@ -64,22 +65,36 @@ def poisson_quantile(rate: Column, *key: Column) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(1), parts), one), F.lit(0), lambda total, n: total + n)
 
 
+def copied_rows(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+    """Each row of ``docs`` as the struct ``document``, copied to its source's target weight, in random order.
+
+    ``copy`` counts a document's copies and ``rate`` is their expected number.
+    Being inside the struct, no column of ``docs`` can clash with those.
+    """
+    counts = docs.groupBy("source").agg(F.count("*").alias("n"))
+    rates = repetition_rates(counts, smoothed_weights(counts) if weights is None else weights)
+    # Spark knows a written table's size, so it sends few sources to all tasks instead of moving the texts to them.
+    rates = written(rates.select(F.col("source").alias("rate_source"), "rate"), "source_rates")
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document"))
+    source, doc_id = F.col("document.source"), F.col("document.doc_id")
+    drawn = rows.join(rates, source.eqNullSafe(F.col("rate_source"))).withColumn("copies", poisson_quantile(F.col("rate"), doc_id, F.lit(seed)))
+    every = drawn.filter("copies > 0").select("document", "rate", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    placed = every.withColumn("place", F.xxhash64(doc_id, "copy", F.lit(seed)))
+    return placed.repartition("place").sortWithinPartitions("place").drop("place")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """``docs`` with each row copied to its source's target weight, in random order, plus ``copy`` and ``rate``.
 
     ``weights`` has ``source`` and ``weight``; by default sizes are smoothed
     by :func:`smoothed_weights`. Columns named ``copy`` or ``rate`` are replaced.
     """
-    docs = docs.drop("copy", "rate")
-    counts = docs.groupBy("source").agg(F.count("*").alias("n"))
-    rates = repetition_rates(counts, smoothed_weights(counts) if weights is None else weights)
-    rates = rates.withColumnRenamed("source", "rate_source")
-    drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("rate_source"))).drop("rate_source")
-    copies = poisson_quantile(F.col("rate"), F.col("doc_id"), F.lit(seed))
-    drawn = drawn.withColumn("copies", copies).filter("copies > 0")
-    every = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
-    order = F.xxhash64("doc_id", "copy", F.lit(seed))
-    return every.withColumn("place", order).repartition("place").sortWithinPartitions("place").drop("place")
+    return copied_rows(docs.drop("copy", "rate"), weights, seed).select("document.*", "rate", "copy")
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+    """The rows that :func:`mix_sources` gives, with the columns of ``docs`` unchanged whatever their names."""
+    return copied_rows(docs, weights, seed).select("document.*")
 
 
 def mixed_corpus(spark: SparkSession, data: str) -> DataFrame:

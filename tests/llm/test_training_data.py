@@ -95,6 +95,18 @@ def test_mixing(spark, docs):
     assert sorted(mixing.mix_sources(docs).columns) == sorted([*docs.columns, "rate"])
 
 
+def test_source_mix_keeps_columns_of_any_name(spark):
+    own = {"copy": 7, "rate": 8, "place": 9, "copies": 10, "rate_source": 11, "document": 12, "n": 13, "a.b": 14}
+    rows = [(i, None if i % 3 else "a", f"text {i}", *own.values()) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "text", *own])
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    found = [tuple(r) for r in mixed.collect()]
+    assert found and set(found) <= set(rows)
+    assert sorted(r[0] for r in found) == sorted(r.doc_id for r in mixing.mix_sources(docs).collect())
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
 def test_class_model(docs):
     model, vocabulary = class_model.train(docs)
     rows = {r.doc_id: r for r in class_model.score(docs, model, vocabulary).collect()}
