@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,10 @@ def fold(doc_id: str = "doc_id") -> Column:
 
 
 def learn(labelled: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` from a bounded sample of ``text``, chosen by hash."""
-    passages = labelled.filter("lang is not null and length(text) > 0").select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, PASSAGE_CHARS).alias("text"))
+    """A dictionary for each ``lang`` from a bounded sample of ``text``. Hashes choose the texts and the place in a long one."""
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    passages = labelled.filter("lang is not null and length(text) > 0").select(
+        "lang", F.xxhash64("text", F.lit(0)).alias("h"), F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("text"))
     order = Window.partitionBy("lang").orderBy("h", "text")
     rows = passages.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= PASSAGES).orderBy("lang", "n").collect()
     out: dict[str, bytes] = {}
@@ -92,12 +95,12 @@ def known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language is clear, with their columns unchanged."""
     classifier = learn(docs.filter(fold() != 1))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = Classifier(classifier)
         for batch in batches:
-            yield batch[[not ready.classify(t if isinstance(t, str) else None)[2] for t in batch.text]]
+            yield batch.filter(pa.array([not ready.classify(t)[2] for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def corpus_languages(spark: SparkSession, data: str) -> DataFrame:

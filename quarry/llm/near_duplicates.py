@@ -232,9 +232,19 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, that of the least id."""
-    extra = similar_documents(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each class, that of the least id (the first such row if ids repeat).
+
+    Rows are told apart by a number of their own, so texts that share a ``doc_id`` are judged one by one.
+    Texts without words all stay, equal ones too.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document"))
+    rows = written(rows, "numbered_documents")
+    classes = similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "class_id")
+    # Only classes of several rows lose any.
+    shared = written(classes.join(classes.filter("row != class_id").select("class_id").distinct(), "class_id"), "duplicate_rows")
+    ids = possibly_among(rows.select("row", "document.doc_id"), shared, "row").join(shared, "row")
+    stay = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(shared.join(stay, "row", "left_anti").select("row"), "row", "left_anti").select("document.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, data: str) -> DataFrame:

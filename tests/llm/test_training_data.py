@@ -87,6 +87,16 @@ def test_near_duplicates(docs):
     assert near_duplicates.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark, docs):
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 9]
+    # One id has two texts: a copy of another document's and one of its own. Two rows have no id.
+    rows = [(8, prose(1, 100), 1), (3, prose(1, 100), 2), (3, prose(2, 100), 3), (None, prose(2, 100), 4), (None, prose(4, 100), 5), (6, None, 6), (6, None, 7)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert sorted(r.row for r in kept.collect()) == [2, 3, 5, 6, 7]
+    assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_mixing(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 18_000, "big").otherwise("small").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
