@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -49,6 +50,21 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(spark.createDataFrame([], "id long, vector array<long>"), F.lit(True), 5).count() == 0
 
 
+def test_search_holds_few_scores_at_a_time():
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-90, 90, (4096, 16))
+    ids, index = np.arange(4096), topk.build_index(np.arange(4096), vectors)
+    best = topk.Best(np.full((4096, 5), -1), np.full((4096, 5), topk.NONE))
+    tracemalloc.start()
+    topk.search(index, ids, vectors, best)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All scores of the two blocks together would take 134 MB, and a search needs several such tables.
+    assert peak < 100e6
+    scores = vectors @ vectors[7]
+    assert best.ids[7].tolist() == [i for i in np.lexsort((ids, -scores)) if i != 7][:5]
+
+
 def test_page_layout():
     html = ("<style>.x{display:none}</style><title>t</title><p>One<p>two <b>three</b><ul><li>a<li>b</ul><p hidden>no<div class=x>no</div>"
             "<table><tr><td>long cell<td>1<tr><td>b<td>2</table>after")
