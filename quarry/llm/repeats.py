@@ -49,7 +49,7 @@ GRAM = 32
 GRAMS = SPAN - GRAM + 1
 #: Text bytes whose hashes are counted in one task, and hashes that a task gathers before it sends them.
 BUCKET_BYTES = 32 << 20
-GATHERED = 1 << 21
+GATHERED = 1 << 19
 #: A hash is frequent if it occurs more often than this and than once in 2**25 bytes, so there are at most a million.
 FREQUENT = 1000
 #: Text that a task sorts at a time, and that it remembers to send equal runs once.

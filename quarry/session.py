@@ -4,7 +4,8 @@ Every job in this library defines its dates and hours in UTC, so
 :func:`prepare` pins the session time zone. Adaptive execution stays on so
 that joins against tables that turn out small at run time become broadcast
 joins (Spark checks the size), skewed shuffle partitions are split, and
-tiny shuffle partitions are coalesced.
+tiny shuffle partitions are coalesced. Texts reach Python tasks a few megabytes
+at a time, so that the memory of a task doesn't depend on their length.
 
 Jobs that write tables put them below :func:`work_root`: the folder named by
 ``spark.checkpoint.dir``. On a cluster that setting points at storage all
@@ -23,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.caseSensitive": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

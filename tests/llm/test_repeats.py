@@ -3,9 +3,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import repeats
@@ -69,3 +71,28 @@ def test_suffixes_are_in_order():
     for size in range(60):
         symbols = rng.integers(1, 3 + size % 3, size)
         assert sorted_suffixes(symbols).tolist() == sorted(range(size), key=lambda i: symbols[i:].tolist())
+
+
+def test_hashes_are_gathered_in_bounded_memory():
+    class Tasks:
+        """Takes the place of a table and keeps the functions that its tasks would run."""
+        functions = []
+
+        def mapInArrow(self, function, _):
+            self.functions.append(function)
+            return self
+
+        def select(self, *_):
+            return self
+
+        repartition = sortWithinPartitions = select
+
+    repeats.repeated_hashes(Tasks(), 4, 1000)
+    rng = np.random.default_rng(5)
+    texts = (rng.integers(97, 123, 1 << 18, np.uint8).tobytes().decode() for _ in range(300))
+    batches = (pa.record_batch([pa.array([i]), pa.array([i]), pa.array([text])], ["place", "version", "text"]) for i, text in enumerate(texts))
+    tracemalloc.start()
+    assert sum(b.num_rows for b in Tasks.functions[0](batches)) >= 4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 160 << 20
