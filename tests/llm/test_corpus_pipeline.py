@@ -4,6 +4,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -40,3 +41,14 @@ def test_stages_keep_what_they_should(spark, tmp_path):
         pytest.skip("TOKENIZER_DIR names no folder, so no token files are written")
     written = corpus_pipeline.STAGES[4][1](spark, docs, data).collect()
     assert sorted(r.doc_id for r in written) == ids["source mix"]
+
+
+def test_stages_get_long_texts_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 10000) AS text", "'x' AS lang", "'y' AS source")
+    corpus_pipeline.mix_sources(spark, texts, "")
+    assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) < 8 << 20
