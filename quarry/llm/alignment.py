@@ -24,6 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import written
+from quarry.llm.text_encoder import encode_words, token_lengths
 from quarry.llm.words import small_batches
 from quarry.session import prepare
 from quarry.sources.tables import table_path
@@ -92,11 +94,8 @@ class TokenizerPair:
         self.bytes_ = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
         self.bytes_.encode_special_tokens = True  # their strings in a text are ordinary text
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
-        vocabulary = self.bytes_.get_vocab()
-        self.a_size, self.b_size = max(vocabulary.values()) + 1, self.pieces.vocab_size()
-        # The byte-level alphabet has one character for each byte.
-        self.a_bytes = np.zeros(self.a_size, np.int64)
-        self.a_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.a_bytes = token_lengths(self.bytes_)
+        self.a_size, self.b_size = len(self.a_bytes), self.pieces.vocab_size()
         names = [self.pieces.id_to_piece(i) for i in range(self.b_size)]
         self.b_text = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
         self.b_bytes = np.array([len(t) for t in self.b_text])
@@ -109,15 +108,26 @@ class TokenizerPair:
         new = [w for w in words if w not in self.a]
         if not new:
             return
+        self.a |= encode_words(self.bytes_, new, self.a_bytes, "<u4")
         space = [self.pieces.piece_to_id(SPACE)]
-        for word, a, b in zip(new, self.bytes_.encode_batch_fast(new, add_special_tokens=False),
-                              self.pieces.encode([w[1:] for w in new], num_threads=1), strict=True):
-            b = b or space
-            self.a[word], self.b[word] = np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes()
+        pieces = [b or space for b in self.pieces.encode([w[1:] for w in new], num_threads=1)]
+        ids = np.fromiter(chain.from_iterable(pieces), "<u4")
+        stops = np.cumsum([len(b) for b in pieces])
+        ids_raw, text = ids.tobytes(), b"".join(map(self.b_text.__getitem__, ids.tolist()))
+        text_stops = np.cumsum(self.b_bytes[ids])[stops - 1].tolist()
+        stops = (stops * ids.itemsize).tolist()
+        self.b.update(zip(new, [ids_raw[i:j] for i, j in zip([0, *stops], stops, strict=False)], strict=True))
+        a_lengths = self._a_lengths([self.a[w] for w in new])
+        for word, i, j, n in zip(new, [0, *text_stops], text_stops, a_lengths, strict=False):
             raw = word.encode()
-            if b"".join([self.b_text[i] for i in b]) != raw or self.a_bytes[a.ids].sum() != len(raw):
+            if text[i:j] != raw or n != len(raw):
                 self.lossy.add(word)
 
+    def _a_lengths(self, words: list[bytes]) -> list[int]:
+        """How many bytes the first tokenizer's ids of each word stand for."""
+        sums = np.concatenate(([0], np.cumsum(self.a_bytes[np.frombuffer(b"".join(words), "<u4")])))
+        return np.diff(sums[np.concatenate(([0], np.cumsum([len(ids) // 4 for ids in words])))]).tolist()
+
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """The ids of a space and each text by both tokenizers; none for texts that don't come back from them."""
         split = [BETWEEN_WORDS.split(" " + t) if t else [] for t in texts]
@@ -176,8 +186,13 @@ class Alignment:
 
     def links(self, b_size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the pair of ids of each link; two tokens overlap between one cut of either kind and the next."""
-        ends = np.union1d(self.a_ends, self.b_ends)
-        i, j = np.searchsorted(self.a_ends, ends), np.searchsorted(self.b_ends, ends)
+        # Both are in order already, so a stable sort only merges them.
+        ends = np.concatenate((self.a_ends, self.b_ends))
+        order = np.argsort(ends, kind="stable")
+        ends, of_a = ends[order], order < len(self.a_ends)
+        first = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1]))[:len(ends)])
+        i = (np.cumsum(of_a) - of_a)[first]
+        j = first - i
         return self.text_of_a[i], self.a[i] * b_size + self.b[j]
 
 

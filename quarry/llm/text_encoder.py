@@ -12,13 +12,19 @@ import json
 import os
 import re
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: White space and the word after it. Python counts U+001C to U+001F as white space, Unicode doesn't.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Characters of words to remember in a Python process; they are forgotten beyond that and encoded anew.
 REMEMBERED = 8 << 20
+#: Words that are encoded as one text.
+JOINED = 10_000
 
 
 def words_stand_alone(tokenizer_json: str) -> bool:
@@ -34,6 +40,45 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def token_lengths(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for. Its alphabet has one character for each byte."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    for i, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[i] = len(token.content.encode())
+    return lengths
+
+
+def encode_each(tokenizer: Tokenizer, texts: list[str], kind: str) -> list[bytes]:
+    """The ids of each text, as integers of ``kind``."""
+    return [np.array(c.ids, kind).tobytes() for c in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str], lengths: np.ndarray, kind: str) -> dict[str, bytes]:
+    """The ids of each word by a tokenizer whose tokens end where white space begins.
+
+    Words that begin with white space and don't end with it are encoded many at a time, as one text. The tokens'
+    ``lengths`` tell where each word ends in it.
+    """
+    joined, alone = [], []
+    for word in words:
+        (joined if word[:1] in (" ", "\n") and not word[-1].isspace() else alone).append(word)
+    known = {}
+    for start in range(0, len(joined), JOINED):
+        part = joined[start:start + JOINED]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, kind)
+        ends, token_ends = np.cumsum([len(w.encode()) for w in part]), np.cumsum(lengths[ids])
+        if not len(ids) or token_ends[-1] != ends[-1]:
+            # The tokenizer has no token for some byte.
+            alone += part
+            continue
+        raw, stops = ids.tobytes(), ((np.searchsorted(token_ends, ends) + 1) * ids.itemsize).tolist()
+        known.update(zip(part, [raw[i:j] for i, j in zip([0, *stops], stops, strict=False)], strict=True))
+    known.update(zip(alone, encode_each(tokenizer, alone, kind), strict=True))
+    return known
+
+
 class TextEncoder:
     def __init__(self, tokenizer_json: str):
         # Spark runs one process for each core, so the tokenizer shouldn't start threads.
@@ -43,21 +88,19 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.by_word = words_stand_alone(tokenizer_json)
+        self.lengths = token_lengths(self.tokenizer)
         self.known: dict[str, bytes] = {}
         self.remembered = 0
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(c.ids, self.kind).tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The little-endian ids of each text."""
         if not self.by_word:
-            return self._encode(texts)
+            return encode_each(self.tokenizer, texts, self.kind)
         if self.remembered > REMEMBERED:
             self.known, self.remembered = {}, 0
         split = [WORD.findall(t) for t in texts]
         new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
+        self.known.update(encode_words(self.tokenizer, new, self.lengths, self.kind))
         self.remembered += sum(map(len, new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

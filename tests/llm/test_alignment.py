@@ -79,3 +79,20 @@ def test_shared_cuts_equal_intersection():
     for size in (3, 50, 4000):
         a, b = (np.unique(np.append(rng.integers(1, size * 4, size), size * 4)) for _ in range(2))
         assert (alignment.shared_cuts(a, b, np.array([0]), np.array([len(a)])) == np.isin(a, b)).all()
+
+
+def test_words_are_encoded_many_at_a_time():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    pair = alignment.TokenizerPair(FOLDER)
+    pair.bytes_ = Counted(pair.bytes_)
+    text = " ".join(f"word{i}, é{i}" for i in range(2000)) + " "
+    ids, _ = pair.encode([text])
+    assert np.frombuffer(ids[0], "<u4").tolist() == pair.bytes_.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    assert pair.bytes_.texts < 10
