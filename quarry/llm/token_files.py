@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from quarry.llm import huffman
 from quarry.llm.tables import written
 from quarry.llm.text_encoder import id_type, text_encoder
-from quarry.llm.words import small_batches
+from quarry.llm.words import large_batches, small_batches
 from quarry.session import prepare, run_folder
 from quarry.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_TOKENS = 1 << 19
+#: Bytes of text encoded at a time; the more, the fewer words are encoded again.
+ENCODED = 16 << 20
 
 BLOCKS = "part int, first_token long, n_tokens long, bits binary, checkpoints array<long>, doc_ids array<long>, doc_tokens array<long>"
 
@@ -45,10 +47,11 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = text_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], encoder.kind).tobytes()
-        for batch in small_batches(batches, "text", 2 << 20):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            packed = [pack.compress(ids + end) for ids in encoder.encode(texts)]
+        for batch in small_batches(large_batches(batches, ENCODED), "text", ENCODED):
+            packed = [pack.compress(ids + end) for ids in encoder.encode(batch.column("text"))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+        # The process goes on to other tasks, which may need the memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
 

@@ -66,6 +66,20 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, most_bytes: in
             start = stop
 
 
+def large_batches(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches in order as long as they hold at most ``most_bytes`` together."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if held and size + batch.nbytes > most_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each text starts and ends; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -238,6 +238,26 @@ def test_words_encoded_alone_give_the_ids_of_the_text():
     assert not text_encoder.words_stand_alone('{"pre_tokenizer": {"type": "Metaspace"}}')
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    encoder, seen = text_encoder.TextEncoder(token_files.tokenizer_file()), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Watched()
+    texts = [f"a kilometre{mark} then" for mark in ",.;:!?"]
+    assert encoder.encode(texts) == text_encoder.encode_each(tokenizer, texts, encoder.kind)
+    assert sum(text.count("kilometre") for text in seen) == 1
+
+
+def test_batches_are_joined_up_to_a_size():
+    rows = pa.record_batch([pa.array(range(100), pa.int64())], ["x"])
+    joined = list(words.large_batches(iter([rows.slice(i, 10) for i in range(0, 100, 10)]), 300))
+    assert [b.num_rows for b in joined] == [30, 30, 30, 10] and pa.Table.from_batches(joined).combine_chunks().to_batches()[0] == rows
+
+
 def test_token_files(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
