@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import (benchmark_leaks, chat, class_model, huffman, language, mixing, near_duplicates, pages, secret_scan,
+from quarry.llm import (benchmark_leaks, chat, class_model, huffman, language, mixing, near_duplicates, pages, secret_scan, tables,
                         text_encoder, token_files, topk, words)
 
 DOCS = "doc_id long, text string, lang string, source string, copy int"
@@ -159,6 +159,14 @@ def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
     assert results[0] == pytest.approx(results[1])
 
 
+def test_passing_tables_are_deleted_after_use(spark):
+    with tables.passing_tables(spark) as write:
+        numbers = write(spark.range(3), "numbers")
+        files = [f.removeprefix("file://") for f in numbers.inputFiles()]
+        assert numbers.count() == 3 and all(map(os.path.exists, files))
+    assert files and not any(map(os.path.exists, files))
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
