@@ -159,6 +159,25 @@ def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
     assert results[0] == pytest.approx(results[1])
 
 
+def test_coded_texts_hold_every_word(spark):
+    # More words than 16 bits can number.
+    words = np.sort(class_model.tokens(pa.array([" ".join(f"w{i}" for i in range(70000))])).word[:-1])
+    texts = [None, "", "new w5 other w69999 new", " ".join(f"w{i}" for i in range(500))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    batch = class_model.coded(docs, words).orderBy("doc_id").toArrow().combine_chunks().to_batches()[0]
+    number = class_model.numbers_of(batch)
+    found = np.append(words, np.zeros(class_model.ENDINGS + 1, np.int64))[number]
+    found[number >= len(words)] = batch.column("rare").flatten().to_numpy()
+    assert found.tolist() == class_model.tokens(pa.array(texts)).word.tolist()
+
+
+def test_only_frequent_words_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CARRIED", 3)
+    counted = spark.createDataFrame([(i, 0, n, 0) for i, n in enumerate([1, 4, 5, 1, 4, 4])], "word long, ending int, n long, class int")
+    least = class_model.least_carried(counted)
+    assert least == 4 and class_model.carried(counted, least).words.tolist() == [1, 2, 4]
+
+
 def test_passing_tables_are_deleted_after_use(spark):
     with tables.passing_tables(spark) as write:
         numbers = write(spark.range(3), "numbers")
