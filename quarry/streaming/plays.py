Hourly play load: read each batch of log files once

Symptom: hourly_play_load read arriving log files more than once and decoded them again on other executors.
Evidence: three writes started together on a batch whose cache was still empty, so 2.0 of 2.3 million events were read twice.
Fix: the fact is written first and fills the cache; users and start times are then written from it. Only plays are cached.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 923 -> 746 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.70 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3411 -> 2985 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 45.79 -> 28.02 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 922 -> 808 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.69 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import trimmed_bigint
 from quarry.functions.time import from_epoch_ms, from_epoch_ms_whole_seconds
 from quarry.operators import quality as q
-from quarry.plans.music_star import (artists_from_catalogue, songs_from_catalogue, time_rows,
+from quarry.plans.music_star import (artists_from_catalogue, song_plays, songs_from_catalogue, time_rows,
                                      users_from_plays)
 from quarry.session import prepare, run_folder
 from quarry.sources.files import existing_paths
@@ -102,10 +102,12 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
     stream = read_log_stream(spark, root, source, files_per_batch)
 
     def load_batch(events: DataFrame, batch_id: int) -> None:
-        events = events.select(*HOURLY_INPUT_COLUMNS).persist()
+        events = song_plays(events.select(*HOURLY_INPUT_COLUMNS)).persist()
         fact = hourly_fact(events, songs)
+        # The first write fills the cache. Writes started together would find it empty, and
+        # executors would each read the arrived files again.
+        write_all([(fact, f"{out}/songplays/batch={batch_id}")])
         write_all([
-            (fact, f"{out}/songplays/batch={batch_id}"),
             (users_from_plays(events), f"{out}/user_rows/batch={batch_id}"),
             (fact.select("start_time").where(F.col("start_time").isNotNull()).distinct(),
              f"{out}/start_times/batch={batch_id}"),

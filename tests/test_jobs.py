@@ -95,6 +95,20 @@ def test_streaming_restart_neither_loses_nor_repeats(spark, data_root, tmp_path)
     assert _rows(second) == _rows(whole)
 
 
+def test_hourly_load_shares_a_batch_only_once_it_is_cached(spark, sf0001, tmp_path, monkeypatch):
+    held, write_all = [], streaming.write_all
+
+    def watched(writes):
+        if len(writes) > 1:
+            held.append([(i.numCachedPartitions(), i.numPartitions()) for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()])
+        write_all(writes)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(streaming, "write_all", watched)
+    streaming.hourly_play_load(spark, sf0001, out=str(tmp_path / "o"))
+    assert held and all(len(batch) == 1 and batch[0][0] == batch[0][1] > 0 for batch in held)
+
+
 def test_interval_counts_stream_equals_batch(spark, data_root, tmp_path):
     events = _play_log_rows(spark, data_root)
     source = tmp_path / "arrivals"
