Hourly play load: stop counting whole tables to see that they aren't empty

Symptom: each run of hourly_play_load went through all facts ever stored, though only new files had to be loaded.
Evidence: the check for empty tables counted every row of the fact and its dimensions, 3.5 of 9.5 million rows read.
Fix: the check looks at one row of each table. An empty table still fails the run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 923 -> 746 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.70 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3411 -> 2985 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 45.79 -> 28.02 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 922 -> 808 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.69 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -132,8 +132,8 @@ def hourly_play_load(spark: SparkSession, root: str, out: str | None = None,
         "artists": (artists_from_catalogue(songs), f"{out}/artists"),
         "time": (time_rows(start_times), f"{out}/time"),
     })
-    gates = q.union_checks([q.has_rows("songplays", stored)] +
-                           [q.has_rows(name, df) for name, df in dims.items()])
+    # One row shows that a table isn't empty; counting would open every file ever stored.
+    gates = q.union_checks([q.has_rows(name, df.limit(1)) for name, df in {"songplays": stored, **dims}.items()])
     if raise_on_empty:
         q.enforce(gates, "hourly_play_load gate")
     return stored

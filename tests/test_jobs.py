@@ -109,6 +109,13 @@ def test_hourly_load_shares_a_batch_only_once_it_is_cached(spark, sf0001, tmp_pa
     assert held and all(len(batch) == 1 and batch[0][0] == batch[0][1] > 0 for batch in held)
 
 
+def test_hourly_load_gates_look_at_one_row_of_each_table(spark, sf0001, tmp_path, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(streaming.q, "enforce", lambda checks, label: seen.update({r.table_name: (r.observed, r.passed) for r in checks.collect()}))
+    streaming.hourly_play_load(spark, sf0001, out=str(tmp_path / "o"))
+    assert seen == {name: (1, True) for name in ["songplays", "users", "songs", "artists", "time"]}
+
+
 def test_interval_counts_stream_equals_batch(spark, data_root, tmp_path):
     events = _play_log_rows(spark, data_root)
     source = tmp_path / "arrivals"
