@@ -10,7 +10,7 @@ from quarry.functions.text import clean_text, not_blank, trimmed_bigint
 from quarry.functions.time import from_epoch_ms
 from quarry.plans.music_star import song_plays
 from quarry.session import prepare, run_folder
-from quarry.sources.sinks import cluster_for_write, read_back, replace_table, write_parquet
+from quarry.sources.sinks import cluster_for_write, open_files, read_back, replace_table, write_parquet
 from quarry.sources.tables import read_table, spread
 from quarry.sources.versions import current_folder, keeps_one_copy, new_version
 
@@ -86,19 +86,20 @@ def capped_partition_export(spark: SparkSession, root: str, out: str | None = No
                             max_rows: int = 100_000, cluster: bool = True) -> DataFrame:
     """The event log in one folder per UTC day, at most ``max_rows`` rows per file.
 
-    With ``cluster`` the rows are first hash-partitioned on the day plus a
-    salt from the row's values, so each task writes few day folders and a
-    busy day is spread over several tasks; the file count then follows the
-    data size instead of tasks times days. Without it there is no shuffle, which suits input whose
-    splits already hold one day each. The writer starts a new file whenever
-    one reaches the cap.
+    With ``cluster`` the rows are brought together by day, so each task writes few
+    day folders and the file count follows the data size instead of tasks times
+    days. A log that lies in order of time is written as it is, without a shuffle;
+    otherwise adaptive execution spreads a busy day over several tasks. Without
+    ``cluster`` there is never a shuffle. The writer starts a new file whenever one
+    reaches the cap.
     """
     prepare(spark)
     events = read_table(spark, root, "play_log")
     with_day = events.withColumn("day", F.to_date(from_epoch_ms("ts")))
     path = f"{out}/events_by_day"
-    laid = cluster_for_write(with_day, ["day"]) if cluster else with_day
-    write_parquet(laid, path, partition_by=("day",), max_records_per_file=max_rows)
+    laid = cluster_for_write(with_day, ["day"], max_rows) if cluster else with_day
+    with open_files(spark):
+        write_parquet(laid, path, partition_by=("day",), max_records_per_file=max_rows)
     return read_back(spark, path, with_day)
 
 

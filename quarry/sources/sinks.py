@@ -8,13 +8,33 @@ shuffle output, and generated ids keep the values that were stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.files import existing_paths
 
+# Partition folders into which one task writes side by side. With Spark's defaults a task reads up to
+# 32 files (128 MB, 4 MB counted for opening each), and the file of a day may reach into a second day.
+OPEN_FILES = 64
+
+
+@contextmanager
+def open_files(spark: SparkSession, count: int = OPEN_FILES) -> Iterator[None]:
+    """Let tasks write into up to ``count`` partition folders side by side instead of sorting their rows first.
+
+    A task that meets more folders sorts the rest of its rows.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), max_records_per_file: int | None = None,
@@ -72,16 +92,40 @@ def replace_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]
         return dict(pool.map(one, tables.items()))
 
 
-def cluster_for_write(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def cluster_for_write(df: DataFrame, keys: Sequence[str | Column], max_rows: int | None = None) -> DataFrame:
     """Cluster rows on partition ``keys`` before a partitioned write.
 
     Adaptive execution sizes the writer tasks: it splits a value that holds
     much of the data into as many tasks as its size asks for, and lets small
     values share one.
+
+    With ``max_rows``, the cap on rows per file, rows that already lie close
+    together stay where they are (:func:`lies_clustered`). That reads the keys
+    once more, so it suits tables, not results of joins.
     """
     names = [k if isinstance(k, str) else f"_cluster_{i}" for i, k in enumerate(keys)]
     made = {n: k for n, k in zip(names, keys, strict=True) if not isinstance(k, str)}
-    return df.withColumns(made).hint("rebalance", *[F.col(n) for n in names]).drop(*made)
+    keyed = df.withColumns(made)
+    if max_rows and lies_clustered(keyed, names, max_rows):
+        return df
+    return keyed.hint("rebalance", *[F.col(n) for n in names]).drop(*made)
+
+
+def lies_clustered(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
+    """Whether tasks can write ``df`` partitioned by ``keys`` as it lies.
+
+    They can if that makes at most twice the files that clustered rows would
+    need, and no task has more than :data:`OPEN_FILES` partitions to write. Logs
+    that arrive in order of time lie so by day.
+    """
+    def files(rows: str) -> Column:
+        return F.ceil(F.col(rows) / max_rows)
+
+    parts = (df.groupBy(F.spark_partition_id().alias("_task"), *keys).agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_folders", F.count(F.lit(1)).over(Window.partitionBy("_task"))))
+    found = (parts.groupBy(*keys).agg(F.sum("_rows").alias("_all"), F.sum(files("_rows")).alias("_files"), F.max("_folders").alias("_folders"))
+             .agg(F.sum("_files").alias("as_it_lies"), F.sum(files("_all")).alias("clustered"), F.max("_folders").alias("folders")).first())
+    return found.folders is not None and found.folders <= OPEN_FILES and found.as_it_lies <= 2 * found.clustered
 
 
 def replace_partitions(df: DataFrame | None, target: str, partitions: Sequence[dict[str, object]], spark: SparkSession,

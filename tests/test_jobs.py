@@ -15,6 +15,7 @@ from quarry.plans import (bikeshare, clickstream, event_files, films, music_star
                           ssb, text, weblog)
 from quarry.plans import checks as check_jobs
 from quarry.operators.quality import CheckFailed
+from quarry.sources.sinks import cluster_for_write
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import plays as streaming
 
@@ -176,6 +177,29 @@ def test_capped_export_respects_the_cap(spark, sf0001, tmp_path):
     assert files and max(pq.ParquetFile(f).metadata.num_rows for f in files) <= 100
 
 
+@pytest.mark.parametrize("order, shuffled", [("ts", False), ("hash(ts)", True)])
+def test_export_shuffles_only_scattered_days(spark, sf0001, tmp_path, order, shuffled):
+    # Made-up extra events for the test: one comes three times, one has no time.
+    log = read_table(spark, sf0001, "play_log")
+    one = log.limit(1)
+    events = log.union(one).union(one).union(one.withColumn("ts", F.lit(None).cast("long")))
+    root = str(tmp_path / "data")
+    events.repartitionByRange(6, F.expr(order)).write.parquet(f"{root}/play_log.parquet")
+    with_day = read_table(spark, root, "play_log").withColumn("day", F.to_date(F.timestamp_millis("ts")))
+    plan = cluster_for_write(with_day, ["day"], max_rows=100)._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Rebalance" in plan) == shuffled
+    back = event_files.capped_partition_export(spark, root, out=str(tmp_path / "out"), max_rows=100)
+    assert sorted(map(str, back.collect())) == sorted(map(str, with_day.collect()))
+    files = glob.glob(f"{tmp_path}/out/events_by_day/day=*/*.parquet")
+    assert max(pq.ParquetFile(f).metadata.num_rows for f in files) <= 100
+
+
+def test_export_of_an_empty_log(spark, sf0001, tmp_path):
+    root = str(tmp_path / "data")
+    read_table(spark, sf0001, "play_log").limit(0).write.parquet(f"{root}/play_log.parquet")
+    assert event_files.capped_partition_export(spark, root, out=str(tmp_path / "out")).count() == 0
+
+
 def test_query_table_reload_is_idempotent(spark, sf0001):
     from quarry.plans.music_tables import load_query_table
     events = read_table(spark, sf0001, "play_log").where(F.col("artist").isNotNull() & (F.col("artist") != ""))
