Session playlist: move each value once when picking the last write

Symptom: user_session_playlist shuffled 480 MB and read 845 MB back for 47 MB of events.
Evidence: each row held its values and, beside them, the order that decides the last write, so artist and song were in it four times.
Fix: where the order holds all values it is taken as the row itself, in all keyed loads. Artist and song are no longer added to it a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 638 -> 568 s, shuffle 5.11 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2717 -> 2178 s, shuffle 31.14 -> 19.36 GB, spill 10.95 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 627 -> 502 s, shuffle 4.71 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -1,7 +1,7 @@
 """Keyed loads on plain Parquet: first row wins, last row wins.
 
 Both reduce to one aggregate per key with ``min_by`` / ``max_by`` over an
-ordering struct. These aggregates combine map-side, so a hot key that holds
+ordering struct, or ``min`` / ``max`` where that struct is the whole row. These aggregates combine map-side, so a hot key that holds
 a large share of the rows is pre-reduced in every task before the shuffle
 instead of landing whole in one task. Loading a batch into an existing table
 is a union with the stored rows followed by the same reduction, so applying
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, key: Sequence[str], order: Sequence[str], fn) -> DataFrame:
+def _pick(df: DataFrame, key: Sequence[str], order: Sequence[str], by, whole) -> DataFrame:
     values = [c for c in df.columns if c not in key]
-    picked = fn(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order]))
+    ordered = F.struct(*[F.col(c) for c in order])
+    # An order that holds all values is the row itself, so each value is moved once.
+    picked = whole(ordered) if set(values) <= set(order) else by(F.struct(*[F.col(c) for c in values]), ordered)
     return (df.groupBy(*key).agg(picked.alias("_row"))
             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
             .select(*df.columns))
@@ -26,12 +28,12 @@ def _pick(df: DataFrame, key: Sequence[str], order: Sequence[str], fn) -> DataFr
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values (compared left to right)."""
-    return _pick(df, key, order, F.max_by)
+    return _pick(df, key, order, F.max_by, F.max)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` values (compared left to right)."""
-    return _pick(df, key, order, F.min_by)
+    return _pick(df, key, order, F.min_by, F.min)
 
 
 def upsert_latest(target: DataFrame | None, batch: DataFrame, key: Sequence[str],

@@ -101,10 +101,11 @@ def user_session_playlist(spark: SparkSession, root: str, out: str | None = None
              .withColumn("user_id", trimmed_bigint("userId"))
              .where(F.col("user_id").isNotNull())
              .withColumnsRenamed({"sessionId": "session_id", "itemInSession": "item_in_session"}))
-    table = load_query_table(None, batch, ["user_id", "session_id", "item_in_session"],
-                             [F.col("artist"), F.col("song"),
-                              F.col("firstName").alias("first_name"),
-                              F.col("lastName").alias("last_name")])
+    key, names = ["user_id", "session_id", "item_in_session"], ["first_name", "last_name"]
+    table = load_query_table(None, batch, key, [F.col("firstName").alias("first_name"),
+                                                F.col("lastName").alias("last_name")])
+    # The write order already holds artist and song, so they aren't shuffled a second time as values.
+    table = table.select(*key, F.col("_artist").alias("artist"), F.col("_song").alias("song"), *names, *WRITE_ORDER)
     return _finish(spark, table, out, "user_songs", ["user_id", "session_id"], ["item_in_session"])
 
 

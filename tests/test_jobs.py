@@ -213,6 +213,19 @@ def test_query_table_reload_is_idempotent(spark, sf0001):
     assert _rows(once) == _rows(halves) == _rows(twice)
 
 
+def test_playlist_keeps_the_last_write_of_each_position(spark, tmp_path):
+    # Made-up plays for the test: user, session, position, time, song, artist, first name.
+    plays = [(" 7", 1, 0, 10, "Old", "Artist", "Ann"), ("7", 1, 0, 20, None, "Artist", "Ann"), ("7", 1, 0, 20, "New", "Artist", None),
+             ("7", 1, 0, 20, "New", "Artist", "Bea"), ("7", 1, 0, 20, "New", "Artist", "Bea"), ("7", 1, 1, 5, None, "Other", None),
+             ("x", 1, 0, 30, "No user", "Artist", "Cem"), ("7", 1, 0, 40, "No artist", "", "Ann"), (None, 1, 2, 1, "No user", "Artist", "Dee")]
+    df = spark.createDataFrame(plays, "userId string, sessionId long, itemInSession int, ts long, song string, artist string, firstName string")
+    missing = [c.split(" ") for c in SCHEMAS["play_log"].split(", ") if c.split(" ")[0] not in df.columns]
+    df.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in missing]).write.parquet(str(tmp_path / "data/play_log.parquet"))
+    table = music_tables.user_session_playlist(spark, str(tmp_path / "data"), out=str(tmp_path / "out"))
+    assert table.columns == ["user_id", "session_id", "item_in_session", "artist", "song", "first_name", "last_name"]
+    assert _rows(table) == [(7, 1, 0, "Artist", "New", "Bea", None), (7, 1, 1, "Other", None, None, None)]
+
+
 def test_rewards_thresholds_must_be_positive(spark, sf0001):
     with pytest.raises(ValueError):
         rental.rewards_report(spark, sf0001, min_count=0)

@@ -66,6 +66,16 @@ def test_latest_and_first_per_key(spark):
     assert first == {1: (5, "a"), 2: (None, "y"), 3: (0, None)}
 
 
+def test_rows_that_their_order_holds_whole_are_aggregated_once(spark):
+    df = spark.createDataFrame([("a", 1, None), ("a", 1, "x"), ("a", 1, "x"), ("b", None, None), ("b", None, "y"), (None, 2, "z")], "k string, t int, v string")
+    for pick, both, want in [(latest_per_key, "max_by(", {"a": (1, "x"), "b": (None, "y"), None: (2, "z")}),
+                             (first_per_key, "min_by(", {"a": (1, None), "b": (None, None), None: (2, "z")})]:
+        whole, partly = pick(df, ["k"], ["t", "v"]), pick(df, ["k"], ["t"])
+        assert {r.k: (r.t, r.v) for r in whole.collect()} == want
+        assert both not in whole._jdf.queryExecution().optimizedPlan().toString()
+        assert both in partly._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_upserts_in_batches_equal_one_load(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(1, 20), rnd.randint(0, 50), f"v{i}") for i in range(200)]
