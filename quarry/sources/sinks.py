@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.sources.files import existing_paths
 
-# Partition folders into which one task writes side by side. With Spark's defaults a task reads up to
-# 32 files (128 MB, 4 MB counted for opening each), and the file of a day may reach into a second day.
-OPEN_FILES = 64
+# Partition folders into which one task writes side by side. An open file takes a few megabytes, so with
+# many more of them a task would need more memory than for sorting its rows.
+OPEN_FILES = 32
 
 
 @contextmanager
