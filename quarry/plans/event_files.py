@@ -88,7 +88,7 @@ def capped_partition_export(spark: SparkSession, root: str, out: str | None = No
 
     With ``cluster`` the rows are brought together by day, so each task writes few
     day folders and the file count follows the data size instead of tasks times
-    days. A log that lies in order of time is written as it is, without a shuffle;
+    days. A log in order of time, with few days for each task, is written as it is;
     otherwise adaptive execution spreads a busy day over several tasks. Without
     ``cluster`` there is never a shuffle. The writer starts a new file whenever one
     reaches the cap.
